@@ -31,7 +31,10 @@ BUCKET_END = "bucket_end"
 EVENT_TIME = "event_time"
 ALIGNMENTS = (BUCKET_END, EVENT_TIME)
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+def hours(n: int) -> Column:
+    """A day-time interval of ``n`` hours."""
+    return F.expr(f"INTERVAL {int(n)} HOURS")
 
 
 def hour_start(ts) -> Column:
@@ -48,7 +51,7 @@ def placement_time(ts: str, align: str) -> Column:
     """The time by which a row is placed into buckets under ``align``."""
     _check(align)
     t = F.col(ts)
-    return t + ONE_HOUR if align == BUCKET_END else t
+    return t + hours(1) if align == BUCKET_END else t
 
 
 def hourly(
@@ -94,7 +97,7 @@ def slide(
 def bucket_bounds(align: str) -> list[Column]:
     """``hour_start``/``hour_end`` of a bucket, back in the rows' own clock."""
     _check(align)
-    shift = ONE_HOUR if align == BUCKET_END else F.expr("INTERVAL 0 HOURS")
+    shift = hours(1 if align == BUCKET_END else 0)
     return [
         (F.col("bucket.start") - shift).alias("hour_start"),
         (F.col("bucket.end") - shift).alias("hour_end"),
@@ -113,7 +116,7 @@ def closed_before(max_ts: Column, align: str, lateness: str = "1 minute") -> Col
     window's end.
     """
     _check(align)
-    placed = max_ts + ONE_HOUR if align == BUCKET_END else max_ts
+    placed = max_ts + hours(1) if align == BUCKET_END else max_ts
     return placed - F.expr(f"INTERVAL {lateness}")
 
 

@@ -57,7 +57,8 @@ def state_topic_rows(feed: DataFrame, us_states: DataFrame, code: str = "us") ->
     return named.select("timestamp", "state_name", F.explode("topic_name").alias("topic"))
 
 
-HAS_TOPIC: Column = F.col("topic").isNotNull()
+def has_topic() -> Column:
+    return F.col("topic").isNotNull()
 
 
 # ------------------------------------------------------------ country counts
@@ -107,7 +108,7 @@ def state_hourly(feed: DataFrame, us_states: DataFrame, align: str = EVENT_TIME,
         [F.collect_set("topic").alias("topics")],
         align,
         lateness,
-        where=HAS_TOPIC,
+        where=has_topic(),
     )
 
 
@@ -149,7 +150,7 @@ def topic_hourly(feed: DataFrame, align: str = EVENT_TIME, lateness: str | None
         [F.count(F.lit(1)).alias("topic_count")],
         align,
         lateness,
-        where=HAS_TOPIC,
+        where=has_topic(),
     )
 
 
