@@ -28,3 +28,36 @@ def enriched_records(records: DataFrame, countries: DataFrame) -> DataFrame:
 def named_country_rows(feed: DataFrame) -> DataFrame:
     """Enriched rows that carry a country name (the reports' input)."""
     return feed.where(F.col("country_name").isNotNull())
+
+
+def enriched_log(log: DataFrame, countries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Decode raw log records and enrich them.
+
+    Returns one row per input record whose group country is a known code:
+    ``partition, offset, timestamp, rsvp_id`` and the flat RSVP fields plus
+    ``country_code`` and ``country_name``, plus the ``extra`` log columns.
+    Works on a stream.
+    """
+    from meetflow.operators.decode import decode_rsvp
+
+    decoded = decode_rsvp(log, keep=("partition", "offset", "timestamp", *extra))
+    flat = rsvp_flatten(decoded, ts="timestamp", keep=["partition", "offset", "rsvp_id", *extra])
+    return country_enrich(flat, countries, country_col="group_country")
+
+
+ENRICHED_COLUMNS = [
+    "partition",
+    "offset",
+    "timestamp",
+    "event_id",
+    "event_name",
+    "time",
+    "group_id",
+    "group_country",
+    "group_state",
+    "group_city",
+    "topic_name",
+    "group_name",
+    "country_code",
+    "country_name",
+]
