@@ -22,7 +22,9 @@ def flat_records(records: DataFrame) -> DataFrame:
 
 def enriched_records(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Flat feed rows whose group country is a known code, with its name."""
-    return country_enrich(flat_records(records), countries, country_col="group_country")
+    from meetflow.sources.tables import spread
+
+    return country_enrich(spread(flat_records(records)), countries, country_col="group_country")
 
 
 def named_country_rows(feed: DataFrame) -> DataFrame:

@@ -27,6 +27,23 @@ _SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer splits than cores.
+
+    A Parquet file is split by row group, so one large row group (or a single
+    small file) is read by one task and everything up to the first shuffle runs
+    single-threaded. Call this on the narrow projection right after the scan;
+    a scan that already has enough splits, as any large input does, is
+    returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

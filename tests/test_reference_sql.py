@@ -2,7 +2,7 @@
 
 import pytest
 
-from meetflow.plans import catalog, sql
+from meetflow.plans import catalog, jobs, sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 QUERIES = {
@@ -39,6 +39,13 @@ QUERIES = {
     "lookup_city_groups": catalog.lookup_city_groups,
     "lookup_group_events": catalog.lookup_group_events,
     "event_view_changes": catalog.event_view_changes,
+    "stream_tumbling": jobs.stream_tumbling,
+    "stream_sliding": jobs.stream_sliding,
+    "stream_chained_aggs": jobs.stream_chained_aggs,
+    "stream_state_topics": jobs.stream_state_topics,
+    "stream_late_data": jobs.stream_late_data,
+    "upsert_sink": jobs.upsert_sink,
+    "event_view_merge_job": jobs.event_view_merge_job,
 }
 
 ORDERED = {"lookup_cities", "lookup_city_groups"}
