@@ -271,3 +271,9 @@ def event_view_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     merged = lookups.merge_event_view(tables.event_snapshot(spark, folder), feed_view)
     merged.write.mode("overwrite").parquet(jf.table("events"))
     return spark.read.parquet(jf.table("events"))
+
+
+def late_drops_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the hourly late-data stream drops as late, per landing batch."""
+    session.prepare(spark)
+    return late.dropped_as_late(tables.raw_log(spark, folder), LATENESS)
