@@ -50,11 +50,20 @@ def topic_rows(feed: DataFrame) -> DataFrame:
     return named.select("timestamp", "country_name", F.explode("topic_name").alias("topic"))
 
 
+def us_topic_rows(feed: DataFrame, code: str = "us") -> DataFrame:
+    """One row per topic record of a US row (``topic`` may be null), with its state code."""
+    us = country_filter(feed, code, country_col="group_country")
+    return us.select("timestamp", "group_state", F.explode("topic_name").alias("topic"))
+
+
+def name_states(rows: DataFrame, us_states: DataFrame) -> DataFrame:
+    """Attach ``state_name``; rows whose state code is unknown drop."""
+    return state_enrich(rows, us_states, state_col="group_state").drop("group_state")
+
+
 def state_topic_rows(feed: DataFrame, us_states: DataFrame, code: str = "us") -> DataFrame:
     """One row per topic record of a US row with a known state (``topic`` may be null)."""
-    us = country_filter(feed, code, country_col="group_country")
-    named = state_enrich(us, us_states, state_col="group_state")
-    return named.select("timestamp", "state_name", F.explode("topic_name").alias("topic"))
+    return name_states(us_topic_rows(feed, code), us_states)
 
 
 def has_topic() -> Column:
@@ -100,15 +109,26 @@ def window_collect(feed: DataFrame, align: str = BUCKET_END) -> DataFrame:
 # --------------------------------------------------------------- state topics
 
 
-def state_hourly(feed: DataFrame, us_states: DataFrame, align: str = EVENT_TIME, lateness: str | None = None) -> DataFrame:
+def state_hourly(feed: DataFrame, us_states: DataFrame, align: str = EVENT_TIME, lateness: str | None = None,
+                 any_state_advances: bool = False) -> DataFrame:
+    """Distinct topics per hourly bucket and state.
+
+    On a stream, ``any_state_advances`` lets US rows with an unknown state code
+    advance the watermark too (they still add no topics).
+    """
+    if any_state_advances:
+        rows, then = us_topic_rows(feed), (lambda d: name_states(d, us_states))
+    else:
+        rows, then = state_topic_rows(feed, us_states), None
     return hourly(
-        state_topic_rows(feed, us_states),
+        rows,
         "timestamp",
         ["state_name"],
         [F.collect_set("topic").alias("topics")],
         align,
         lateness,
         where=has_topic(),
+        then=then,
     )
 
 
@@ -120,14 +140,14 @@ def hourly_state_topics(feed: DataFrame, us_states: DataFrame) -> DataFrame:
 
 
 def state_windows(feed: DataFrame, us_states: DataFrame, align: str = BUCKET_END, lateness: str | None = None,
-                  length_hours: int = STATE_WINDOW_HOURS) -> DataFrame:
+                  length_hours: int = STATE_WINDOW_HOURS, any_state_advances: bool = False) -> DataFrame:
     """``window`` struct, state name and its distinct topics per sliding window.
 
     The sliding stage unions the hourly sets, so each hour's topics are
     shuffled once per window rather than once per mention.
     """
     return slide(
-        state_hourly(feed, us_states, align, lateness),
+        state_hourly(feed, us_states, align, lateness, any_state_advances),
         ["state_name"],
         [F.array_sort(F.array_distinct(F.flatten(F.collect_list("topics")))).alias("topics")],
         length_hours,
@@ -135,8 +155,10 @@ def state_windows(feed: DataFrame, us_states: DataFrame, align: str = BUCKET_END
 
 
 def rolling_state_topics(feed: DataFrame, us_states: DataFrame, align: str = BUCKET_END,
-                         lateness: str | None = None) -> DataFrame:
-    return state_windows(feed, us_states, align, lateness).select(*window_bounds(), "state_name", "topics")
+                         lateness: str | None = None, any_state_advances: bool = False) -> DataFrame:
+    return state_windows(feed, us_states, align, lateness, any_state_advances=any_state_advances).select(
+        *window_bounds(), "state_name", "topics"
+    )
 
 
 # --------------------------------------------------------------- topic counts

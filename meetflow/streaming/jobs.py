@@ -165,8 +165,14 @@ def country_report(log: DataFrame, countries: DataFrame, folder: JobFolder, avai
 def state_report(
     log: DataFrame, countries: DataFrame, us_states: DataFrame, folder: JobFolder, available_now: bool = True
 ) -> StreamingQuery:
-    """Distinct topics per US state over three-hour windows, published once closed."""
-    windows = rolling.rolling_state_topics(enriched_log(log, countries), us_states, BUCKET_END, LATENESS)
+    """Distinct topics per US state over three-hour windows, published once closed.
+
+    Every US record with topics advances the watermark, whether or not its
+    state code is known.
+    """
+    windows = rolling.rolling_state_topics(
+        enriched_log(log, countries), us_states, BUCKET_END, LATENESS, any_state_advances=True
+    )
     return _report(windows, folder, "state_topics", available_now)
 
 

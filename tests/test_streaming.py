@@ -130,3 +130,14 @@ def test_enriched_job_holds_each_position_once(spark, sf0001):
     raw = tables.raw_log(spark, sf0001).dropDuplicates(["partition", "offset"])
     expected = enriched_log(raw, tables.countries(spark, sf0001)).select(*enriched.columns)
     assert_same_rows(spark_rows(enriched), spark_rows(expected))
+
+
+def test_state_report_stream_equals_batch_on_closed_windows(spark, sf0001):
+    streamed = plan_jobs.state_topics_job(spark, sf0001)
+    raw = tables.raw_log(spark, sf0001).dropDuplicates(["partition", "offset"])
+    feed = enriched_log(raw, tables.countries(spark, sf0001))
+    states = tables.us_states(spark, sf0001)
+    # every US record with topics closes windows, known state or not
+    max_ts = rolling.us_topic_rows(feed).agg(F.max("timestamp")).scalar()
+    expected = rolling.rolling_state_topics(feed, states).where(F.col("window_end") <= closed_before(max_ts, BUCKET_END))
+    assert_same_rows(spark_rows(streamed), spark_rows(expected))
