@@ -9,9 +9,13 @@ same rows.
 
 Pipeline (mirroring a log broker feeding independent consumers)::
 
-    raw log --land--> landed log --decode+enrich--> enriched table
-                           |--> country report, state report, top-topic report
-                           '--> five keyed views
+    raw log --land (each position once)--> landed log --> country, state and top-topic reports
+    raw log --decode+enrich (each position once)--> enriched table
+    raw log or landed log --decode+enrich--> five keyed views (upserts absorb copies)
+
+The reports need each log position exactly once before they aggregate, so they
+read the landed log rather than deduplicating in streaming state, which would
+either grow without bound or drop records that are late but still countable.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meetflow import schemas
 from meetflow.operators import decode, views
 from meetflow.operators.feed import ENRICHED_COLUMNS, enriched_log
-from meetflow.operators.windows import BUCKET_END, hourly, bucket_bounds
+from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, hourly
 from meetflow.plans import rolling
 from meetflow.streaming import sinks
 from meetflow.streaming.sources import table_stream
@@ -194,7 +198,7 @@ def hourly_log_report(log: DataFrame, folder: JobFolder, available_now: bool = T
     query's progress reports how many (``numRowsDroppedByWatermark``).
     """
     counts = hourly(log, "timestamp", [], [F.count(F.lit(1)).alias("record_count")], lateness=lateness)
-    return _report(counts.select(*bucket_bounds("event_time"), "record_count"), folder, "hourly_records", available_now)
+    return _report(counts.select(*bucket_bounds(EVENT_TIME), "record_count"), folder, "hourly_records", available_now)
 
 
 # --------------------------------------------------------------------- views
