@@ -160,6 +160,89 @@ def _report(df: DataFrame, folder: JobFolder, name: str, available_now: bool) ->
     return _trigger(writer, available_now, None).start()
 
 
+def json_log(
+    df: DataFrame,
+    folder: JobFolder,
+    name: str,
+    value: str | None = None,
+    kafka: dict | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append each row as one unkeyed JSON record to a log.
+
+    ``value`` names a column that already holds the JSON text; otherwise the
+    whole row is encoded. With ``kafka`` (``{"servers": [...], "topic": ...}``)
+    the records go to a Kafka topic, which needs the Spark Kafka connector;
+    otherwise to text files ``<folder>/<name>``, one record per line, committed
+    once per micro-batch.
+    """
+    records = df.select((F.col(value) if value else F.to_json(F.struct(*df.columns))).alias("value"))
+    writer = records.writeStream.option("checkpointLocation", folder.checkpoint(name)).outputMode("append")
+    if kafka:
+        writer = (
+            writer.format("kafka")
+            .option("kafka.bootstrap.servers", ",".join(kafka["servers"]))
+            .option("topic", kafka["topic"])
+        )
+    else:
+        writer = writer.format("text").option("path", folder.table(name))
+    return _trigger(writer, available_now, None).start()
+
+
+def hourly_country_log(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
+                       kafka: dict | None = None) -> StreamingQuery:
+    """The country report's first stage: closed hourly counts as JSON records.
+
+    Each record is ``{"datetime_start", "datetime_end", "map_item": {country: n}}``.
+    """
+    from meetflow.functions.maps import entry_map
+    from meetflow.functions.text import iso_millis
+
+    hourly_counts = rolling.country_hourly(enriched_log(log, countries), EVENT_TIME, LATENESS)
+    records = hourly_counts.select(
+        F.to_json(
+            F.struct(
+                iso_millis("bucket.start").alias("datetime_start"),
+                iso_millis("bucket.end").alias("datetime_end"),
+                entry_map("country_name", "rsvp_count").alias("map_item"),
+            )
+        ).alias("value")
+    )
+    return json_log(records, folder, "hourly_country_log", value="value", kafka=kafka, available_now=available_now)
+
+
+def report_documents(
+    log: DataFrame,
+    countries: DataFrame,
+    us_states: DataFrame,
+    folder: JobFolder,
+    available_now: bool = True,
+    kafka_topics: dict | None = None,
+) -> list[StreamingQuery]:
+    """The three report documents, one JSON record per closed window, appended to logs.
+
+    Gathering a window's entries is one more stateful aggregation keyed by the
+    window, so each document is emitted once, when its window closes.
+    ``kafka_topics`` maps ``country_counts``, ``state_topics`` and
+    ``top_topics`` to ``{"servers", "topic"}``.
+    """
+    from meetflow.plans import reports
+
+    feed = enriched_log(log, countries)
+    documents = {
+        "country_counts": reports.country_documents(rolling.country_windows(feed, BUCKET_END, LATENESS)),
+        "state_topics": reports.state_documents(
+            rolling.state_windows(feed, us_states, BUCKET_END, LATENESS, any_state_advances=True)
+        ),
+        "top_topics": reports.top_topic_documents(rolling.top_topic_windows(feed, BUCKET_END, LATENESS)),
+    }
+    topics = kafka_topics or {}
+    return [
+        json_log(docs, folder, f"{name}_documents", value="document", kafka=topics.get(name), available_now=available_now)
+        for name, docs in documents.items()
+    ]
+
+
 def country_report(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True) -> StreamingQuery:
     """RSVPs per country over six-hour windows, each window published once closed."""
     windows = rolling.rolling_country_counts(enriched_log(log, countries), BUCKET_END, LATENESS)

@@ -141,3 +141,21 @@ def test_state_report_stream_equals_batch_on_closed_windows(spark, sf0001):
     max_ts = rolling.us_topic_rows(feed).agg(F.max("timestamp")).scalar()
     expected = rolling.rolling_state_topics(feed, states).where(F.col("window_end") <= closed_before(max_ts, BUCKET_END))
     assert_same_rows(spark_rows(streamed), spark_rows(expected))
+
+
+def test_streamed_documents_equal_batch_documents_on_closed_windows(spark, sf0001):
+    from meetflow.plans import reports
+
+    session.prepare(spark)
+    jf = JobFolder(os.path.join(scratch(), "job"))
+    run_until_caught_up(jobs.land_raw_log(log_stream(spark, sf0001, file_glob="rsvp_raw.parquet"), jf))
+    countries, states = tables.countries(spark, sf0001), tables.us_states(spark, sf0001)
+    for q in jobs.report_documents(jobs.landed_log(spark, jf), countries, states, jf):
+        run_until_caught_up(q)
+    raw = tables.raw_log(spark, sf0001).dropDuplicates(["partition", "offset"])
+    feed = enriched_log(raw, countries)
+    max_ts = rolling.country_rows(feed).agg(F.max("timestamp")).scalar()
+    expected = reports.report_country_counts(feed).where(F.col("window_end") <= closed_before(max_ts, BUCKET_END))
+    streamed = sorted(json.loads(r[0])["time_end"] + r[0] for r in spark.read.text(jf.table("country_counts_documents")).collect())
+    batch = sorted(json.loads(r["document"])["time_end"] + r["document"] for r in expected.collect())
+    assert streamed == batch
