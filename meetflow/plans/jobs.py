@@ -116,6 +116,37 @@ def top_topics_job(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------- views
 
 
+def _keyed_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    jf = _job(spark, name)
+    feed = enriched_records(tables.records(spark, folder), tables.countries(spark, folder))
+    return jobs.upsert_view(feed, jf, name)
+
+
+def view_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries seen, upserted into a keyed table."""
+    return _keyed_view(spark, folder, "view_countries")
+
+
+def view_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities seen per country, upserted into a keyed table."""
+    return _keyed_view(spark, folder, "view_cities")
+
+
+def view_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest details per event, upserted into a keyed table."""
+    return _keyed_view(spark, folder, "view_events")
+
+
+def view_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest group name per city and group id, upserted into a keyed table."""
+    return _keyed_view(spark, folder, "view_groups")
+
+
+def view_group_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events seen per group, upserted into a keyed table."""
+    return _keyed_view(spark, folder, "view_group_events")
+
+
 def views_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the five keyed views current from the raw log; returns the event view."""
     jf = _job(spark, "views_refresh")

@@ -300,6 +300,21 @@ def view_sinks(folder: JobFolder, names=tuple(VIEW_SINKS)) -> dict:
     return {name: VIEW_SINKS[name](folder.table(name)) for name in names}
 
 
+def view_rows(name: str, feed: DataFrame) -> DataFrame:
+    """Enriched rows shaped for one view's sink (ids written as decimal text)."""
+    if name == "view_groups":
+        return views.groups_keyed(feed)
+    if name == "view_group_events":
+        return feed.select(F.col("group_id").cast("string").alias("group_id"), "event_id")
+    return feed
+
+
+def upsert_view(feed: DataFrame, folder: JobFolder, name: str, epoch_id: int = 0) -> DataFrame:
+    """Upsert a batch of enriched rows into one view and return what readers see."""
+    VIEW_SINKS[name](folder.table(name)).write(view_rows(name, feed), epoch_id)
+    return read_view(feed.sparkSession, folder, name)
+
+
 def refresh_views(
     log: DataFrame,
     countries: DataFrame,
@@ -320,10 +335,7 @@ def refresh_views(
         feed = enriched_log(batch, countries).persist()
         try:
             for name, sink in targets.items():
-                rows = views.groups_keyed(feed) if name == "view_groups" else feed
-                if name == "view_group_events":
-                    rows = feed.select(F.col("group_id").cast("string").alias("group_id"), "event_id")
-                sink.write(rows, epoch_id)
+                sink.write(view_rows(name, feed), epoch_id)
         finally:
             feed.unpersist()
 

@@ -27,11 +27,11 @@ QUERIES = {
     "rolling_topic_counts": catalog.rolling_topic_counts,
     "top_topic_per_country": catalog.top_topic_per_country,
     "top_topic_per_country_event_time": catalog.top_topic_per_country_event_time,
-    "view_countries": catalog.view_countries,
-    "view_cities": catalog.view_cities,
-    "view_events": catalog.view_events,
-    "view_groups": catalog.view_groups,
-    "view_group_events": catalog.view_group_events,
+    "view_countries": jobs.view_countries,
+    "view_cities": jobs.view_cities,
+    "view_events": jobs.view_events,
+    "view_groups": jobs.view_groups,
+    "view_group_events": jobs.view_group_events,
     "group_city_moves": catalog.group_city_moves,
     "lookup_countries": catalog.lookup_countries,
     "lookup_cities": catalog.lookup_cities,
