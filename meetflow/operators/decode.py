@@ -2,7 +2,8 @@
 
 A payload is read as UTF-8 with invalid bytes replaced by U+FFFD, then parsed
 with the fixed RSVP schema. A field of the wrong type decodes as null without
-losing the rest of the record; a payload that is not a JSON object decodes to a
+losing the rest of the record; a payload that is not exactly one JSON object
+(empty, truncated, an array, or an object followed by more text) decodes to a
 record whose fields are all null.
 """
 
@@ -33,9 +34,28 @@ def payload_text(value="value") -> Column:
     return F.make_valid_utf8(as_col(value).cast("string"))
 
 
+# Characters JSON allows around a value.
+JSON_BLANKS = " \t\n\r"
+
+
 def is_json_object(text) -> Column:
-    """True when ``text`` parses as one JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(as_col(text)).isNotNull(), F.lit(False))
+    """True when ``text`` is exactly one JSON object, false otherwise (never null).
+
+    The text is parsed as the only element of a JSON array with the strict
+    variant parser, which rejects what plain JSON forbids (single quotes, NaN,
+    leading zeros, trailing commas). Inside the array, anything after the
+    object other than blanks is a syntax error, so an object followed by stray
+    bytes or by a second object is rejected; the array must hold exactly one
+    element, and the text, blanks aside, must start with ``{`` and end with ``}``.
+    """
+    t = as_col(text)
+    body = F.btrim(t, F.lit(JSON_BLANKS))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    one_element = F.call_function("variant_get", wrapped, F.lit("$[1]")).isNull()
+    return F.coalesce(
+        body.startswith("{") & body.endswith("}") & wrapped.isNotNull() & one_element,
+        F.lit(False),
+    )
 
 
 def json_to_columns(df: DataFrame, schema: T.StructType, value="value", keep=()) -> DataFrame:
@@ -44,7 +64,8 @@ def json_to_columns(df: DataFrame, schema: T.StructType, value="value", keep=())
     ``keep`` names envelope columns to carry along; the payload itself is
     dropped.
     """
-    parsed = F.from_json(payload_text(value), schema)
+    text = payload_text(value)
+    parsed = F.when(is_json_object(text), F.from_json(text, schema))
     return df.select(*keep, parsed.alias("_r")).select(*keep, "_r.*")
 
 
@@ -85,6 +106,7 @@ def decode_rejects(log: DataFrame, countries: DataFrame) -> DataFrame:
         is_json_object(text).alias("_valid"),
         F.from_json(text, schemas.RSVP).getField("group").getField("group_country").alias("group_country"),
     )
+    # the country of an invalid payload is never read: it is listed as unparseable
     codes = countries.select(F.col("country_code").alias("group_country"))
     from meetflow.sources.dimensions import bounded_broadcast
 

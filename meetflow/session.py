@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Settings every query needs: report labels and day boundaries are UTC.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # a JSON object that repeats a key is still one object (the last value wins)
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings that help at scale and are safe to apply to a running session.

@@ -75,3 +75,16 @@ def test_topic_names_keep_order_repeats_and_nulls(spark):
     log = spark.createDataFrame([(0, 0, T0, 1, payload)], schemas.RAW_LOG)
     (row,) = decode.decode_rsvp(log).select(decode.topic_names("group.group_topics").alias("t")).collect()
     assert row["t"] == ["b", None, "a", "b"]
+
+
+def test_object_followed_by_stray_bytes_is_not_one_object(spark):
+    # made-up payloads: a complete object with trailing bytes, single quotes, blanks
+    payloads = [b'{"group": {"group_country": "us"}}\xff', b'{"a": 1}{"b": 2}', b"{'a': 1}",
+                b' \n{"group": {"group_country": "us"}}\r\n']
+    log = spark.createDataFrame([(0, i, T0, 1, p) for i, p in enumerate(payloads)], schemas.RAW_LOG)
+    flags = [r["v"] for r in log.orderBy("offset").select(
+        decode.is_json_object(decode.payload_text("value")).alias("v")).collect()]
+    assert flags == [False, False, False, True]
+    rows = {r["offset"]: r for r in decode.decode_rsvp(log).collect()}
+    assert rows[0]["group"] is None
+    assert rows[3]["group"]["group_country"] == "us"
