@@ -58,20 +58,23 @@ def is_json_object(text) -> Column:
     )
 
 
-def json_to_columns(df: DataFrame, schema: T.StructType, value="value", keep=()) -> DataFrame:
+def json_to_columns(df: DataFrame, schema: T.StructType, value="value", keep=(), valid: str | None = None) -> DataFrame:
     """Decode a payload column with ``schema`` into top-level columns.
 
     ``keep`` names envelope columns to carry along; the payload itself is
-    dropped.
+    dropped. ``valid`` names a column that already says whether the payload is
+    one JSON object (as the landed log stores it), saving a second parse.
     """
     text = payload_text(value)
-    parsed = F.when(is_json_object(text), F.from_json(text, schema))
+    ok = F.col(valid) if valid else is_json_object(text)
+    parsed = F.when(ok, F.from_json(text, schema))
     return df.select(*keep, parsed.alias("_r")).select(*keep, "_r.*")
 
 
-def decode_rsvp(log: DataFrame, value="value", keep=("partition", "offset", "timestamp")) -> DataFrame:
+def decode_rsvp(log: DataFrame, value="value", keep=("partition", "offset", "timestamp"),
+                valid: str | None = None) -> DataFrame:
     """Decode raw log records into ``keep`` columns plus the RSVP fields."""
-    return json_to_columns(log, schemas.RSVP, value=value, keep=keep)
+    return json_to_columns(log, schemas.RSVP, value=value, keep=keep, valid=valid)
 
 
 def topic_names(group_topics="group.group_topics") -> Column:

@@ -38,11 +38,13 @@ def enriched_log(log: DataFrame, countries: DataFrame, extra: tuple[str, ...] =
     Returns one row per input record whose group country is a known code:
     ``partition, offset, timestamp, rsvp_id`` and the flat RSVP fields plus
     ``country_code`` and ``country_name``, plus the ``extra`` log columns.
-    Works on a stream.
+    A ``valid`` column on the log (the landed log has one) is trusted instead
+    of checking each payload again. Works on a stream.
     """
     from meetflow.operators.decode import decode_rsvp
 
-    decoded = decode_rsvp(log, keep=("partition", "offset", "timestamp", *extra))
+    valid = "valid" if "valid" in log.columns else None
+    decoded = decode_rsvp(log, keep=("partition", "offset", "timestamp", *extra), valid=valid)
     flat = rsvp_flatten(decoded, ts="timestamp", keep=["partition", "offset", "rsvp_id", *extra])
     return country_enrich(flat, countries, country_col="group_country")
 
