@@ -16,11 +16,15 @@ Document shapes (``statistics`` sorted by key in code point order):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from meetflow.operators.enrich import country_filter, state_enrich
 
 from meetflow.functions.maps import entry_map, sorted_entry_maps
 from meetflow.functions.text import clock_label, iso_millis
-from meetflow.operators.windows import BUCKET_END, closed_before, window_bounds
+from meetflow.operators.windows import BUCKET_END, closed_before, hour_start, hours, window_bounds
 from meetflow.plans import rolling
 
 
@@ -73,28 +77,75 @@ def report_top_topics(feed: DataFrame, align: str = BUCKET_END) -> DataFrame:
 # ------------------------------------------------------------ latest published
 
 
-def _latest_closed(documents: DataFrame, max_ts: Column, align: str, lateness: str) -> DataFrame:
-    """The closed window with the greatest end; no closed window, no row.
+def latest_closed_end(rows: DataFrame, length_hours: int, align: str = BUCKET_END, lateness: str = "1 minute",
+                      entry: Column | None = None):
+    """End of the newest closed window that holds an entry, or None.
+
+    ``rows`` are the report's input rows (``timestamp``); every row advances
+    the closing time, while only rows where ``entry`` holds put data into a
+    window. One narrow pass reduces the rows to one row per clock hour; the
+    answer is a single timestamp brought back to the driver.
+    """
+    has_entry = (entry if entry is not None else F.lit(True)).alias("_entry")
+    per_hour = rows.groupBy(hour_start("timestamp").alias("_h")).agg(
+        F.max("timestamp").alias("_max"), F.max(has_entry).alias("_entry")
+    )
+    # one row per clock hour of the feed, so the whole-table maximum is cheap
+    per_hour = per_hour.withColumn("_all_max", F.max("_max").over(Window.partitionBy()))
+    bound = closed_before(F.col("_all_max"), align, lateness)
+    first, last = (2, length_hours + 1) if align == BUCKET_END else (1, length_hours)
+    # the latest hour boundary a window may end on, and the windows an hour reaches
+    candidate = F.least(F.col("_h") + hours(last), F.date_trunc("hour", bound))
+    feasible = F.col("_entry") & (candidate >= F.col("_h") + hours(first))
+    return per_hour.where(feasible).agg(F.max(candidate)).first()[0]
+
+
+def _rows_of_window(feed: DataFrame, window_end, length_hours: int, align: str) -> DataFrame:
+    """Feed rows that can fall in the window ending at ``window_end``.
 
-    ``max_ts`` is a scalar subquery, so the whole plan stays on the cluster and
-    only the one answer row reaches the caller.
+    The bounds are literals, so the time filter reaches the Parquet scan and
+    only those hours of the feed are read.
     """
-    closed = documents.where(F.col("window_end") <= closed_before(max_ts, align, lateness))
-    return closed.orderBy(F.desc("window_end")).limit(1)
+    shift = dt.timedelta(hours=1 if align == BUCKET_END else 0)
+    lo = window_end - dt.timedelta(hours=length_hours) - shift
+    hi = window_end - shift
+    return feed.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+
+
+def _latest(feed: DataFrame, rows: DataFrame, render, length_hours: int, align: str, lateness: str,
+            entry: Column | None = None) -> DataFrame:
+    end = latest_closed_end(rows, length_hours, align, lateness, entry)
+    if end is None:
+        return render(feed).limit(0)
+    docs = render(_rows_of_window(feed, end, length_hours, align))
+    return docs.where(F.col("window_end") == F.lit(end))
+
+
+def _with_topics(rows: DataFrame) -> DataFrame:
+    """Rows whose topic list is non-empty: the rows that advance a topic report."""
+    return rows.where(F.size("topic_name") > 0)
+
+
+def _names_a_topic() -> Column:
+    return F.exists("topic_name", lambda t: t.isNotNull())
 
 
 def latest_country_counts(feed: DataFrame, align: str = BUCKET_END, lateness: str = "1 minute") -> DataFrame:
-    rows = rolling.country_rows(feed)
-    max_ts = rows.agg(F.max("timestamp")).scalar()
-    return _latest_closed(report_country_counts(feed, align), max_ts, align, lateness)
+    """The newest closed six-hour country-count document."""
+    return _latest(feed, rolling.country_rows(feed), lambda f: report_country_counts(f, align),
+                   rolling.COUNTRY_WINDOW_HOURS, align, lateness)
 
 
 def latest_state_topics(feed: DataFrame, us_states: DataFrame, align: str = BUCKET_END,
                         lateness: str = "1 minute") -> DataFrame:
-    max_ts = rolling.state_topic_rows(feed, us_states).agg(F.max("timestamp")).scalar()
-    return _latest_closed(report_state_topics(feed, us_states, align), max_ts, align, lateness)
+    """The newest closed three-hour topics-per-state document."""
+    us = state_enrich(country_filter(feed, "us", country_col="group_country"), us_states, state_col="group_state")
+    return _latest(feed, _with_topics(us), lambda f: report_state_topics(f, us_states, align),
+                   rolling.STATE_WINDOW_HOURS, align, lateness, entry=_names_a_topic())
 
 
 def latest_top_topics(feed: DataFrame, align: str = BUCKET_END, lateness: str = "1 minute") -> DataFrame:
-    max_ts = rolling.topic_rows(feed).agg(F.max("timestamp")).scalar()
-    return _latest_closed(report_top_topics(feed, align), max_ts, align, lateness)
+    """The newest closed six-hour top-topic document."""
+    named = feed.where(F.col("country_name").isNotNull())
+    return _latest(feed, _with_topics(named), lambda f: report_top_topics(f, align),
+                   rolling.TOPIC_WINDOW_HOURS, align, lateness, entry=_names_a_topic())

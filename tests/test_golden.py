@@ -113,3 +113,30 @@ def test_latest_closed_document(spark):
     assert json.loads(latest["document"])["time_start"] == "7:0"
     empty = feed.where(F.lit(False))
     assert reports.latest_country_counts(empty).count() == 0
+
+
+def _latest_by_rendering_everything(docs, rows, align="bucket_end"):
+    from meetflow.operators.windows import closed_before
+
+    max_ts = rows.agg(F.max("timestamp")).scalar()
+    return docs.where(F.col("window_end") <= closed_before(max_ts, align)).orderBy(F.desc("window_end")).limit(1)
+
+
+def test_latest_documents_equal_rendering_every_window(spark, sf0001, odd):
+    from meetflow.sources import tables
+    from tests.compare import spark_rows
+
+    for folder in (sf0001, odd):
+        feed = enriched_records(tables.records(spark, folder), tables.countries(spark, folder))
+        flat = flat_records(tables.records(spark, folder))
+        states = tables.us_states(spark, folder)
+        pairs = [
+            (reports.latest_country_counts(feed),
+             _latest_by_rendering_everything(reports.report_country_counts(feed), rolling.country_rows(feed))),
+            (reports.latest_top_topics(feed),
+             _latest_by_rendering_everything(reports.report_top_topics(feed), rolling.topic_rows(feed))),
+            (reports.latest_state_topics(flat, states),
+             _latest_by_rendering_everything(reports.report_state_topics(flat, states), rolling.state_topic_rows(flat, states))),
+        ]
+        for fast, slow in pairs:
+            assert spark_rows(fast) == spark_rows(slow)
