@@ -81,7 +81,7 @@ def decode_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
     jf = _job(spark, "decode_rejects")
     rejects = decode_rejects(tables.raw_log(spark, folder), tables.countries(spark, folder))
-    rejects.write.mode("overwrite").parquet(jf.table("rejects"))
+    rejects.write.parquet(jf.table("rejects"))
     return spark.read.parquet(jf.table("rejects"))
 
 
@@ -290,7 +290,7 @@ def view_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def _compact_groups(spark: SparkSession, jf: JobFolder, keyed: DataFrame) -> DataFrame:
     keys, order = ["group_city", "group_id"], views.UPSERT_ORDER
     per_batch = latest_per_key(keyed, [sinks.EPOCH, *keys], order, ["group_name"])
-    per_batch.write.mode("overwrite").partitionBy(sinks.EPOCH).parquet(jf.table("groups_by_batch"))
+    per_batch.write.partitionBy(sinks.EPOCH).parquet(jf.table("groups_by_batch"))
     compacted = sinks.compact_upserts(spark, jf.table("groups_by_batch"), jf.table("groups"), keys, order, ["group_name"])
     return compacted.select(*keys, "group_name")
 
@@ -300,7 +300,7 @@ def event_view_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     jf = _job(spark, "event_view_merge")
     feed_view = views.view_events(enriched_records(tables.records(spark, folder), tables.countries(spark, folder)))
     merged = lookups.merge_event_view(tables.event_snapshot(spark, folder), feed_view)
-    merged.write.mode("overwrite").parquet(jf.table("events"))
+    merged.write.parquet(jf.table("events"))
     return spark.read.parquet(jf.table("events"))
 
 

@@ -2,7 +2,8 @@
 
 Each sink writes micro-batch ``e`` into its own folder ``<table>/epoch=<e>``
 with overwrite, so replaying a batch after a failure replaces its earlier,
-possibly partial, output with the same rows. Readers see the union of the
+possibly partial, output with the same rows. The epoch folder is the only
+path a sink ever replaces, and only the sink writes there. Readers see the union of the
 epoch folders, reduced by the table's key where a key applies.
 
 * ``PositionLogSink``: an append-only log keyed by ``(partition, offset)``;
@@ -134,12 +135,13 @@ def compact_upserts(
     order: Sequence[str],
     values: Sequence[str],
 ) -> DataFrame:
-    """Replace per-epoch upsert outputs by one table with one row per key.
+    """Fold per-epoch upsert outputs into one new table ``out`` with one row per key.
 
-    The ordering columns are kept, so the compacted table can itself be read or
-    compacted again with the same result.
+    ``out`` must not exist yet; once it is written, readers switch to it and
+    the epoch folders can be retired. The ordering columns are kept, so the
+    compacted table can itself be read or compacted again with the same result.
     """
-    latest_per_key(read_table(spark, table), keys, order, values).write.mode("overwrite").parquet(out)
+    latest_per_key(read_table(spark, table), keys, order, values).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
