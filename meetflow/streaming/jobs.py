@@ -150,14 +150,15 @@ def enrich_log(
 # ------------------------------------------------------------------- reports
 
 
-def _report(df: DataFrame, folder: JobFolder, name: str, available_now: bool) -> StreamingQuery:
+def _report(df: DataFrame, folder: JobFolder, name: str, available_now: bool,
+            processing_time: str | None = None) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .option("path", folder.table(name))
         .option("checkpointLocation", folder.checkpoint(name))
         .outputMode("append")
     )
-    return _trigger(writer, available_now, None).start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def json_log(
@@ -167,6 +168,7 @@ def json_log(
     value: str | None = None,
     kafka: dict | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each row as one unkeyed JSON record to a log.
 
@@ -186,7 +188,7 @@ def json_log(
         )
     else:
         writer = writer.format("text").option("path", folder.table(name))
-    return _trigger(writer, available_now, None).start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def hourly_country_log(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
@@ -218,6 +220,7 @@ def report_documents(
     folder: JobFolder,
     available_now: bool = True,
     kafka_topics: dict | None = None,
+    processing_time: str | None = None,
 ) -> list[StreamingQuery]:
     """The three report documents, one JSON record per closed window, appended to logs.
 
@@ -238,19 +241,22 @@ def report_documents(
     }
     topics = kafka_topics or {}
     return [
-        json_log(docs, folder, f"{name}_documents", value="document", kafka=topics.get(name), available_now=available_now)
+        json_log(docs, folder, f"{name}_documents", value="document", kafka=topics.get(name),
+                 available_now=available_now, processing_time=processing_time)
         for name, docs in documents.items()
     ]
 
 
-def country_report(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True) -> StreamingQuery:
+def country_report(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
+                   processing_time: str | None = None) -> StreamingQuery:
     """RSVPs per country over six-hour windows, each window published once closed."""
     windows = rolling.rolling_country_counts(enriched_log(log, countries), BUCKET_END, LATENESS)
-    return _report(windows, folder, "country_counts", available_now)
+    return _report(windows, folder, "country_counts", available_now, processing_time)
 
 
 def state_report(
-    log: DataFrame, countries: DataFrame, us_states: DataFrame, folder: JobFolder, available_now: bool = True
+    log: DataFrame, countries: DataFrame, us_states: DataFrame, folder: JobFolder, available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Distinct topics per US state over three-hour windows, published once closed.
 
@@ -260,17 +266,18 @@ def state_report(
     windows = rolling.rolling_state_topics(
         enriched_log(log, countries), us_states, BUCKET_END, LATENESS, any_state_advances=True
     )
-    return _report(windows, folder, "state_topics", available_now)
+    return _report(windows, folder, "state_topics", available_now, processing_time)
 
 
-def top_topic_report(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True) -> StreamingQuery:
+def top_topic_report(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
+                     processing_time: str | None = None) -> StreamingQuery:
     """Top topic per country over six-hour windows, published once closed.
 
     Hourly counts, six-hour sums and the top-1 run as three chained stateful
     aggregations in one query.
     """
     tops = rolling.top_topic_per_country(enriched_log(log, countries), BUCKET_END, LATENESS)
-    return _report(tops, folder, "top_topics", available_now)
+    return _report(tops, folder, "top_topics", available_now, processing_time)
 
 
 def hourly_log_report(log: DataFrame, folder: JobFolder, available_now: bool = True,

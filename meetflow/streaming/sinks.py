@@ -30,6 +30,21 @@ def epoch_path(table: str, epoch_id: int) -> str:
     return f"{table}/{EPOCH}={int(epoch_id)}"
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists).
+
+    Sessions without JVM access (e.g. Spark Connect) report False, so the
+    caller falls back to rewriting the output.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return bool(marker.getFileSystem(conf).exists(marker))
+    except Exception:
+        return False
+
+
 def read_epochs(spark: SparkSession, table: str) -> DataFrame | None:
     """All epoch folders of ``table`` with an ``epoch`` column, or None if none exist yet."""
     try:
@@ -59,6 +74,10 @@ class PositionLogSink:
     ranges the batch touches are read back, and files are sorted by position,
     so Parquet statistics prune the rest of the log. ``quarantine`` receives the
     rows for which ``quarantine_when`` holds, with the same columns.
+
+    A replayed micro-batch whose output was already committed is left as it
+    is, so streams reading the log table never see its files twice; an output
+    cut short by a failure is rewritten.
     """
 
     def __init__(
@@ -75,6 +94,10 @@ class PositionLogSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        target = epoch_path(self.table, epoch_id)
+        if committed(spark, target):
+            self._quarantine(spark, target, epoch_id)
+            return
         rows = self.transform(batch) if self.transform else batch
         rows = rows.dropDuplicates(POSITION).persist()
         try:
@@ -88,15 +111,17 @@ class PositionLogSink:
                 )
                 seen = landed.where((F.col(EPOCH) != F.lit(int(epoch_id))) & in_range).select(*POSITION)
                 new = rows.join(seen, POSITION, "left_anti")
-            target = epoch_path(self.table, epoch_id)
             new.sortWithinPartitions(*POSITION).write.mode("overwrite").parquet(target)
-            if self.quarantine is not None:
-                written = spark.read.parquet(target)
-                written.where(self.quarantine_when()).write.mode("overwrite").parquet(
-                    epoch_path(self.quarantine, epoch_id)
-                )
         finally:
             rows.unpersist()
+        self._quarantine(spark, target, epoch_id)
+
+    def _quarantine(self, spark: SparkSession, target: str, epoch_id: int) -> None:
+        if self.quarantine is None:
+            return
+        out = epoch_path(self.quarantine, epoch_id)
+        if not committed(spark, out):
+            spark.read.parquet(target).where(self.quarantine_when()).write.mode("overwrite").parquet(out)
 
 
 class UpsertSink:

@@ -159,3 +159,29 @@ def test_streamed_documents_equal_batch_documents_on_closed_windows(spark, sf000
     streamed = sorted(json.loads(r[0])["time_end"] + r[0] for r in spark.read.text(jf.table("country_counts_documents")).collect())
     batch = sorted(json.loads(r["document"])["time_end"] + r["document"] for r in expected.collect())
     assert streamed == batch
+
+
+def test_pipeline_runs_continuously_and_resumes(spark, sf0001):
+    from meetflow.streaming.pipeline import start_pipeline
+
+    session.prepare(spark)
+    root = os.path.join(scratch(), "pipeline")
+    countries, states = tables.countries(spark, sf0001), tables.us_states(spark, sf0001)
+    raw = log_stream(spark, sf0001, file_glob="rsvp_raw.parquet")
+    running = start_pipeline(spark, raw, countries, states, root, trigger="1 second", documents=False)
+    try:
+        for q in running:
+            q.processAllAvailable()
+    finally:
+        for q in running:
+            q.stop()
+    # resume every report from its checkpoint to the end of the input
+    jf = JobFolder(root)
+    run_until_caught_up(jobs.country_report(jobs.landed_log(spark, jf), countries, jf))
+    streamed = spark.read.parquet(jf.table("country_counts"))
+    dedup = tables.raw_log(spark, sf0001).dropDuplicates(["partition", "offset"])
+    feed = enriched_log(dedup, countries)
+    max_ts = rolling.country_rows(feed).agg(F.max("timestamp")).scalar()
+    expected = rolling.rolling_country_counts(feed).where(F.col("window_end") <= closed_before(max_ts, BUCKET_END))
+    assert_same_rows(spark_rows(streamed), spark_rows(expected))
+    assert jobs.read_view(spark, jf, "view_events").count() > 0
