@@ -165,8 +165,11 @@ def compact_upserts(
     ``out`` must not exist yet; once it is written, readers switch to it and
     the epoch folders can be retired. The ordering columns are kept, so the
     compacted table can itself be read or compacted again with the same result.
+    Files are range-partitioned and sorted by key, so a lookup by key reads
+    only the files (and row groups) whose key range can hold it.
     """
-    latest_per_key(read_table(spark, table), keys, order, values).write.mode("errorifexists").parquet(out)
+    latest = latest_per_key(read_table(spark, table), keys, order, values)
+    latest.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
