@@ -1,4 +1,4 @@
-"""Raw-log jobs against a plain-Python reading of the contract, on the odd-rows tables."""
+"""Raw-log jobs against a plain-Python reading of their rules, on the odd-rows tables."""
 
 import datetime as dt
 import json
