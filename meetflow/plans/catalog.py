@@ -247,7 +247,7 @@ def latest_top_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """Countries seen (computed; the registered job upserts it into a table)."""
+    """Countries seen (``jobs.view_countries`` also upserts them into a keyed table)."""
     return views.view_countries(_feed(spark, folder))
 
 
