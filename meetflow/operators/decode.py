@@ -101,8 +101,10 @@ def decode_rejects(log: DataFrame, countries: DataFrame) -> DataFrame:
     it is, but its group country is null or matches no country code exactly.
     Copies of a log position count once.
     """
+    from meetflow.sources.tables import spread
+
     text = payload_text("value")
-    decoded = log.select(
+    decoded = spread(log.select("partition", "offset", "timestamp", "value")).select(
         "partition",
         "offset",
         "timestamp",

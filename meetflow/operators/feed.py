@@ -42,9 +42,11 @@ def enriched_log(log: DataFrame, countries: DataFrame, extra: tuple[str, ...] =
     of checking each payload again. Works on a stream.
     """
     from meetflow.operators.decode import decode_rsvp
+    from meetflow.sources.tables import spread
 
     valid = "valid" if "valid" in log.columns else None
-    decoded = decode_rsvp(log, keep=("partition", "offset", "timestamp", *extra), valid=valid)
+    envelope = ["partition", "offset", "timestamp", "value", *extra, *([valid] if valid else [])]
+    decoded = decode_rsvp(spread(log.select(*envelope)), keep=("partition", "offset", "timestamp", *extra), valid=valid)
     flat = rsvp_flatten(decoded, ts="timestamp", keep=["partition", "offset", "rsvp_id", *extra])
     return country_enrich(flat, countries, country_col="group_country")
 

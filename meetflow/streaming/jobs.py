@@ -32,6 +32,7 @@ from meetflow.operators.feed import ENRICHED_COLUMNS, enriched_log
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, hourly
 from meetflow.plans import rolling
 from meetflow.streaming import sinks
+from meetflow.sources.tables import spread
 from meetflow.streaming.sources import table_stream
 
 LATENESS = "1 minute"
@@ -85,7 +86,7 @@ def land_raw_log(
     """
 
     def flag(batch: DataFrame) -> DataFrame:
-        return batch.select(
+        return spread(batch).select(
             "partition", "offset", "timestamp", "value", decode.is_json_object(decode.payload_text("value")).alias("valid")
         )
 
