@@ -67,10 +67,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--states", required=True, help="US state dimension (Parquet)")
     parser.add_argument("--root", required=True, help="shared folder for tables and checkpoints")
     parser.add_argument("--trigger", default="1 minute", help="micro-batch interval")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None, help="bound on new files per micro-batch")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("meetflow-pipeline").getOrCreate()
-    raw = log_stream(spark, args.raw, file_glob=args.raw_glob)
+    spark = (
+        SparkSession.builder.appName("meetflow-pipeline")
+        # streaming state on local disk rather than the JVM heap, checkpointed as changelogs
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        .getOrCreate()
+    )
+    raw = log_stream(spark, args.raw, file_glob=args.raw_glob, max_files_per_trigger=args.max_files_per_trigger)
     countries = spark.read.schema(schemas.COUNTRIES).parquet(args.countries)
     states = spark.read.schema(schemas.US_STATES).parquet(args.states)
     start_pipeline(spark, raw, countries, states, args.root, args.trigger)
