@@ -32,12 +32,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 
-    Jobs write their checkpoints, sink tables and lineage cuts below it, so it
-    must be on storage every executor can reach.
+    Read from ``spark.checkpoint.dir``, else from the SparkContext's checkpoint
+    directory. Jobs write their checkpoints, sink tables and lineage cuts below
+    it, so it must be on storage every executor can reach.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
