@@ -124,14 +124,16 @@ def closed_before(max_ts: Column, align: str, lateness: str = "1 minute") -> Col
     return placed - F.expr(f"INTERVAL {lateness}")
 
 
-def top_by_count(df: DataFrame, group_cols: Sequence, count_col: str, item_col: str) -> DataFrame:
+def top_by_count(df: DataFrame, group_cols: Sequence[str], count_col: str, item_col: str) -> DataFrame:
     """Per group, the item with the greatest count; ties go to the greatest item.
 
     ``max`` over ``struct(count, item)`` is an ordinary aggregate, so it keeps
     partial aggregation (a hot group is reduced on the map side) and also runs
     on a stream, where ranking window functions do not.
     """
-    names = [c if isinstance(c, str) else None for c in group_cols]
     top = df.groupBy(*group_cols).agg(F.max(F.struct(count_col, item_col)).alias("_top"))
-    keep = [c for c in names if c is not None]
-    return top.select(*keep, F.col("_top").getField(item_col).alias(item_col), F.col("_top").getField(count_col).alias(count_col))
+    return top.select(
+        *group_cols,
+        F.col("_top").getField(item_col).alias(item_col),
+        F.col("_top").getField(count_col).alias(count_col),
+    )
