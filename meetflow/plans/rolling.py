@@ -62,11 +62,16 @@ def name_states(rows: DataFrame, us_states: DataFrame) -> DataFrame:
 
 
 def state_topic_rows(feed: DataFrame, us_states: DataFrame, code: str = "us") -> DataFrame:
-    """One row per topic record of a US row with a known state (``topic`` may be null)."""
-    return name_states(us_topic_rows(feed, code), us_states)
+    """One row per topic record of a US row with a known state (``topic`` may be null).
+
+    The state is looked up once per record, before the topics are exploded.
+    """
+    us = country_filter(feed, code, country_col="group_country").select("timestamp", "group_state", "topic_name")
+    return name_states(us, us_states).select("timestamp", "state_name", F.explode("topic_name").alias("topic"))
 
 
 def has_topic() -> Column:
+    """Whether an exploded topic row names a topic."""
     return F.col("topic").isNotNull()
 
 
