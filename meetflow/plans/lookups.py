@@ -2,6 +2,9 @@
 
 Lookups take their keys as a DataFrame and answer with a semi-join, so a
 thousand requests cost one Spark job, and an unknown key simply gives no row.
+The requested keys filter the feed *before* the view's reduction: a key's view
+row depends only on that key's records, so the answer is the same, and only
+the matching records are shuffled and reduced.
 """
 
 from __future__ import annotations
@@ -24,18 +27,18 @@ def lookup_cities(feed: DataFrame, country_names: DataFrame) -> DataFrame:
     Countries are asked for by their full name; asking by code matches nothing.
     """
     names = country_names.select("country_name").where(F.col("country_name").isNotNull()).distinct()
-    return views.view_cities(feed).join(names, "country_name", "left_semi").orderBy("country_name", "group_city")
+    return views.view_cities(feed.join(names, "country_name", "left_semi")).orderBy("country_name", "group_city")
 
 
 def lookup_event(feed: DataFrame, keys: DataFrame) -> DataFrame:
     """Event details for each requested ``event_id`` present in the event view."""
-    return event_semi_join(views.view_events(feed), keys.select("event_id"))
+    return views.view_events(event_semi_join(feed, keys.select("event_id")))
 
 
 def lookup_city_groups(feed: DataFrame, cities: DataFrame) -> DataFrame:
     """Groups of each requested ``group_city``, by city then group id as text."""
     wanted = cities.select("group_city").where(F.col("group_city").isNotNull()).distinct()
-    return views.view_groups(feed).join(wanted, "group_city", "left_semi").orderBy("group_city", "group_id")
+    return views.view_groups(feed.join(wanted, "group_city", "left_semi")).orderBy("group_city", "group_id")
 
 
 def busiest_group(feed: DataFrame) -> DataFrame:
@@ -49,9 +52,13 @@ def busiest_group(feed: DataFrame) -> DataFrame:
 
 
 def lookup_group_events(feed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Full event-view details of every event seen for the requested groups."""
-    ids = views.view_group_events(feed).join(groups.select("group_id"), "group_id", "left_semi")
-    return event_semi_join(views.view_events(feed), ids.select("event_id"))
+    """Full event-view details of every event seen for the requested groups.
+
+    An event later seen under another group shows that later record's details.
+    """
+    wanted = groups.select("group_id").distinct()
+    ids = views.view_group_events(feed).join(wanted, "group_id", "left_semi")
+    return views.view_events(event_semi_join(feed, ids.select("event_id")))
 
 
 def event_view_changes(snapshot: DataFrame, feed_view: DataFrame) -> DataFrame:
