@@ -2,9 +2,10 @@
 
 Lookups take their keys as a DataFrame and answer with a semi-join, so a
 thousand requests cost one Spark job, and an unknown key simply gives no row.
-The requested keys filter the feed *before* the view's reduction: a key's view
-row depends only on that key's records, so the answer is the same, and only
-the matching records are shuffled and reduced.
+A key's view row depends only on that key's records, so when the requested
+keys are few (a size-checked broadcast) they filter the feed *before* the
+view's reduction and only the matching records are reduced; a large key set
+is joined to the reduced view instead, which partial aggregation keeps small.
 """
 
 from __future__ import annotations
@@ -12,8 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from meetflow.operators import views
-from meetflow.operators.enrich import event_semi_join
 from meetflow.schemas import EVENT_VIEW_COLUMNS
+from meetflow.sources.dimensions import is_small
+
+# Requested keys up to this many are broadcast and filter the feed first.
+MAX_BROADCAST_KEYS = 100_000
+
+
+def _lookup(feed: DataFrame, keys: DataFrame, key: str, view) -> DataFrame:
+    """``view(feed)`` restricted to the requested ``keys`` (null keys ask for nothing)."""
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if is_small(wanted, MAX_BROADCAST_KEYS):
+        return view(feed.join(F.broadcast(wanted), key, "left_semi"))
+    return view(feed).join(wanted, key, "left_semi")
 
 
 def lookup_countries(feed: DataFrame) -> DataFrame:
@@ -26,19 +38,17 @@ def lookup_cities(feed: DataFrame, country_names: DataFrame) -> DataFrame:
 
     Countries are asked for by their full name; asking by code matches nothing.
     """
-    names = country_names.select("country_name").where(F.col("country_name").isNotNull()).distinct()
-    return views.view_cities(feed.join(names, "country_name", "left_semi")).orderBy("country_name", "group_city")
+    return _lookup(feed, country_names, "country_name", views.view_cities).orderBy("country_name", "group_city")
 
 
 def lookup_event(feed: DataFrame, keys: DataFrame) -> DataFrame:
     """Event details for each requested ``event_id`` present in the event view."""
-    return views.view_events(event_semi_join(feed, keys.select("event_id")))
+    return _lookup(feed, keys, "event_id", views.view_events)
 
 
 def lookup_city_groups(feed: DataFrame, cities: DataFrame) -> DataFrame:
     """Groups of each requested ``group_city``, by city then group id as text."""
-    wanted = cities.select("group_city").where(F.col("group_city").isNotNull()).distinct()
-    return views.view_groups(feed.join(wanted, "group_city", "left_semi")).orderBy("group_city", "group_id")
+    return _lookup(feed, cities, "group_city", views.view_groups).orderBy("group_city", "group_id")
 
 
 def busiest_group(feed: DataFrame) -> DataFrame:
@@ -56,9 +66,9 @@ def lookup_group_events(feed: DataFrame, groups: DataFrame) -> DataFrame:
 
     An event later seen under another group shows that later record's details.
     """
-    wanted = groups.select("group_id").distinct()
-    ids = views.view_group_events(feed).join(wanted, "group_id", "left_semi")
-    return views.view_events(event_semi_join(feed, ids.select("event_id")))
+    as_text = feed.withColumn("group_id", F.col("group_id").cast("string"))
+    ids = _lookup(as_text, groups, "group_id", views.view_group_events)
+    return _lookup(feed, ids, "event_id", views.view_events)
 
 
 def event_view_changes(snapshot: DataFrame, feed_view: DataFrame) -> DataFrame:

@@ -26,24 +26,32 @@ def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
         return None
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is returned unmarked and the
-    planner falls back to a shuffle join. The answer for a file-backed table is
+    the table turns out to be large. The answer for a file-backed table is
     remembered, so a stream that joins the same dimension every micro-batch
     checks it once.
     """
     if df.isStreaming:
-        return df
+        return False
     key = _check_key(df, max_rows)
     small = _checked.get(key) if key is not None else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
         if key is not None:
             _checked[key] = small
-    return F.broadcast(df) if small else df
+    return small
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    A larger table is returned unmarked and the planner falls back to a
+    shuffle join.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def dimension_scan(countries: DataFrame, us_states: DataFrame) -> DataFrame:
