@@ -308,3 +308,22 @@ def late_drops_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Records the hourly late-data stream drops as late, per landing batch."""
     session.prepare(spark)
     return late.dropped_as_late(tables.raw_log(spark, folder), LATENESS)
+
+
+def report_document_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The three reports' JSON documents as their streams append them to the report logs.
+
+    One row per published (closed) window and report: ``report`` names the log
+    (``country_counts``, ``state_topics``, ``top_topics``) and ``document`` is
+    the record, exactly as appended.
+    """
+    jf = _job(spark, "report_document_log")
+    countries, states = tables.countries(spark, folder), tables.us_states(spark, folder)
+    _land(spark, folder, jf)
+    for q in jobs.report_documents(jobs.landed_log(spark, jf), countries, states, jf):
+        run_until_caught_up(q)
+    logs = [
+        spark.read.text(jf.table(f"{name}_documents")).select(F.lit(name).alias("report"), F.col("value").alias("document"))
+        for name in ("country_counts", "state_topics", "top_topics")
+    ]
+    return logs[0].unionByName(logs[1]).unionByName(logs[2])

@@ -86,3 +86,16 @@ def test_upsert_sink_replay_changes_nothing(spark, sf0001, tmp_path):
     sink.write(halves[1], 1)
     assert sorted(spark_rows(sink.read(spark)), key=repr) == sorted(once, key=repr)
     assert_same_rows(once, spark_rows(jobs.upsert_sink(spark, sf0001)))
+
+
+def test_report_document_log_publishes_each_closed_window_once(spark, sf0001):
+    logged = jobs.report_document_log(spark, sf0001).collect()
+    by_report = {}
+    for r in logged:
+        doc = json.loads(r["document"])
+        assert set(doc) == {"time_start", "time_end", "statistics"}
+        by_report.setdefault(r["report"], []).append(doc["time_end"])
+    countries = by_report["country_counts"]
+    assert len(countries) == len(set(countries))  # one document per window (ends are ISO times)
+    assert set(by_report) == {"country_counts", "state_topics", "top_topics"}
+    assert len(by_report["top_topics"]) == len(countries)
