@@ -199,7 +199,9 @@ def _records_report(spark: SparkSession, folder: str, name: str, df: DataFrame)
         .outputMode("append")
         .trigger(availableNow=True)
     )
-    run_until_caught_up(writer.start())
+    with session.stream_start_conf(spark):
+        query = writer.start()
+    run_until_caught_up(query)
     return spark.read.parquet(jf.table(name))
 
 

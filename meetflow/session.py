@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Upper bound on the shuffle partitions of a new stream's stateful operators.
+MAX_STATE_PARTITIONS = 64
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Shuffle partitions for the stateful operators of a new streaming query.
+
+    Report state holds one entry per open window and key; the keys are bounded
+    by the country, state and topic vocabularies, not by the feed's volume, so
+    a few dozen partitions hold it at any scale, while every partition costs a
+    state-store task in each micro-batch. The count is fixed in the query's
+    checkpoint on its first start.
+    """
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = MAX_STATE_PARTITIONS
+    return max(1, min(MAX_STATE_PARTITIONS, cores))
+
+
+@contextmanager
+def stream_start_conf(spark: SparkSession):
+    """Start streams with ``state_partitions``; the session's own setting is restored.
+
+    A streaming query copies the session's settings when it starts, so the
+    change applies to that query only.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/meetflow/{job}/{uuid.uuid4().hex}"

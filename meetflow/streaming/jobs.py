@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meetflow import schemas
+from meetflow import schemas, session
 from meetflow.operators import decode, views
 from meetflow.operators.feed import ENRICHED_COLUMNS, enriched_log
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, hourly
@@ -70,6 +70,12 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+def _start(df: DataFrame, writer) -> StreamingQuery:
+    """Start ``writer`` with stream-sized state partitions (see ``session.state_partitions``)."""
+    with session.stream_start_conf(df.sparkSession):
+        return writer.start()
+
+
 # -------------------------------------------------------------------- landing
 
 
@@ -97,7 +103,7 @@ def land_raw_log(
         quarantine_when=lambda: ~F.col("valid"),
     )
     writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint("landed"))
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(log, _trigger(writer, available_now, processing_time))
 
 
 def landed_log(spark: SparkSession, folder: JobFolder) -> DataFrame:
@@ -118,7 +124,7 @@ def append_feed(log: DataFrame, folder: JobFolder, available_now: bool = True) -
         .option("checkpointLocation", folder.checkpoint("raw"))
         .outputMode("append")
     )
-    return _trigger(writer, available_now, None).start()
+    return _start(log, _trigger(writer, available_now, None))
 
 
 # ----------------------------------------------------------------- enrichment
@@ -145,7 +151,7 @@ def enrich_log(
 
     sink = sinks.PositionLogSink(folder.table(table), transform=transform)
     writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint(table))
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(log, _trigger(writer, available_now, processing_time))
 
 
 # ------------------------------------------------------------------- reports
@@ -159,7 +165,7 @@ def _report(df: DataFrame, folder: JobFolder, name: str, available_now: bool,
         .option("checkpointLocation", folder.checkpoint(name))
         .outputMode("append")
     )
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(df, _trigger(writer, available_now, processing_time))
 
 
 def json_log(
@@ -189,7 +195,7 @@ def json_log(
         )
     else:
         writer = writer.format("text").option("path", folder.table(name))
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(df, _trigger(writer, available_now, processing_time))
 
 
 def hourly_country_log(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
@@ -348,7 +354,7 @@ def refresh_views(
             feed.unpersist()
 
     writer = log.writeStream.foreachBatch(write).option("checkpointLocation", folder.checkpoint("views"))
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(log, _trigger(writer, available_now, processing_time))
 
 
 def read_view(spark: SparkSession, folder: JobFolder, name: str) -> DataFrame:
