@@ -276,7 +276,12 @@ def upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def view_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups-by-city upserts written per landing batch, then compacted to one row per key."""
+    """Groups-by-city upserts written per landing batch, then compacted to one row per key.
+
+    Each landing batch's output is its latest row per key, tagged with the
+    batch; readers reduce across batches, and compaction folds them into one
+    table with the same rows.
+    """
     jf = _job(spark, "view_compaction")
     feed = enriched_log(tables.raw_log(spark, folder), tables.countries(spark, folder), extra=("batch_id",))
     keyed = feed.select(
@@ -292,7 +297,8 @@ def view_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def _compact_groups(spark: SparkSession, jf: JobFolder, keyed: DataFrame) -> DataFrame:
     keys, order = ["group_city", "group_id"], views.UPSERT_ORDER
     per_batch = latest_per_key(keyed, [sinks.EPOCH, *keys], order, ["group_name"])
-    per_batch.write.partitionBy(sinks.EPOCH).parquet(jf.table("groups_by_batch"))
+    # each landing batch's upsert output, tagged with its batch, kept in one table
+    per_batch.sortWithinPartitions(sinks.EPOCH).write.parquet(jf.table("groups_by_batch"))
     compacted = sinks.compact_upserts(spark, jf.table("groups_by_batch"), jf.table("groups"), keys, order, ["group_name"])
     return compacted.select(*keys, "group_name")
 
