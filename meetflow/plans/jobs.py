@@ -21,7 +21,7 @@ from meetflow.plans import lookups, rolling
 from meetflow.sources import tables
 from meetflow.streaming import jobs, late, sinks
 from meetflow.streaming.jobs import JobFolder, run_until_caught_up
-from meetflow.streaming.sources import log_stream
+from meetflow.streaming.sources import dataset_stream
 
 LATENESS = jobs.LATENESS
 
@@ -32,11 +32,11 @@ def _job(spark: SparkSession, name: str) -> JobFolder:
 
 
 def _raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return log_stream(spark, folder, file_glob=f"{tables.RAW_LOG}.parquet", max_files_per_trigger=max_files_per_trigger)
+    return dataset_stream(spark, folder, tables.RAW_LOG, schemas.RAW_LOG, max_files_per_trigger)
 
 
 def _records_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return log_stream(spark, folder, file_glob=f"{tables.RECORDS}.parquet", schema=schemas.RECORDS)
+    return dataset_stream(spark, folder, tables.RECORDS, schemas.RECORDS)
 
 
 def _land(spark: SparkSession, folder: str, jf: JobFolder) -> None:

@@ -31,6 +31,37 @@ def log_stream(
     return reader.parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+    except Exception:
+        return False
+
+
+def dataset_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Table ``name`` of a dataset folder as a file stream.
+
+    A table stored as a folder of part files (``<folder>/<name>.parquet/``) is
+    streamed file by file; a table stored as one file is picked out of the
+    dataset folder by its name.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, path):
+        return log_stream(spark, path, max_files_per_trigger=max_files_per_trigger, schema=schema)
+    return log_stream(spark, folder, file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger,
+                      schema=schema)
+
+
 def kafka_log_stream(spark: SparkSession, servers: list[str], topic: str, starting: str = "earliest") -> DataFrame:
     """The raw log from a Kafka topic: ``partition, offset, timestamp, value``.
 

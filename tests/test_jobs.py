@@ -99,3 +99,13 @@ def test_report_document_log_publishes_each_closed_window_once(spark, sf0001):
     assert len(countries) == len(set(countries))  # one document per window (ends are ISO times)
     assert set(by_report) == {"country_counts", "state_topics", "top_topics"}
     assert len(by_report["top_topics"]) == len(countries)
+
+
+def test_jobs_read_tables_stored_as_folders_of_files(spark, sf0001, tmp_path):
+    # the same tables, rewritten as folders of several part files
+    folder = str(tmp_path / "dataset")
+    for name in ("rsvp_raw", "country_codes", "us_states", "event_snapshot", "rsvp_records"):
+        tables.read(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    from_folders = jobs.country_counts_job(spark, folder)
+    from_files = jobs.country_counts_job(spark, sf0001)
+    assert_same_rows(spark_rows(from_folders), spark_rows(from_files))
