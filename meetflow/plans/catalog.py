@@ -37,7 +37,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed_us_states(spark: SparkSession, folder: str) -> DataFrame:
     """Flat feed rows for the state reports, which need no country join."""
-    return flat_records(_records(spark, folder))
+    return tables.spread(flat_records(_records(spark, folder)))
 
 
 # ------------------------------------------------------------ sources, scans
