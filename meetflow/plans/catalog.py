@@ -313,6 +313,22 @@ def event_view_changes(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.event_view_changes(tables.event_snapshot(spark, folder), views.view_events(feed))
 
 
+def event_rsvp_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """RSVP messages, 'yes' answers and distinct members per event of a known country.
+
+    The distinct count is planned as two aggregations (distinct event-member
+    pairs, then counts), each with partial aggregation, so an event holding a
+    large share of the feed is still spread over many tasks.
+    """
+    records = _records(spark, folder)
+    kept = enrich.country_enrich(records, tables.countries(spark, folder)).where(F.col("event.event_id").isNotNull())
+    return kept.groupBy(F.col("event.event_id").alias("event_id")).agg(
+        F.count(F.lit(1)).alias("rsvp_count"),
+        F.count(F.when(F.col("response") == "yes", 1)).alias("yes_count"),
+        F.count_distinct(F.col("member.member_id")).alias("member_count"),
+    )
+
+
 # ---------------------------------------------------------------- estimates
 
 

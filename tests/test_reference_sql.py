@@ -39,6 +39,7 @@ QUERIES = {
     "lookup_city_groups": catalog.lookup_city_groups,
     "lookup_group_events": catalog.lookup_group_events,
     "event_view_changes": catalog.event_view_changes,
+    "event_rsvp_counts": catalog.event_rsvp_counts,
     "stream_tumbling": jobs.stream_tumbling,
     "stream_sliding": jobs.stream_sliding,
     "stream_chained_aggs": jobs.stream_chained_aggs,
