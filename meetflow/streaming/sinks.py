@@ -2,9 +2,9 @@
 
 Each sink writes micro-batch ``e`` into its own folder ``<table>/epoch=<e>``
 with overwrite, so replaying a batch after a failure replaces its earlier,
-possibly partial, output with the same rows. The epoch folder is the only
-path a sink ever replaces, and only the sink writes there. Readers see the union of the
-epoch folders, reduced by the table's key where a key applies.
+possibly partial, output with the same rows. The epoch folder is the only path
+a sink ever replaces, and only the sink writes there. Readers see the union of
+the epoch folders, reduced by the table's key where a key applies.
 
 * ``PositionLogSink``: an append-only log keyed by ``(partition, offset)``;
   a position already landed by an earlier batch is skipped.
