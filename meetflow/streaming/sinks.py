@@ -45,10 +45,14 @@ def committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_epochs(spark: SparkSession, table: str) -> DataFrame | None:
-    """All epoch folders of ``table`` with an ``epoch`` column, or None if none exist yet."""
+def read_epochs(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+    """All epoch folders of ``table`` with an ``epoch`` column, or None if none exist yet.
+
+    A ``schema`` (without ``epoch``) spares reading file footers to infer one.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.parquet(table)
+        return reader.parquet(table)
     except AnalysisException:
         return None
 
@@ -103,7 +107,7 @@ class PositionLogSink:
         try:
             ranges = _position_ranges(rows)
             new = rows
-            landed = read_epochs(spark, self.table)
+            landed = read_epochs(spark, self.table, schema="partition int, offset bigint")
             if landed is not None and ranges:
                 in_range = reduce(
                     lambda a, b: a | b,
