@@ -16,7 +16,6 @@ Document shapes (``statistics`` sorted by key in code point order):
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -79,7 +78,7 @@ def report_top_topics(feed: DataFrame, align: str = BUCKET_END) -> DataFrame:
 
 def latest_closed_end(rows: DataFrame, length_hours: int, align: str = BUCKET_END, lateness: str = "1 minute",
                       entry: Column | None = None):
-    """End of the newest closed window that holds an entry, or None.
+    """End (epoch microseconds) of the newest closed window that holds an entry, or None.
 
     ``rows`` are the report's input rows (``timestamp``); every row advances
     the closing time, while only rows where ``entry`` holds put data into a
@@ -97,19 +96,20 @@ def latest_closed_end(rows: DataFrame, length_hours: int, align: str = BUCKET_EN
     # the latest hour boundary a window may end on, and the windows an hour reaches
     candidate = F.least(F.col("_h") + hours(last), F.date_trunc("hour", bound))
     feasible = F.col("_entry") & (candidate >= F.col("_h") + hours(first))
-    return per_hour.where(feasible).agg(F.max(candidate)).first()[0]
+    # as epoch microseconds, so no local time zone touches the value on its way
+    return per_hour.where(feasible).agg(F.unix_micros(F.max(candidate))).first()[0]
 
 
-def _rows_of_window(feed: DataFrame, window_end, length_hours: int, align: str) -> DataFrame:
-    """Feed rows that can fall in the window ending at ``window_end``.
+def _rows_of_window(feed: DataFrame, window_end_us: int, length_hours: int, align: str) -> DataFrame:
+    """Feed rows that can fall in the window ending at ``window_end_us`` (epoch µs).
 
-    The bounds are literals, so the time filter reaches the Parquet scan and
-    only those hours of the feed are read.
+    The bounds fold to constants, so the time filter reaches the Parquet scan
+    and only those hours of the feed are read.
     """
-    shift = dt.timedelta(hours=1 if align == BUCKET_END else 0)
-    lo = window_end - dt.timedelta(hours=length_hours) - shift
-    hi = window_end - shift
-    return feed.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+    end = F.timestamp_micros(F.lit(window_end_us))
+    shift = 1 if align == BUCKET_END else 0
+    lo, hi = end - hours(length_hours + shift), end - hours(shift)
+    return feed.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
 
 
 def _latest(feed: DataFrame, rows: DataFrame, render, length_hours: int, align: str, lateness: str,
@@ -118,7 +118,7 @@ def _latest(feed: DataFrame, rows: DataFrame, render, length_hours: int, align:
     if end is None:
         return render(feed).limit(0)
     docs = render(_rows_of_window(feed, end, length_hours, align))
-    return docs.where(F.col("window_end") == F.lit(end))
+    return docs.where(F.col("window_end") == F.timestamp_micros(F.lit(end)))
 
 
 def _with_topics(rows: DataFrame) -> DataFrame:
