@@ -16,8 +16,10 @@ from meetflow.plans import rolling
 # log2 of the HLL bucket count: 2^14 buckets, about 0.8% relative standard error.
 HLL_LG_K = 14
 
-# Items a frequent-items sketch tracks per country; counts are exact while a
-# country has fewer distinct topics than this.
+# Items a frequent-items sketch tracks per country. Counts are exact while a
+# country has fewer distinct topics than this; beyond it, a count is off by at
+# most 3.5 / 65536 of the country's mentions (about 0.005%), well inside 1% of
+# any topic holding 0.9% or more of them.
 TOP_ITEMS_TRACKED = 65536
 
 
