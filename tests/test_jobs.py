@@ -109,3 +109,12 @@ def test_jobs_read_tables_stored_as_folders_of_files(spark, sf0001, tmp_path):
     from_folders = jobs.country_counts_job(spark, folder)
     from_files = jobs.country_counts_job(spark, sf0001)
     assert_same_rows(spark_rows(from_folders), spark_rows(from_files))
+
+
+def test_dimension_scan_copies_values_unchanged(spark, sf0001):
+    dims = {(r["kind"], r["code"]): r["name"] for r in catalog.dimension_scan(spark, sf0001).collect()}
+    countries = {r["country_code"]: r["country_name"] for r in tables.countries(spark, sf0001).collect()}
+    states = {r["code"]: r["state_name"] for r in tables.us_states(spark, sf0001).collect()}
+    assert {c: dims[("country", c)] for c in countries} == countries
+    assert {c: dims[("state", c)] for c in states} == states
+    assert any(name is None for name in countries.values())
