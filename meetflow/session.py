@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -35,7 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``, else from the SparkContext's checkpoint
     directory. Jobs write their checkpoints, sink tables and lineage cuts below
-    it, so it must be on storage every executor can reach.
+    it, so it must be on storage every executor can reach. Only a local session,
+    whose executors share the driver's disk, gets a temporary folder if none is
+    set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -43,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
