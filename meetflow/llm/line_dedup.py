@@ -17,6 +17,7 @@ from meetflow.llm.shared import UPPER, cut
 SPACES = " \t\n\x0b\x0c\r"
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+SALTS = 16
 
 
 def dropped_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -45,8 +46,11 @@ def dropped_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_document
         .where(F.col("n") >= min_documents)
         .select("h1", "h2", "keeper")
     )
+    # a line found all over the corpus meets its keeper in several tasks
+    salted = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
-        lines.join(repeated, ["h1", "h2"])
+        lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+        .join(salted, ["h1", "h2", "salt"])
         .where("doc_id < keeper")
         .groupBy("doc_id", "text_hash", F.expr("position div 64").cast("int").alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, position % 64)")).alias("bits"))

@@ -97,9 +97,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """A model of the labelled documents, less the fifth that is held out."""
-    labels = table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
-    documents = table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.train(documents.join(labels, "doc_id").select("text", "toxic"))
+    labels = table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    return toxicity.train(toxicity.labelled_texts(table(spark, folder, "documents"), labels))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,10 @@ A folder holds two Parquet tables: ``packs`` (``part``, ``pack``, ``first_token`
 from __future__ import annotations
 
 import hashlib
+import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,10 @@ PACK_BYTES = 4 << 20
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1_000, 4_000
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
-CACHED_WORDS = 500_000
+CACHED = 700_000
+# Between a letter or digit and punctuation next to it. Apostrophes stay: they
+# can be part of a word.
+BOUNDARY = re.compile(r"(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~])|(?<=[!-&(-/:-@\[-`{-~])(?=[^\W_])")
 
 PACKS = (
     "part int, pack int, first_token long, doc_ids array<long>, offsets array<long>, n_tokens array<long>, "
@@ -36,28 +41,45 @@ PACKS = (
 )
 
 
+class Known(dict):
+    """What ``make`` returns for each key, kept for the first ``CACHED`` keys.
+
+    In running text these are mostly the frequent ones."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(self) < CACHED:
+            self[key] = value
+        return value
+
+
 class Encoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    For tokenizers that never join characters across white space: a text's ids
-    are then those of its words in turn."""
+    For tokenizers that ignore the case of A-Z and never join characters across
+    white space or from a word to punctuation after it: a text's ids are then
+    those of its pieces in turn. A text with a special token's name in any case
+    is encoded whole."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        pieces = Known(self._encode)
+        self.words = Known(lambda word: b"".join(map(pieces.__getitem__, BOUNDARY.split(word))))
+
+    def _encode(self, text: str) -> bytes:
+        return struct.pack(f"<{len(ids := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids)
 
-    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").split()
-            if unknown := list(set(words).difference(self.words)):
-                if len(self.words) + len(unknown) > CACHED_WORDS:
-                    self.words.clear()
-                    unknown = list(set(words))
-                encoded = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-                self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(unknown, encoded))
-            yield b"".join(map(self.words.__getitem__, words))
+    def __call__(self, text: str | None) -> bytes:
+        lower = (text or "").encode().lower().decode()
+        if any(s in lower for s in self.special):
+            return self._encode(text)
+        return b"".join(map(self.words.__getitem__, lower.split()))
 
 
 def _definition(spark: SparkSession, path: str) -> str:
@@ -72,8 +94,9 @@ def train_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
     Empty if the sample is too small to train on; frames then do without."""
     import zstandard
 
-    sample = documents.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("h")).where("text != ''").orderBy("h", "text").limit(SAMPLE_DOCUMENTS)
-    arrays = list(Encoder(tokenizer)(r["text"] for r in sample.select("text").collect()))
+    chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
+    sample = documents.join(F.broadcast(chosen), "doc_id").select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    arrays = list(map(Encoder(tokenizer), (r["text"] for r in sample.limit(2 * SAMPLE_DOCUMENTS).collect())))
     if sum(map(len, arrays)) < 8 * DICTIONARY_BYTES:
         return b""
     try:
@@ -94,15 +117,16 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int =
     content = train_dictionary(documents, definition)
     digest = hashlib.sha256(content).hexdigest()
     spark.createDataFrame([(digest, bytearray(content))], "hash string, content binary").coalesce(1).write.parquet(f"{folder}/dictionary")
-    shared = spark.sparkContext.broadcast((definition, content))
+    # a Python worker keeps a broadcast value, and with it the encoder and its words
+    shared = spark.sparkContext.broadcast({"definition": definition, "content": content})
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
         from pyspark import TaskContext
 
-        definition, content = shared.value
-        encode = Encoder(definition)
+        encode = shared.value.setdefault("encoder", None) or Encoder(shared.value["definition"])
+        shared.value["encoder"], content = encode, shared.value["content"]
         trained = zstandard.ZstdCompressionDict(content) if content else None
         compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=trained, write_content_size=True).compress
         part, number, first = TaskContext.get().partitionId(), 0, 0
@@ -118,8 +142,8 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int =
         names = [c.split()[0] for c in PACKS.split(", ")]
         size = 0
         for batch in batches:
-            texts = (t.as_py() for t in batch.column(1))
-            for doc_id, encoded in zip(batch.column(0).to_pylist(), encode(texts)):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                encoded = encode(text.as_py())
                 frames.append(compress(encoded + end))
                 ids.append(doc_id)
                 counts.append(len(encoded) // 4 + 1)
@@ -145,7 +169,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     # one row for each written part, not for each document or pack
     parts = packs.select("part", own.alias("n")).groupBy("part").agg(F.sum("n").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = packs.join(parts.select("part", before.alias("before")), "part")
+    placed = packs.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard

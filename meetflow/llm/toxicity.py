@@ -23,6 +23,8 @@ from meetflow.llm.ngrams import Texts, gram_counts, suffix
 
 ORDER = 6
 DISCOUNT = 0.75
+# Labelled documents, at most, that a model learns from.
+MAX_LABELLED = 60_000
 # Most frequent n-grams a model keeps (24 bytes each); others count by their endings.
 MAX_GRAMS = 1_000_000
 # Labelled texts, at most, that turn likelihoods into a probability.
@@ -166,6 +168,15 @@ def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, c
     return model
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
+    """``(text, toxic)`` of the labelled documents, at most ``most`` of them.
+
+    The labels are drawn by a hash of ``doc_id`` before any text is read, so the
+    few that are sent to all tasks find their texts without a shuffle."""
+    chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, score)`` for every row, from 0 to 1: higher if toxic is likelier.
 
