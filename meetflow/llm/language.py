@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meetflow.llm.ngrams import Texts, gram_counts, suffix
+from meetflow.llm.shared import cut
 
 SIZE = 4
 SLOTS_LOG2 = 21
@@ -44,7 +45,7 @@ class LanguageFilter:
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text, and the winner's part of the two largest counts."""
 
-        def values(last: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
+        def values(last: np.ndarray, reach: np.ndarray, _: np.ndarray) -> Iterator[np.ndarray]:
             masks = self.contained(suffix(last, np.minimum(reach, SIZE)))
             yield reach > 1
             for i in range(len(self.languages)):
@@ -77,10 +78,10 @@ def build_filter(grams: dict[str, np.ndarray]) -> LanguageFilter:
 
 def train(labelled: DataFrame, typical: float = TYPICAL, max_grams: int = MAX_GRAMS) -> LanguageFilter:
     """Filters from all rows of ``labelled`` (``text``, ``lang``) with a language."""
-    counts = gram_counts(labelled.where("lang is not null").select(F.col("lang").alias("kind"), "text"), SIZE)
+    counts = cut(gram_counts(labelled.where("lang is not null").select(F.col("lang").alias("kind"), "text"), SIZE))
     totals = counts.groupBy("kind").agg(F.sum("n").alias("total"))
     rates = counts.join(F.broadcast(totals), "kind").withColumn("rate", F.col("n") / F.col("total"))
-    typical_grams = (
+    typical_grams = cut(
         rates.groupBy("gram")
         .agg(F.max("rate").alias("most"), F.collect_list(F.struct("kind", "rate", "n")).alias("kinds"))
         .select("gram", F.explode(F.filter("kinds", lambda k: k["rate"] >= F.col("most") * typical)).alias("k"))

@@ -25,11 +25,12 @@ from meetflow.llm import (
 )
 from meetflow.llm.shared import table
 
-# Sources are drawn towards equal shares, languages towards these.
+# A large source is held back a little; other languages than English and long
+# texts get somewhat more weight than they have in most crawls.
 MIX = mixing.Targets(
-    source_power=0.7,
-    lang={"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12},
-    topic={"note": 0.15, "article": 0.45, "long read": 0.4},
+    source_power=0.9,
+    lang={"en": 0.58, "de": 0.16, "fr": 0.15, "es": 0.11},
+    topic={"note": 0.05, "article": 0.6, "long read": 0.35},
 )
 TOKENIZER = "word_bpe_49k.json"
 

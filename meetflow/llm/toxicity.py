@@ -6,7 +6,9 @@ counts of shorter n-grams, and both use the same weight for it, taken from the
 counts of the two classes together. An n-gram that neither class has seen
 therefore adds nothing of its own: the two likelihoods differ as they do for the
 longest ending that is known, which keeps rare expressions from deciding.
-A text's score compares the two log-likelihoods per character.
+Whole words have a pair of models of their own, which back off to the counts of
+both classes together in the same way. A text's score compares the classes'
+log-likelihoods per character and per word.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meetflow.llm.ngrams import Texts, gram_counts, suffix
+from meetflow.llm.ngrams import WORDS, Texts, gram_counts, suffix
+from meetflow.llm.shared import cut
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -29,6 +32,8 @@ MAX_LABELLED = 60_000
 MAX_GRAMS = 1_000_000
 # Labelled texts, at most, that turn likelihoods into a probability.
 CALIBRATION_TEXTS = 4_000
+# Times a word must occur in toxic texts to have a ratio, and counts it gets from both classes.
+MIN_WORDS, SHARED = 3, 2.0
 CACHE_SLOTS = 1 << 20
 
 
@@ -38,7 +43,9 @@ class Model:
 
     grams: list[np.ndarray]
     ratios: list[np.ndarray]
-    weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 1.0]))
+    words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    word_ratios: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 0.0, -30.0]))
     _cache: tuple | None = None
 
     def __getstate__(self):
@@ -76,19 +83,33 @@ class Model:
             values[places] = fresh[np.searchsorted(unique, keys[places])]
         return found
 
+    def word_ratio(self, words: np.ndarray) -> np.ndarray:
+        """The ratio of each hashed word; 0 for one that is rare or unknown."""
+        if not len(self.words):
+            return np.zeros(len(words))
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, self.word_ratios[place], 0)
+
     def features(self, column: pa.Array) -> np.ndarray:
-        """Per text: mean log-ratio, log of the mean squared positive ratio, 1.
+        """Per text: the mean log-ratio of characters, the logs of the mean squared
+        positive ratios of characters and of words, and 1.
 
-        The square lets a few telling expressions stand out in a long text."""
+        The squares let a few telling expressions stand out in a long text."""
 
-        def values(last: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
+        def values(last: np.ndarray, reach: np.ndarray, words: np.ndarray) -> Iterator[np.ndarray]:
             ratio = self.ratio(last, reach)
             yield ratio
             yield np.square(np.maximum(ratio, 0))
+            ends = np.flatnonzero(words)
+            of_words = np.zeros(len(words))
+            of_words[ends] = np.square(np.maximum(self.word_ratio(words[ends]), 0))
+            yield of_words
+            yield words > 0
             yield np.ones(len(ratio))
 
-        total, squares, n = Texts(column).sums(values, 3).T
-        return np.stack([total / n, np.log(squares / n + 1e-4), np.ones(len(n))], 1)
+        total, squares, word_squares, n_words, n = Texts(column).sums(values, 5).T
+        of_words = word_squares / np.maximum(n_words, 1)
+        return np.stack([total / n, np.log(squares / n + 1e-4), np.log(of_words + 1e-3), np.ones(len(n))], 1)
 
     def score(self, column: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.features(column) @ self.weights, -30, 30)))
@@ -130,6 +151,21 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def word_ratios(toxic: np.ndarray, ordinary: np.ndarray, all_toxic: int, all_ordinary: int) -> np.ndarray:
+    """Log-likelihood ratios of words from their counts in each class. ``SHARED``
+    counts are added to each word, split between the classes as all words are."""
+    part = all_toxic / (all_toxic + all_ordinary)
+    return np.log((toxic + SHARED * part) / all_toxic) - np.log((ordinary + SHARED * (1 - part)) / all_ordinary)
+
+
+def _columns(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``most`` frequent n-grams, sorted, and their counts."""
+    table = counts.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(most).toPandas()
+    grams = table["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], table["toxic"].to_numpy()[order], table["ordinary"].to_numpy()[order]
+
+
 def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> Model:
     """Fit a model to ``labelled``: ``text`` and ``toxic`` (1, 0; null is ignored).
 
@@ -139,32 +175,35 @@ def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, c
     """
     rows = labelled.where("toxic in (0, 1) and text is not null")
     fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(4))
-    counts = gram_counts(rows.where(fold != 0).select(F.col("toxic").cast("string").alias("kind"), "text"), order)
-    table = (
-        counts.groupBy("gram")
-        .agg(F.sum(F.when(F.col("kind") == "1", F.col("n")).otherwise(0)).alias("toxic"), F.sum(F.when(F.col("kind") == "0", F.col("n")).otherwise(0)).alias("ordinary"))
-        .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram")
-        .limit(max_grams)
-        .toPandas()
+    counts = gram_counts(rows.where(fold != 0).select(F.col("toxic").cast("string").alias("kind"), "text"), order, whole_words=True)
+
+    def of(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
+
+    counts = cut(counts)
+    grams, toxic, ordinary = _columns(
+        counts.groupBy("gram").agg(of("1").alias("toxic"), of("0").alias("ordinary")).where("toxic + ordinary > 0"), max_grams
     )
-    if not len(table) or not table["toxic"].any() or not table["ordinary"].any():
-        return Model([], [], np.array([0.0, 0.0, -30.0]))
-    grams = table["gram"].to_numpy(np.int64).view(np.uint64)
-    by_gram = np.argsort(grams)
-    model = kneser_ney(grams[by_gram], table[["toxic", "ordinary"]].to_numpy()[by_gram], order=order)
+    if not toxic.any() or not ordinary.any():
+        return Model([], [])
+    model = kneser_ney(grams, np.stack([toxic, ordinary], 1), order=order)
+    by_word = counts.groupBy("gram").agg(of("1" + WORDS).alias("toxic"), of("0" + WORDS).alias("ordinary"))
+    total = by_word.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    model.words, toxic, ordinary = _columns(by_word.where(F.col("toxic") >= MIN_WORDS), max_grams)
+    model.word_ratios = word_ratios(toxic, ordinary, *total)
     sample = rows.where(fold == 0).select("toxic", "text", F.xxhash64("text").alias("h")).orderBy("h").limit(calibration_texts).select("toxic", "text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = model.features(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.float64()), pa.array(x[:, 0]), pa.array(x[:, 1])], ["y", "mean", "square"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.float64()), *map(pa.array, x.T[:3])], ["y", "mean", "squares", "words"])
 
-    measured = sample.mapInArrow(measure, "y double, mean double, square double").toPandas()
+    measured = sample.mapInArrow(measure, "y double, mean double, squares double, words double").toPandas()
     if measured["y"].nunique() == 2:
-        x = np.column_stack([measured["mean"], measured["square"], np.ones(len(measured))])
+        x = np.column_stack([measured["mean"], measured["squares"], measured["words"], np.ones(len(measured))])
         model.weights = _logistic(x, measured["y"].to_numpy())
     else:
-        model.weights = np.array([20.0, 0.0, -1.0])
+        model.weights = np.array([20.0, 0.0, 0.0, -1.0])
     return model
 
 
