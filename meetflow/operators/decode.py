@@ -111,14 +111,15 @@ def decode_rejects(log: DataFrame, countries: DataFrame) -> DataFrame:
         is_json_object(text).alias("_valid"),
         F.from_json(text, schemas.RSVP).getField("group").getField("group_country").alias("group_country"),
     )
-    # the country of an invalid payload is never read: it is listed as unparseable
-    codes = countries.select(F.col("country_code").alias("group_country"))
     from meetflow.sources.dimensions import bounded_broadcast
 
-    unknown = decoded.where("_valid").join(bounded_broadcast(codes), "group_country", "left_anti")
-    rejects = decoded.where(~F.col("_valid")).select(
-        "partition", "offset", "timestamp", F.lit("unparseable").alias("reason"), F.lit(None).cast("string").alias("group_country")
-    ).unionByName(
-        unknown.select("partition", "offset", "timestamp", F.lit("unknown_country").alias("reason"), "group_country")
+    codes = countries.select(F.col("country_code").alias("_code")).distinct()
+    known = decoded.join(bounded_broadcast(codes), F.col("_valid") & (F.col("group_country") == F.col("_code")), "left")
+    rejects = known.where("_code is null").select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(F.col("_valid"), "unknown_country").otherwise("unparseable").alias("reason"),
+        F.when(F.col("_valid"), F.col("group_country")).alias("group_country"),
     )
     return rejects.dropDuplicates(["partition", "offset"])

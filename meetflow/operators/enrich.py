@@ -40,11 +40,6 @@ def topic_explode(df: DataFrame, topics: str = "group.group_topics", alias: str
     return exploded.withColumn(alias, F.col("_topic_record").getField("topic_name")).drop("_topic_record")
 
 
-def topic_entries(df: DataFrame, topics: str = "group.group_topics", alias: str = "topic") -> DataFrame:
-    """Topic mentions: one row per non-null topic name, repeats kept."""
-    return topic_explode(df, topics, alias).where(F.col(alias).isNotNull())
-
-
 def event_semi_join(events: DataFrame, ids: DataFrame, key: str = "event_id") -> DataFrame:
     """Keep ``events`` whose ``key`` occurs in ``ids``; each event at most once.
 

@@ -27,11 +27,6 @@ def enriched_records(records: DataFrame, countries: DataFrame) -> DataFrame:
     return country_enrich(spread(flat_records(records)), countries, country_col="group_country")
 
 
-def named_country_rows(feed: DataFrame) -> DataFrame:
-    """Enriched rows that carry a country name (the reports' input)."""
-    return feed.where(F.col("country_name").isNotNull())
-
-
 def enriched_log(log: DataFrame, countries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decode raw log records and enrich them.
 

@@ -61,7 +61,6 @@ def hourly(
     aggs: Sequence[Column],
     align: str = EVENT_TIME,
     lateness: str | None = None,
-    where: Column | None = None,
     then=None,
 ) -> DataFrame:
     """Aggregate rows per one-hour bucket and ``keys``.
@@ -69,16 +68,16 @@ def hourly(
     The result has a ``bucket`` struct (``start``, ``end``) in the placement
     frame of ``align`` plus ``keys`` and the aggregates. ``lateness`` sets a
     watermark on the placement time; it is required on a stream. ``then``
-    (a DataFrame -> DataFrame step, such as a dimension join) and ``where``
-    apply after the watermark, so rows they remove still advance it.
+    (a DataFrame -> DataFrame step, such as a dimension join) applies after the
+    watermark. Spark moves simple filters below a watermark, null checks of join
+    keys among them: rows that must advance it need keys that are never null, and
+    are best dropped after the aggregation.
     """
     placed = rows.withColumn("_placed", placement_time(ts, align))
     if lateness is not None:
         placed = placed.withWatermark("_placed", lateness)
     if then is not None:
         placed = then(placed)
-    if where is not None:
-        placed = placed.where(where)
     return placed.groupBy(F.window("_placed", "1 hour").alias("bucket"), *keys).agg(*aggs)
 
 

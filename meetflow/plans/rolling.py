@@ -14,7 +14,7 @@ streaming input; on a stream pass ``lateness`` so the stages carry a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from meetflow.operators.enrich import country_filter, state_enrich
 from meetflow.operators.windows import (
@@ -53,7 +53,9 @@ def topic_rows(feed: DataFrame) -> DataFrame:
 def us_topic_rows(feed: DataFrame, code: str = "us") -> DataFrame:
     """One row per topic record of a US row (``topic`` may be null), with its state code."""
     us = country_filter(feed, code, country_col="group_country")
-    return us.select("timestamp", "group_state", F.explode("topic_name").alias("topic"))
+    # a null state would be filtered out below the watermark; no code is empty
+    state = F.coalesce("group_state", F.lit("")).alias("group_state")
+    return us.select("timestamp", state, F.explode("topic_name").alias("topic"))
 
 
 def name_states(rows: DataFrame, us_states: DataFrame) -> DataFrame:
@@ -70,11 +72,6 @@ def state_topic_rows(feed: DataFrame, us_states: DataFrame, code: str = "us") ->
     return name_states(us, us_states).select("timestamp", "state_name", F.explode("topic_name").alias("topic"))
 
 
-def has_topic() -> Column:
-    """Whether an exploded topic row names a topic."""
-    return F.col("topic").isNotNull()
-
-
 # ------------------------------------------------------------ country counts
 
 
@@ -132,9 +129,8 @@ def state_hourly(feed: DataFrame, us_states: DataFrame, align: str = EVENT_TIME,
         [F.collect_set("topic").alias("topics")],
         align,
         lateness,
-        where=has_topic(),
         then=then,
-    )
+    ).where(F.size("topics") > 0)
 
 
 def hourly_state_topics(feed: DataFrame, us_states: DataFrame) -> DataFrame:
@@ -174,11 +170,10 @@ def topic_hourly(feed: DataFrame, align: str = EVENT_TIME, lateness: str | None
         topic_rows(feed),
         "timestamp",
         ["country_name", "topic"],
-        [F.count(F.lit(1)).alias("topic_count")],
+        [F.count("topic").alias("topic_count")],
         align,
         lateness,
-        where=has_topic(),
-    )
+    ).where("topic_count > 0")
 
 
 def hourly_topic_counts(feed: DataFrame) -> DataFrame:

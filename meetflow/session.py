@@ -58,24 +58,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-# Upper bound on the shuffle partitions of a new stream's stateful operators.
-MAX_STATE_PARTITIONS = 64
+# Session setting for the shuffle partitions of streams that keep state.
+STATE_PARTITIONS = "spark.meetflow.statePartitions"
 
 
 def state_partitions(spark: SparkSession) -> int:
     """Shuffle partitions for the stateful operators of a new streaming query.
 
-    Report state holds one entry per open window and key; the keys are bounded
-    by the country, state and topic vocabularies, not by the feed's volume, so
-    a few dozen partitions hold it at any scale, while every partition costs a
-    state-store task in each micro-batch. The count is fixed in the query's
-    checkpoint on its first start.
+    Taken from ``spark.meetflow.statePartitions``, else one for each core of the
+    cluster. Every partition costs a state-store task in each micro-batch, and
+    the count is fixed in the query's checkpoint on its first start.
     """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        cores = MAX_STATE_PARTITIONS
-    return max(1, min(MAX_STATE_PARTITIONS, cores))
+    return int(spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -13,36 +13,14 @@ from pyspark.sql import DataFrame, functions as F
 # The largest dimension, in rows, that joins by broadcast.
 BROADCAST_MAX_ROWS = 200_000
 
-# Size checks already made, by (plan, files, bound). Files written by Spark are
-# never changed in place, so the same plan over the same files has the same size.
-_checked: dict[tuple, bool] = {}
-
-
-def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
-    try:
-        files = tuple(sorted(df.inputFiles()))
-        return (df.semanticHash(), files, max_rows) if files else None
-    except Exception:
-        return None
-
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large. The answer for a file-backed table is
-    remembered, so a stream that joins the same dimension every micro-batch
-    checks it once.
+    the table turns out to be large.
     """
-    if df.isStreaming:
-        return False
-    key = _check_key(df, max_rows)
-    small = _checked.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _checked[key] = small
-    return small
+    return not df.isStreaming and df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -70,8 +70,12 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
-def _start(df: DataFrame, writer) -> StreamingQuery:
-    """Start ``writer`` with stream-sized state partitions (see ``session.state_partitions``)."""
+def _start_stateful(df: DataFrame, writer) -> StreamingQuery:
+    """Start ``writer`` with stream-sized state partitions (see ``session.state_partitions``).
+
+    Streams that only write their micro-batches start as they are and keep the
+    session's shuffle partitions.
+    """
     with session.stream_start_conf(df.sparkSession):
         return writer.start()
 
@@ -103,7 +107,7 @@ def land_raw_log(
         quarantine_when=lambda: ~F.col("valid"),
     )
     writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint("landed"))
-    return _start(log, _trigger(writer, available_now, processing_time))
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def landed_log(spark: SparkSession, folder: JobFolder) -> DataFrame:
@@ -124,7 +128,7 @@ def append_feed(log: DataFrame, folder: JobFolder, available_now: bool = True) -
         .option("checkpointLocation", folder.checkpoint("raw"))
         .outputMode("append")
     )
-    return _start(log, _trigger(writer, available_now, None))
+    return _trigger(writer, available_now, None).start()
 
 
 # ----------------------------------------------------------------- enrichment
@@ -151,7 +155,7 @@ def enrich_log(
 
     sink = sinks.PositionLogSink(folder.table(table), transform=transform)
     writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint(table))
-    return _start(log, _trigger(writer, available_now, processing_time))
+    return _trigger(writer, available_now, processing_time).start()
 
 
 # ------------------------------------------------------------------- reports
@@ -165,7 +169,7 @@ def _report(df: DataFrame, folder: JobFolder, name: str, available_now: bool,
         .option("checkpointLocation", folder.checkpoint(name))
         .outputMode("append")
     )
-    return _start(df, _trigger(writer, available_now, processing_time))
+    return _start_stateful(df, _trigger(writer, available_now, processing_time))
 
 
 def json_log(
@@ -195,7 +199,7 @@ def json_log(
         )
     else:
         writer = writer.format("text").option("path", folder.table(name))
-    return _start(df, _trigger(writer, available_now, processing_time))
+    return _start_stateful(df, _trigger(writer, available_now, processing_time))
 
 
 def hourly_country_log(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
@@ -354,7 +358,7 @@ def refresh_views(
             feed.unpersist()
 
     writer = log.writeStream.foreachBatch(write).option("checkpointLocation", folder.checkpoint("views"))
-    return _start(log, _trigger(writer, available_now, processing_time))
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def read_view(spark: SparkSession, folder: JobFolder, name: str) -> DataFrame:

@@ -185,3 +185,45 @@ def test_pipeline_runs_continuously_and_resumes(spark, sf0001):
     expected = rolling.rolling_country_counts(feed).where(F.col("window_end") <= closed_before(max_ts, BUCKET_END))
     assert_same_rows(spark_rows(streamed), spark_rows(expected))
     assert jobs.read_view(spark, jf, "view_events").count() > 0
+
+
+def test_records_without_topic_or_state_close_windows(spark):
+    """The newest record advances the watermark even if it adds nothing to a report."""
+    session.prepare(spark)
+
+    def record(state, topics):  # made-up RSVP
+        group = {"group_country": "us", "group_state": state, "group_topics": [{"topic_name": t} for t in topics]}
+        return json.dumps({"group": group}).encode()
+
+    countries = spark.createDataFrame([("us", "United States")], "country_code string, country_name string")
+    states = spark.createDataFrame([("NY", "New York")], "code string, state_name string")
+    for newest in (record("NY", [None]), record(None, ["hiking"])):
+        root = scratch()
+        src, jf = os.path.join(root, "src"), JobFolder(os.path.join(root, "job"))
+        write_batch(spark, src, "batch=001", [(0, 0, at(10, 0), 1, record("NY", ["hiking"])), (0, 1, at(16, 0), 1, newest)])
+        log = log_stream(spark, f"{src}/batch=*")
+        run_until_caught_up(jobs.top_topic_report(log, countries, jf))
+        run_until_caught_up(jobs.state_report(log, countries, states, jf))
+        assert spark.read.parquet(jf.table("top_topics")).count() == 5
+        assert spark.read.parquet(jf.table("state_topics")).count() == 3
+
+
+def test_landing_batches_keep_the_sessions_shuffle_partitions(spark, monkeypatch):
+    session.prepare(spark)
+    root = scratch()
+    src, jf = os.path.join(root, "src"), JobFolder(os.path.join(root, "job"))
+    write_batch(spark, src, "batch=001", [(0, 0, at(10, 0), 1, b"{}")])
+    seen, write = [], sinks.PositionLogSink.__call__
+
+    def spy(self, batch, epoch):
+        seen.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        write(self, batch, epoch)
+
+    monkeypatch.setattr(sinks.PositionLogSink, "__call__", spy)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "77")
+    try:
+        run_until_caught_up(jobs.land_raw_log(log_stream(spark, f"{src}/batch=*"), jf))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(seen) == {"77"}
