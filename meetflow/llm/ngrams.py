@@ -21,7 +21,7 @@ BLOCK = 1 << 19  # bytes handled at once, whatever the length of a text
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 WORDS = "/words"
-MERGE_AT = 1 << 21  # n-grams a task holds before it hands its counts on
+MERGE_AT = 1 << 20  # n-grams a task holds before it hands its counts on
 
 _CODES = np.full(256, GAP, np.uint8)
 _CODES[0x80:] = np.arange(0x80, 0x100)
