@@ -28,6 +28,24 @@ FLAT_FIELDS = [
     ("group_name", "group.group_name"),
 ]
 
+# The fields above and the RSVP's id, as a schema; and the country alone.
+FLAT_RSVP = (
+    T.StructType()
+    .add("rsvp_id", "long")
+    .add("event", T.StructType().add("event_id", "string").add("event_name", "string").add("time", "long"))
+    .add(
+        "group",
+        T.StructType()
+        .add("group_id", "long")
+        .add("group_country", "string")
+        .add("group_state", "string")
+        .add("group_city", "string")
+        .add("group_topics", T.ArrayType(T.StructType().add("topic_name", "string")))
+        .add("group_name", "string"),
+    )
+)
+COUNTRY_ONLY = T.StructType().add("group", T.StructType().add("group_country", "string"))
+
 
 def payload_text(value="value") -> Column:
     """The payload as a string, invalid UTF-8 bytes replaced by U+FFFD."""
@@ -58,23 +76,48 @@ def is_json_object(text) -> Column:
     )
 
 
+def _any_text(kind: T.DataType) -> T.DataType:
+    """``kind`` with variants in place of text, so that a value's own type is kept."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_any_text(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _any_text(f.dataType)) for f in kind.fields])
+    return kind
+
+
+def _true_text(value: Column, kind: T.DataType) -> Column:
+    """A value parsed by ``_any_text(kind)`` as ``kind``: text that is none becomes null."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: _true_text(v, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = [_true_text(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
 def json_to_columns(df: DataFrame, schema: T.StructType, value="value", keep=(), valid: str | None = None) -> DataFrame:
     """Decode a payload column with ``schema`` into top-level columns.
 
     ``keep`` names envelope columns to carry along; the payload itself is
     dropped. ``valid`` names a column that already says whether the payload is
     one JSON object (as the landed log stores it), saving a second parse.
+    Spark would read a number or an object as text; here it is null.
     """
     text = payload_text(value)
     ok = F.col(valid) if valid else is_json_object(text)
-    parsed = F.when(ok, F.from_json(text, schema))
-    return df.select(*keep, parsed.alias("_r")).select(*keep, "_r.*")
+    parsed = df.select(*keep, F.when(ok, F.from_json(text, _any_text(schema))).alias("_r"))
+    fields = [_true_text(F.col("_r").getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    return parsed.select(*keep, *fields)
 
 
 def decode_rsvp(log: DataFrame, value="value", keep=("partition", "offset", "timestamp"),
-                valid: str | None = None) -> DataFrame:
-    """Decode raw log records into ``keep`` columns plus the RSVP fields."""
-    return json_to_columns(log, schemas.RSVP, value=value, keep=keep, valid=valid)
+                valid: str | None = None, schema: T.StructType = schemas.RSVP) -> DataFrame:
+    """Decode raw log records into ``keep`` columns plus the RSVP fields in ``schema``."""
+    return json_to_columns(log, schema, value=value, keep=keep, valid=valid)
 
 
 def topic_names(group_topics="group.group_topics") -> Column:
@@ -104,12 +147,10 @@ def decode_rejects(log: DataFrame, countries: DataFrame) -> DataFrame:
     from meetflow.sources.tables import spread
 
     text = payload_text("value")
-    decoded = spread(log.select("partition", "offset", "timestamp", "value")).select(
-        "partition",
-        "offset",
-        "timestamp",
-        is_json_object(text).alias("_valid"),
-        F.from_json(text, schemas.RSVP).getField("group").getField("group_country").alias("group_country"),
+    positions = ("partition", "offset", "timestamp")
+    checked = spread(log.select(*positions, "value")).select(*positions, "value", is_json_object(text).alias("_valid"))
+    decoded = json_to_columns(checked, COUNTRY_ONLY, keep=(*positions, "_valid"), valid="_valid").select(
+        *positions, "_valid", "group.group_country"
     )
     from meetflow.sources.dimensions import bounded_broadcast
 

@@ -36,14 +36,18 @@ def enriched_log(log: DataFrame, countries: DataFrame, extra: tuple[str, ...] =
     A ``valid`` column on the log (the landed log has one) is trusted instead
     of checking each payload again. Works on a stream.
     """
-    from meetflow.operators.decode import decode_rsvp
+    from meetflow.operators.decode import FLAT_RSVP, decode_rsvp
     from meetflow.sources.tables import spread
 
     valid = "valid" if "valid" in log.columns else None
     envelope = ["partition", "offset", "timestamp", "value", *extra, *([valid] if valid else [])]
-    decoded = decode_rsvp(spread(log.select(*envelope)), keep=("partition", "offset", "timestamp", *extra), valid=valid)
+    decoded = decode_rsvp(spread(log.select(*envelope)), keep=("partition", "offset", "timestamp", *extra), valid=valid,
+                          schema=FLAT_RSVP)
     flat = rsvp_flatten(decoded, ts="timestamp", keep=["partition", "offset", "rsvp_id", *extra])
-    return country_enrich(flat, countries, country_col="group_country")
+    # Spark filters out null join keys before the join and would parse each payload
+    # once more for it; this key is never null, and no country code equals its default
+    keyed = flat.withColumn("_country", F.coalesce("group_country", F.lit("\0")))
+    return country_enrich(keyed, countries, country_col="_country").drop("_country")
 
 
 ENRICHED_COLUMNS = [

@@ -276,37 +276,6 @@ def group_city_moves(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.group_city_moves(_feed(spark, folder))
 
 
-# ------------------------------------------------------------------- lookups
-
-
-def lookup_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """All countries seen."""
-    return lookups.lookup_countries(_feed(spark, folder))
-
-
-def lookup_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """Cities of the country whose code is ``us``, asked for by its full name."""
-    feed = _feed(spark, folder)
-    names = tables.countries(spark, folder).where(F.col("country_code") == US)
-    return lookups.lookup_cities(feed, names)
-
-
-def lookup_event(spark: SparkSession, folder: str) -> DataFrame:
-    """Details of every event id of the stored event table that the feed knows."""
-    return lookups.lookup_event(_feed(spark, folder), tables.event_snapshot(spark, folder))
-
-
-def lookup_city_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of every city named in the stored event table."""
-    return lookups.lookup_city_groups(_feed(spark, folder), tables.event_snapshot(spark, folder))
-
-
-def lookup_group_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Events of the busiest group (most enriched rows, ties to the smallest id text)."""
-    feed = _feed(spark, folder)
-    return lookups.lookup_group_events(feed, lookups.busiest_group(feed))
-
-
 def event_view_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What upserting the feed would do to each event id: insert, keep, same or update."""
     feed = _feed(spark, folder)

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from meetflow import schemas, session
 from meetflow.functions.maps import entry_map
 from meetflow.functions.text import iso_millis
-from meetflow.operators import views
+from meetflow.operators import headcount, views
 from meetflow.operators.feed import enriched_log, enriched_records, flat_records
 from meetflow.operators.latest import latest_per_key
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, hourly, slide, window_bounds
-from meetflow.plans import lookups, rolling
+from meetflow.plans import answers, catalog, lookups, reports, rolling
 from meetflow.sources import tables
 from meetflow.streaming import jobs, late, sinks
 from meetflow.streaming.jobs import JobFolder, run_until_caught_up
@@ -147,6 +147,61 @@ def view_group_events(spark: SparkSession, folder: str) -> DataFrame:
     return _keyed_view(spark, folder, "view_group_events")
 
 
+def _stored_views(spark: SparkSession, folder: str, job: str, names=tuple(jobs.VIEW_SINKS)) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The enriched feed and the views ``names``, both stored: the feed is read once."""
+    jf = _job(spark, job)
+    feed = enriched_records(tables.records(spark, folder), tables.countries(spark, folder))
+    if len(names) > 1:
+        feed.write.parquet(jf.table("enriched"))
+        feed = spark.read.parquet(jf.table("enriched"))
+    return feed, {name: jobs.upsert_view(feed, jf, name) for name in names}
+
+
+def lookup_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """All countries seen."""
+    _, stored = _stored_views(spark, folder, "lookup_countries", ("view_countries",))
+    return stored["view_countries"]
+
+
+def lookup_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities of the country whose code is ``us``, asked for by its full name."""
+    _, stored = _stored_views(spark, folder, "lookup_cities", ("view_cities",))
+    names = tables.countries(spark, folder).where(F.col("country_code") == "us")
+    return lookups.lookup_cities(stored["view_cities"], names)
+
+
+def lookup_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Details of every event id of the stored event table that the feed knows."""
+    _, stored = _stored_views(spark, folder, "lookup_event", ("view_events",))
+    return lookups.lookup_event(stored["view_events"], tables.event_snapshot(spark, folder))
+
+
+def lookup_city_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of every city named in the stored event table."""
+    _, stored = _stored_views(spark, folder, "lookup_city_groups", ("view_groups",))
+    return lookups.lookup_city_groups(stored["view_groups"], tables.event_snapshot(spark, folder))
+
+
+def lookup_group_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the busiest group (most enriched rows, ties to the smallest id text)."""
+    feed, stored = _stored_views(spark, folder, "lookup_group_events", ("view_group_events", "view_events"))
+    return lookups.lookup_group_events(stored["view_group_events"], stored["view_events"], lookups.busiest_group(feed))
+
+
+def request_answers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the five keyed views, then answer the file of lookup requests from them."""
+    _, stored = _stored_views(spark, folder, "request_answers")
+    return answers.answer_requests(tables.lookup_requests(spark, folder), stored)
+
+
+def event_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected people per event, from the current answer to every RSVP."""
+    jf = _job(spark, "event_headcount")
+    run_until_caught_up(jobs.current_answers(_records_stream(spark, folder), jf))
+    headcount.event_headcounts(jobs.read_answers(spark, jf)).write.parquet(jf.table("headcounts"))
+    return spark.read.parquet(jf.table("headcounts"))
+
+
 def views_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the five keyed views current from the raw log; returns the event view."""
     jf = _job(spark, "views_refresh")
@@ -238,17 +293,28 @@ def stream_state_topics(spark: SparkSession, folder: str) -> DataFrame:
     return _records_report(spark, folder, "stream_state_topics", windows)
 
 
+def _hourly_log_run(spark: SparkSession, folder: str, name: str) -> JobFolder:
+    jf = _job(spark, name)
+    run_until_caught_up(jobs.hourly_log_report(_raw_stream(spark, folder), jf))
+    return jf
+
+
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours a one-batch-per-landing-batch stream publishes, late records dropped."""
-    session.prepare(spark)
-    return late.published_hourly_counts(tables.raw_log(spark, folder), LATENESS)
+    """Raw records per hour as a stream, each hour published once; late records don't count."""
+    jf = _hourly_log_run(spark, folder, "stream_late_data")
+    return sinks.read_table(spark, jf.table("hourly_records"))
 
 
 # ------------------------------------------------------------------ sinks, merges
 
 
 def json_log_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly per-country counts appended to a log as one JSON record per row."""
+    """Hourly per-country counts appended to a log as one JSON record per row.
+
+    The counts, open hours included, are written as a table first. A stream with
+    a checkpoint then appends the table's rows to the log, so a restart adds
+    nothing twice.
+    """
     jf = _job(spark, "json_log_sink")
     hourly_counts = rolling.country_hourly(enriched_records(tables.records(spark, folder), tables.countries(spark, folder)))
     record = F.to_json(
@@ -258,10 +324,33 @@ def json_log_sink(spark: SparkSession, folder: str) -> DataFrame:
             entry_map("country_name", "rsvp_count").alias("map_item"),
         )
     )
-    hourly_counts.select(F.col("bucket.start").alias("hour_start"), "country_name", record.alias("value")).write.mode(
-        "append"
-    ).parquet(jf.table("log"))
-    return spark.read.parquet(jf.table("log"))
+    records = hourly_counts.select(F.col("bucket.start").alias("hour_start"), "country_name", record.alias("value"))
+    return _append_to_log(spark, jf, "hourly_counts", records)
+
+
+def _append_to_log(spark: SparkSession, jf: JobFolder, name: str, records: DataFrame) -> DataFrame:
+    """Write ``records`` as a table, stream it into the log ``<name>_log`` and read the log."""
+    records.write.parquet(jf.table(name))
+    run_until_caught_up(jobs.append_table(spark, jf, name, records.schema))
+    return spark.read.parquet(jf.table(f"{name}_log"))
+
+
+def report_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON document per six-hour window, RSVPs per country, appended to the report's log."""
+    documents = catalog.report_country_counts(spark, folder)
+    return _append_to_log(spark, _job(spark, "report_country_counts"), "country_counts", documents)
+
+
+def report_state_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON document per three-hour window, topics per US state, appended to the report's log."""
+    documents = catalog.report_state_topics(spark, folder)
+    return _append_to_log(spark, _job(spark, "report_state_topics"), "state_topics", documents)
+
+
+def report_top_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON document per six-hour window, top topics, appended to the report's log."""
+    documents = catalog.report_top_topics(spark, folder)
+    return _append_to_log(spark, _job(spark, "report_top_topics"), "top_topics", documents)
 
 
 def upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,9 +402,22 @@ def event_view_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_drops_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Records the hourly late-data stream drops as late, per landing batch."""
-    session.prepare(spark)
-    return late.dropped_as_late(tables.raw_log(spark, folder), LATENESS)
+    """Records that came after their hour was published, per landing batch."""
+    jf = _hourly_log_run(spark, folder, "late_drops_per_batch")
+    return late.dropped_as_late(sinks.read_table(spark, jf.table("hourly_tallies")))
+
+
+def report_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed six-hour windows whose published country counts missed late records.
+
+    The stream keeps one tally for each landing batch, hour and country. Corrections
+    compare the sums with and without late records and are written to a table.
+    """
+    jf = _job(spark, "report_corrections")
+    run_until_caught_up(jobs.country_tallies(_raw_stream(spark, folder), tables.countries(spark, folder), jf))
+    tallies = sinks.read_table(spark, jf.table("country_tallies"))
+    reports.country_corrections(tallies, LATENESS).write.parquet(jf.table("corrections"))
+    return spark.read.parquet(jf.table("corrections"))
 
 
 def report_document_log(spark: SparkSession, folder: str) -> DataFrame:

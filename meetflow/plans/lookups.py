@@ -1,54 +1,44 @@
-"""Read queries over the keyed views, and change tracking of the event table.
-
-Lookups take their keys as a DataFrame and answer with a semi-join, so a
-thousand requests cost one Spark job, and an unknown key simply gives no row.
-A key's view row depends only on that key's records, so when the requested
-keys are few (a size-checked broadcast) they filter the feed *before* the
-view's reduction and only the matching records are reduced; a large key set
-is joined to the reduced view instead, which partial aggregation keeps small.
+"""Read queries over the stored views, and change tracking of the event table.
+
+Lookups take a view's table and their keys as DataFrames and answer with a
+semi-join, so a thousand requests cost one Spark job, and an unknown key simply
+gives no row. Few keys (by a bounded count) are broadcast, so the view is
+filtered where it is read; many keys join by shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from meetflow.operators import views
 from meetflow.schemas import EVENT_VIEW_COLUMNS
-from meetflow.sources.dimensions import is_small
+from meetflow.sources.dimensions import bounded_broadcast
 
-# Requested keys up to this many are broadcast and filter the feed first.
+# Requested keys up to this many are broadcast.
 MAX_BROADCAST_KEYS = 100_000
 
 
-def _lookup(feed: DataFrame, keys: DataFrame, key: str, view) -> DataFrame:
-    """``view(feed)`` restricted to the requested ``keys`` (null keys ask for nothing)."""
+def _lookup(view: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``view`` for the requested ``keys`` (null keys ask for nothing)."""
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    if is_small(wanted, MAX_BROADCAST_KEYS):
-        return view(feed.join(F.broadcast(wanted), key, "left_semi"))
-    return view(feed).join(wanted, key, "left_semi")
-
-
-def lookup_countries(feed: DataFrame) -> DataFrame:
-    """Every country seen."""
-    return views.view_countries(feed)
+    return view.join(bounded_broadcast(wanted, MAX_BROADCAST_KEYS), key, "left_semi")
 
 
-def lookup_cities(feed: DataFrame, country_names: DataFrame) -> DataFrame:
+def lookup_cities(cities: DataFrame, country_names: DataFrame) -> DataFrame:
     """Cities seen in the countries named in ``country_names``, by city.
 
     Countries are asked for by their full name; asking by code matches nothing.
     """
-    return _lookup(feed, country_names, "country_name", views.view_cities).orderBy("country_name", "group_city")
+    return _lookup(cities, country_names, "country_name").orderBy("country_name", "group_city")
 
 
-def lookup_event(feed: DataFrame, keys: DataFrame) -> DataFrame:
+def lookup_event(events: DataFrame, keys: DataFrame) -> DataFrame:
     """Event details for each requested ``event_id`` present in the event view."""
-    return _lookup(feed, keys, "event_id", views.view_events)
+    return _lookup(events, keys, "event_id")
 
 
-def lookup_city_groups(feed: DataFrame, cities: DataFrame) -> DataFrame:
+def lookup_city_groups(groups: DataFrame, cities: DataFrame) -> DataFrame:
     """Groups of each requested ``group_city``, by city then group id as text."""
-    return _lookup(feed, cities, "group_city", views.view_groups).orderBy("group_city", "group_id")
+    return _lookup(groups, cities, "group_city").orderBy("group_city", "group_id")
 
 
 def busiest_group(feed: DataFrame) -> DataFrame:
@@ -61,14 +51,12 @@ def busiest_group(feed: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc("group_id")).limit(1).select("group_id")
 
 
-def lookup_group_events(feed: DataFrame, groups: DataFrame) -> DataFrame:
+def lookup_group_events(group_events: DataFrame, events: DataFrame, groups: DataFrame) -> DataFrame:
     """Full event-view details of every event seen for the requested groups.
 
     An event later seen under another group shows that later record's details.
     """
-    as_text = feed.withColumn("group_id", F.col("group_id").cast("string"))
-    ids = _lookup(as_text, groups, "group_id", views.view_group_events)
-    return _lookup(feed, ids, "event_id", views.view_events)
+    return _lookup(events, _lookup(group_events, groups, "group_id"), "event_id")
 
 
 def event_view_changes(snapshot: DataFrame, feed_view: DataFrame) -> DataFrame:
@@ -100,9 +88,9 @@ def merge_event_view(snapshot: DataFrame, feed_view: DataFrame) -> DataFrame:
     rows the feed does not touch stay unchanged. Applying the merge to its own
     result changes nothing.
     """
-    cols = EVENT_VIEW_COLUMNS
-    untouched = snapshot.select(*cols).join(feed_view.select("event_id"), "event_id", "left_anti")
-    return feed_view.select(*cols).unionByName(untouched)
+    old = snapshot.select("event_id", F.struct(*EVENT_VIEW_COLUMNS).alias("_old"))
+    new = feed_view.select("event_id", F.struct(*EVENT_VIEW_COLUMNS).alias("_new"))
+    return old.join(new, "event_id", "full_outer").select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")
 
 
 def group_city_moves(feed: DataFrame) -> DataFrame:

@@ -73,6 +73,28 @@ def report_top_topics(feed: DataFrame, align: str = BUCKET_END) -> DataFrame:
     return top_topic_documents(rolling.top_topic_windows(feed, align))
 
 
+def country_corrections(tallies: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """Windows and countries of the country report whose count missed late records.
+
+    ``tallies`` are those of ``meetflow.streaming.late``, keyed by country.
+    ``published_count`` leaves late records out, ``complete_count`` has them all.
+    """
+    hours_held = tallies.groupBy("hour_start", "country_name").agg(
+        F.sum("record_count").alias("complete_count"),
+        F.sum(F.when(F.col("late"), 0).otherwise(F.col("record_count"))).alias("published_count"),
+    )
+    newest = tallies.agg(F.max("newest"))
+    # an hour's rows lie in the windows that start from one hour after it, backwards
+    starts = F.explode(F.sequence(F.col("hour_start") - hours(rolling.COUNTRY_WINDOW_HOURS - 2), F.col("hour_start") + hours(1), hours(1)))
+    windows = (
+        hours_held.select(starts.alias("window_start"), "country_name", "published_count", "complete_count")
+        .groupBy("window_start", (F.col("window_start") + hours(rolling.COUNTRY_WINDOW_HOURS)).alias("window_end"), "country_name")
+        .agg(F.sum("published_count").alias("published_count"), F.sum("complete_count").alias("complete_count"))
+        .where("published_count != complete_count")
+    )
+    return windows.where(F.col("window_end") <= closed_before(newest.scalar(), BUCKET_END, lateness))
+
+
 # ------------------------------------------------------------ latest published
 
 

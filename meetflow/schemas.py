@@ -109,6 +109,15 @@ US_STATES = T.StructType(
     ]
 )
 
+# Requests for lookups in the keyed views.
+REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("argument", T.StringType()),
+    ]
+)
+
 # The keyed event view: one row per event id, all text except the topics.
 EVENT_VIEW = T.StructType(
     [

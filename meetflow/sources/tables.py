@@ -17,6 +17,7 @@ RAW_LOG = "rsvp_raw"
 COUNTRIES = "country_codes"
 US_STATES = "us_states"
 EVENT_SNAPSHOT = "event_snapshot"
+REQUESTS = "lookup_requests"
 
 _SCHEMAS: dict[str, T.StructType] = {
     RECORDS: schemas.RECORDS,
@@ -24,6 +25,7 @@ _SCHEMAS: dict[str, T.StructType] = {
     COUNTRIES: schemas.COUNTRIES,
     US_STATES: schemas.US_STATES,
     EVENT_SNAPSHOT: schemas.EVENT_VIEW,
+    REQUESTS: schemas.REQUESTS,
 }
 
 
@@ -79,3 +81,8 @@ def us_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, EVENT_SNAPSHOT)
+
+
+def lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for lookups: ``request_id``, ``route`` and ``argument``."""
+    return read(spark, folder, REQUESTS)

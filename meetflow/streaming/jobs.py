@@ -27,11 +27,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meetflow import schemas, session
-from meetflow.operators import decode, views
+from meetflow.operators import decode, headcount, views
 from meetflow.operators.feed import ENRICHED_COLUMNS, enriched_log
-from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, hourly
+from meetflow.operators.windows import BUCKET_END, EVENT_TIME
 from meetflow.plans import rolling
-from meetflow.streaming import sinks
+from meetflow.streaming import late, sinks
 from meetflow.sources.tables import spread
 from meetflow.streaming.sources import table_stream
 
@@ -202,6 +202,20 @@ def json_log(
     return _start_stateful(df, _trigger(writer, available_now, processing_time))
 
 
+def append_table(spark: SparkSession, folder: JobFolder, name: str, schema: T.StructType,
+                 available_now: bool = True) -> StreamingQuery:
+    """Append new rows of the table ``name`` to the log ``<name>_log``, each row once."""
+    writer = (
+        spark.readStream.schema(schema)
+        .parquet(folder.table(name))
+        .writeStream.format("parquet")
+        .option("path", folder.table(f"{name}_log"))
+        .option("checkpointLocation", folder.checkpoint(f"{name}_log"))
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now, None).start()
+
+
 def hourly_country_log(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
                        kafka: dict | None = None) -> StreamingQuery:
     """The country report's first stage: closed hourly counts as JSON records.
@@ -295,11 +309,24 @@ def hourly_log_report(log: DataFrame, folder: JobFolder, available_now: bool = T
                       lateness: str = LATENESS) -> StreamingQuery:
     """Raw records per hour (not decoded), each hour published once closed.
 
-    A record whose hour the watermark has already passed is dropped; the
-    query's progress reports how many (``numRowsDroppedByWatermark``).
+    Hours go to ``hourly_records``. ``hourly_tallies`` tells which records came
+    after their hour had closed (see ``meetflow.streaming.late``).
     """
-    counts = hourly(log, "timestamp", [], [F.count(F.lit(1)).alias("record_count")], lateness=lateness)
-    return _report(counts.select(*bucket_bounds(EVENT_TIME), "record_count"), folder, "hourly_records", available_now)
+    sink = late.HourlyTallySink(folder.table("hourly_tallies"), folder.table("hourly_records"), lateness=lateness)
+    writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint("hourly_records"))
+    return _trigger(writer, available_now, None).start()
+
+
+def country_tallies(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
+                    lateness: str = LATENESS) -> StreamingQuery:
+    """Records per landing batch, hour and country, late ones marked, in ``country_tallies``."""
+
+    def named(batch: DataFrame) -> DataFrame:
+        return enriched_log(batch, countries, extra=("batch_id",)).where("country_name is not null")
+
+    sink = late.HourlyTallySink(folder.table("country_tallies"), keys=["country_name"], transform=named, lateness=lateness)
+    writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint("country_tallies"))
+    return _trigger(writer, available_now, None).start()
 
 
 # --------------------------------------------------------------------- views
@@ -368,3 +395,26 @@ def read_view(spark: SparkSession, folder: JobFolder, name: str) -> DataFrame:
     if name == "view_events":
         return views.render_event_view(rows)
     return rows
+
+
+# ------------------------------------------------------------------- answers
+
+
+def _answer_sink(folder: JobFolder) -> sinks.UpsertSink:
+    return sinks.UpsertSink(folder.table("answers"), ["rsvp_id"], headcount.ANSWER_ORDER, [])
+
+
+def current_answers(records: DataFrame, folder: JobFolder, available_now: bool = True) -> StreamingQuery:
+    """Keep the current answer of every RSVP of the decoded feed in ``answers``."""
+    sink = _answer_sink(folder)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        sink.write(headcount.answers(batch), epoch_id)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", folder.checkpoint("answers"))
+    return _trigger(writer, available_now, None).start()
+
+
+def read_answers(spark: SparkSession, folder: JobFolder) -> DataFrame:
+    """The current answer of every RSVP, over all batches written."""
+    return _answer_sink(folder).read(spark, keep_order=True)

@@ -1,69 +1,114 @@
-"""Hourly record counts with allowed lateness, for a log delivered in landing batches.
-
-A stream that reads the log one landing batch per micro-batch counts a record
-of batch ``b`` unless its hour already closed: the watermark of batch ``b`` is
-the greatest record time of all earlier batches minus the allowed lateness, and
-a record whose hour ends at or before it is dropped. The stream publishes an
-hour once the final watermark passes its end.
-
-``published_hourly_counts`` computes exactly those published rows as one batch
-plan: the per-batch maxima form a table with one row per landing batch (its
-size is set by the feed's time span, not its volume), a running maximum over it
-gives every batch's watermark, and a size-checked broadcast join applies the
-watermarks to the records. ``meetflow.streaming.jobs.hourly_log_report`` is the
-same computation as a running stream.
+"""Hourly counts with allowed lateness, for a log delivered in landing batches.
+
+A record of landing batch ``b`` is late if its hour had already closed: if the
+hour ends at or before the greatest record time of all earlier batches, less the
+allowed lateness. Late records are counted apart and never change an hour that
+was published.
+
+``HourlyTallySink`` applies this rule in ``foreachBatch``. A micro-batch may hold
+any number of whole landing batches, in ascending order: its records are first
+reduced to one tally for each landing batch, hour and key, and the rule needs
+nothing else. Tallies are stored for each epoch together with the greatest record
+time so far, so a restart goes on where the last epoch ended, and a replayed
+epoch rewrites the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Window
 
 from meetflow.operators.windows import hour_start, hours
 from meetflow.sources.dimensions import bounded_broadcast
+from meetflow.streaming.sinks import EPOCH, epoch_path, read_epochs
 
-# Landing batches are a few thousand per month; the watermark table joins by
-# broadcast while it stays below this many rows.
+# Landing batches in one micro-batch up to which their closing times are broadcast.
 MAX_BATCHES_BROADCAST = 1_000_000
 
 
-def batch_watermarks(records: DataFrame, lateness: str = "1 minute") -> DataFrame:
-    """``(batch_id, watermark)``: the watermark in force while each batch is read.
+def tally(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Records of each landing batch, hour and key, each log position once."""
+    records = log.select("partition", "offset", "timestamp", "batch_id", *keys).dropDuplicates(["partition", "offset"])
+    return records.groupBy("batch_id", hour_start("timestamp").alias("hour_start"), *keys).agg(
+        F.count(F.lit(1)).alias("record_count"), F.max("timestamp").alias("_newest")
+    )
 
-    The first batch has no watermark (null). The running maximum runs over one
-    row per landing batch, so it needs no partitioning by data volume.
+
+def mark_late(tallies: DataFrame, newest_before: Column, lateness: str) -> DataFrame:
+    """Add ``late``, and ``newest``: the greatest record time up to each batch.
+
+    ``newest_before`` is the greatest record time of all batches before these, or
+    null. The running maximum orders one row for each landing batch.
     """
-    per_batch = records.groupBy("batch_id").agg(F.max("timestamp").alias("_batch_max"))
+    per_batch = tallies.groupBy("batch_id").agg(F.max("_newest").alias("_newest"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
-        "batch_id", (F.max("_batch_max").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("watermark")
+    marks = per_batch.select(
+        "batch_id",
+        F.greatest(newest_before, F.max("_newest").over(earlier)).alias("_before"),
+        F.greatest(newest_before, F.max("_newest").over(earlier), "_newest").alias("newest"),
+    )
+    closed = F.col("hour_start") + hours(1) <= F.col("_before") - F.expr(f"INTERVAL {lateness}")
+    return (
+        tallies.drop("_newest")
+        .join(bounded_broadcast(marks, MAX_BATCHES_BROADCAST), "batch_id")
+        .withColumn("late", F.coalesce(closed, F.lit(False)))
+        .drop("_before")
     )
 
 
-def counted_records(log: DataFrame, lateness: str = "1 minute") -> DataFrame:
-    """Distinct log positions with their hour and whether the stream counts them."""
-    records = log.select("partition", "offset", "timestamp", "batch_id").distinct()
-    marks = bounded_broadcast(batch_watermarks(records, lateness), MAX_BATCHES_BROADCAST)
-    hour = hour_start("timestamp")
-    return records.join(marks, "batch_id", "left").select(
-        "partition",
-        "offset",
-        "timestamp",
-        "batch_id",
-        hour.alias("hour_start"),
-        (hour + hours(1)).alias("hour_end"),
-        (F.col("watermark").isNull() | ((hour + hours(1)) > F.col("watermark"))).alias("counted"),
-    )
+class HourlyTallySink:
+    """Keep tallies in ``table`` and append each hour to ``published`` once it closes.
+
+    ``transform`` turns log rows into the rows to count (with ``keys``). Without
+    ``published`` only the tallies are kept.
+    """
+
+    def __init__(
+        self,
+        table: str,
+        published: str | None = None,
+        keys: Sequence[str] = (),
+        transform: Callable[[DataFrame], DataFrame] | None = None,
+        lateness: str = "1 minute",
+    ):
+        self.table, self.published, self.keys = table, published, list(keys)
+        self.transform, self.lateness = transform, lateness
+
+    def _newest(self, spark: SparkSession, epoch_id: int) -> int | None:
+        """Greatest record time (epoch microseconds) that epochs before ``epoch_id`` saw."""
+        stored = read_epochs(spark, self.table, schema="newest timestamp") if epoch_id else None
+        if stored is None:
+            return None
+        return stored.where(F.col(EPOCH) < epoch_id).agg(F.unix_micros(F.max("newest"))).first()[0]
 
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        before = self._newest(spark, epoch_id)
+        newest_before = F.timestamp_micros(F.lit(before).cast("long"))
+        tallies = tally(self.transform(batch) if self.transform else batch, self.keys).persist()
+        try:
+            marked = mark_late(tallies, newest_before, self.lateness)
+            marked.write.mode("overwrite").parquet(epoch_path(self.table, epoch_id))
+        finally:
+            tallies.unpersist()
+        if self.published:
+            self._publish(spark, epoch_id, newest_before)
 
-def published_hourly_counts(log: DataFrame, lateness: str = "1 minute") -> DataFrame:
-    """Hours the stream publishes, with their counted records; late records excluded."""
-    rows = counted_records(log, lateness)
-    final_watermark = log.agg(F.max("timestamp")).scalar() - F.expr(f"INTERVAL {lateness}")
-    counts = rows.where("counted").groupBy("hour_start", "hour_end").agg(F.count(F.lit(1)).alias("record_count"))
-    return counts.where(F.col("hour_end") <= final_watermark)
+    def _publish(self, spark: SparkSession, epoch_id: int, newest_before: Column) -> None:
+        stored = spark.read.parquet(self.table).where(F.col(EPOCH) <= epoch_id)
+        after = F.timestamp_micros(F.lit(self._newest(spark, epoch_id + 1)).cast("long"))
+        allowed, end = F.expr(f"INTERVAL {self.lateness}"), F.col("hour_start") + hours(1)
+        closes = (end <= after - allowed) & F.coalesce(end > newest_before - allowed, F.lit(True))
+        hourly = (
+            stored.where(closes & ~F.col("late"))
+            .groupBy("hour_start", end.alias("hour_end"), *self.keys)
+            .agg(F.sum("record_count").alias("record_count"))
+        )
+        hourly.write.mode("overwrite").parquet(epoch_path(self.published, epoch_id))
 
 
-def dropped_as_late(log: DataFrame, lateness: str = "1 minute") -> DataFrame:
-    """Records the stream drops as late, per landing batch."""
-    rows = counted_records(log, lateness)
-    return rows.where(~F.col("counted")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("dropped"))
+def dropped_as_late(tallies: DataFrame) -> DataFrame:
+    """Late records of each landing batch that has any."""
+    return tallies.where("late").groupBy("batch_id").agg(F.sum("record_count").alias("dropped"))

@@ -53,8 +53,10 @@ def read_epochs(spark: SparkSession, table: str, schema: str | None = None) -> D
     reader = spark.read.schema(schema) if schema else spark.read
     try:
         return reader.parquet(table)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +133,7 @@ class PositionLogSink:
 class UpsertSink:
     """Keyed table: per key, the row with the greatest ``order`` wins.
 
-    Each epoch stores its own latest row per key; ``read_upserted`` reduces
+    Each epoch stores its own latest row per key; ``read`` reduces
     across epochs, so the order in which batches arrive, or a replay, cannot
     change what readers see.
     """
@@ -145,15 +147,9 @@ class UpsertSink:
 
     __call__ = write
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_upserted(spark, self.table, self.keys, self.order, self.values)
-
-
-def read_upserted(
-    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """What the keyed table holds: the latest row per key over every epoch."""
-    return latest_per_key(read_table(spark, table), keys, order, values).drop(*order)
+    def read(self, spark: SparkSession, keep_order: bool = False) -> DataFrame:
+        rows = latest_per_key(read_table(spark, self.table), self.keys, self.order, self.values)
+        return rows if keep_order else rows.drop(*self.order)
 
 
 def compact_upserts(

@@ -88,3 +88,12 @@ def test_object_followed_by_stray_bytes_is_not_one_object(spark):
     rows = {r["offset"]: r for r in decode.decode_rsvp(log).collect()}
     assert rows[0]["group"] is None
     assert rows[3]["group"]["group_country"] == "us"
+
+
+def test_wrongly_typed_text_is_null(spark):
+    # made-up payload: a number, an object and a list where text belongs
+    payload = b'{"event": {"event_id": 123, "event_name": {"a": 1}}, "group": {"group_city": ["x"], "group_name": "12", "group_topics": [{"topic_name": 5}, {"topic_name": "Art"}, null]}}'
+    log = spark.createDataFrame([(0, 0, dt.datetime(2024, 1, 1), 1, payload)], schemas.RAW_LOG)
+    row = decode.decode_rsvp(log).select("event", "group.*").first()
+    assert (row["event"]["event_id"], row["event"]["event_name"], row["group_city"], row["group_name"]) == (None, None, None, "12")
+    assert [t and t["topic_name"] for t in row["group_topics"]] == [None, "Art", None]

@@ -74,18 +74,18 @@ def test_views_and_lookups(spark):
     assert events["e1"]["topics"] == ["Data", "Data"]
     assert events["e5"]["topics"] == []
     ivory = spark.createDataFrame([("Côte d'Ivoire",), ("us",)], "country_name string")
-    assert [r["group_city"] for r in lookups.lookup_cities(feed, ivory).collect()] == ["Abidjan"]
+    assert [r["group_city"] for r in lookups.lookup_cities(views.view_cities(feed), ivory).collect()] == ["Abidjan"]
     cities = spark.createDataFrame([("San Jose",), ("Albany",)], "group_city string")
-    groups = [(r["group_city"], r["group_id"], r["group_name"]) for r in lookups.lookup_city_groups(feed, cities).collect()]
+    groups = [(r["group_city"], r["group_id"], r["group_name"]) for r in lookups.lookup_city_groups(views.view_groups(feed), cities).collect()]
     assert groups == [("Albany", "20", "Capital Py"), ("Albany", "30", "Wild"),
                       ("San Jose", "10", "Sketch"), ("San Jose", "9", "Bay Data II")]
     nine = spark.createDataFrame([("9",)], "group_id string")
-    assert sorted(r["event_id"] for r in lookups.lookup_group_events(feed, nine).collect()) == ["e1", "e3"]
+    assert sorted(r["event_id"] for r in lookups.lookup_group_events(views.view_group_events(feed), views.view_events(feed), nine).collect()) == ["e1", "e3"]
     ten = spark.createDataFrame([("10",)], "group_id string")
-    (e3,) = lookups.lookup_group_events(feed, ten).collect()
+    (e3,) = lookups.lookup_group_events(views.view_group_events(feed), views.view_events(feed), ten).collect()
     assert e3["event_name"] == "Draw v2" and e3["group_city"] == "Oakland"
     unknown = spark.createDataFrame([("e6",), ("nope",)], "event_id string")
-    assert lookups.lookup_event(feed, unknown).count() == 0
+    assert lookups.lookup_event(views.view_events(feed), unknown).count() == 0
 
 
 def test_report_documents(spark):

@@ -2,7 +2,9 @@
 
 import pytest
 
+from meetflow.operators.feed import enriched_log
 from meetflow.plans import catalog, jobs
+from meetflow.sources import tables
 
 
 def plan_text(df) -> str:
@@ -15,7 +17,7 @@ BATCH_QUERIES = [
     catalog.top_topic_per_country,
     catalog.report_top_topics,
     catalog.view_events,
-    catalog.lookup_group_events,
+    jobs.lookup_group_events,
     catalog.event_view_changes,
     catalog.approx_distinct_events_per_country,
     catalog.approx_top_topics_per_country,
@@ -57,3 +59,8 @@ def test_hourly_stage_aggregates_before_the_window_copy(spark, sf0001):
     # partial aggregation happens below the Expand that copies hourly rows into windows
     expand = text.index("Expand")
     assert "HashAggregate" in text[expand:]
+
+
+def test_payloads_are_parsed_once(spark, sf0001):
+    feed = enriched_log(tables.raw_log(spark, sf0001), tables.countries(spark, sf0001))
+    assert feed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -33,11 +33,11 @@ QUERIES = {
     "view_groups": jobs.view_groups,
     "view_group_events": jobs.view_group_events,
     "group_city_moves": catalog.group_city_moves,
-    "lookup_countries": catalog.lookup_countries,
-    "lookup_cities": catalog.lookup_cities,
-    "lookup_event": catalog.lookup_event,
-    "lookup_city_groups": catalog.lookup_city_groups,
-    "lookup_group_events": catalog.lookup_group_events,
+    "lookup_countries": jobs.lookup_countries,
+    "lookup_cities": jobs.lookup_cities,
+    "lookup_event": jobs.lookup_event,
+    "lookup_city_groups": jobs.lookup_city_groups,
+    "lookup_group_events": jobs.lookup_group_events,
     "event_view_changes": catalog.event_view_changes,
     "event_rsvp_counts": catalog.event_rsvp_counts,
     "stream_tumbling": jobs.stream_tumbling,

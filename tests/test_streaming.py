@@ -32,29 +32,23 @@ def write_batch(spark, folder, name, rows):
     spark.createDataFrame(rows, schemas.RAW_LOG).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
-def test_late_records_stream_matches_plan_across_restarts(spark):
+def test_late_records_never_change_a_published_hour(spark):
     session.prepare(spark)
-    root = scratch()
-    src, jf = os.path.join(root, "src"), JobFolder(os.path.join(root, "job"))
-    # made-up arrivals: one landing batch per file, a restart after each
+    # made-up arrivals: the times of each landing batch
     batches = [[at(10, 10), at(10, 50)], [at(10, 20)], [at(11, 2)], [at(10, 30)], [at(12, 5)]]
-    offset, every = 0, []
-    for b, times in enumerate(batches, start=1):
-        rows = []
-        for t in times:
-            rows.append((0, offset, t, b, b"{}"))
-            offset += 1
-        every += rows
-        write_batch(spark, src, f"batch={b:03d}", rows)
-        stream = log_stream(spark, f"{src}/batch=*", max_files_per_trigger=1)
-        run_until_caught_up(jobs.hourly_log_report(stream, jf))
-    published = spark.read.parquet(jf.table("hourly_records"))
-    got = {r["hour_start"].hour: r["record_count"] for r in published.collect()}
-    assert got == {10: 3, 11: 1}
-    plan = late.published_hourly_counts(spark.createDataFrame(every, schemas.RAW_LOG))
-    assert_same_rows(spark_rows(published.select("hour_start", "hour_end", "record_count")), spark_rows(plan))
-    drops = {r["batch_id"]: r["dropped"] for r in late.dropped_as_late(spark.createDataFrame(every, schemas.RAW_LOG)).collect()}
-    assert drops == {4: 1}
+    rows = [(0, 10 * b + i, t, b, b"{}") for b, times in enumerate(batches, 1) for i, t in enumerate(times)]
+    # one landing batch for each run of the stream, or several together; copies don't count
+    for runs in ([1, 2, 3, 4, 5], [2, 5], [5]):
+        root = scratch()
+        src, jf = os.path.join(root, "src"), JobFolder(os.path.join(root, "job"))
+        for first, last in zip([0, *runs], runs):
+            new = [r for r in rows if first < r[3] <= last]
+            write_batch(spark, src, f"batch={last:03d}", new + new[:1])
+            run_until_caught_up(jobs.hourly_log_report(log_stream(spark, f"{src}/batch=*"), jf))
+        published = sinks.read_table(spark, jf.table("hourly_records")).collect()
+        assert sorted((r["hour_start"].hour, r["record_count"]) for r in published) == [(10, 3), (11, 1)]
+        tallies = sinks.read_table(spark, jf.table("hourly_tallies"))
+        assert [tuple(r) for r in late.dropped_as_late(tallies).collect()] == [(4, 1)]
 
 
 def test_landing_writes_each_position_once_and_quarantines(spark):
