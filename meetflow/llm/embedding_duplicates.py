@@ -54,7 +54,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """``(id, n, space, embedding)`` of the distinct vectors that can link."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
-        vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+        vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
         .groupBy(F.struct("label", F.size("embedding").alias("size")).alias("space"), "embedding")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
     )
@@ -169,7 +169,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     ``threshold``. ``n_links`` counts the other rows linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable over links, and the
     row with that id is kept. A vector that is null, empty, zero or holds a null
-    or non-finite number links with nothing, nor does one without a label.
+    or non-finite number links with nothing, nor does one without a label or an
+    id; a row without an id is kept.
     """
     points = cut(_usable(vectors.select(F.col("vec_id").cast("long"), "label", "embedding")))
     graph = found = None
@@ -188,5 +189,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         F.coalesce("links", F.col("n") - 1).alias("n_links"),
     )
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").join(entries, ["label", "embedding"], "left")
-    component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    known = F.col("vec_id").isNotNull()
+    component = F.when(known, F.coalesce("component_id", "vec_id"))
+    links = F.when(known, F.col("n_links"))
+    return rows.select("vec_id", F.coalesce(links, F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
