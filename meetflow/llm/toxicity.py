@@ -8,7 +8,8 @@ therefore adds nothing of its own: the two likelihoods differ as they do for the
 longest ending that is known, which keeps rare expressions from deciding.
 Whole words have a pair of models of their own, which back off to the counts of
 both classes together in the same way. A text's score compares the classes'
-log-likelihoods per character and per word.
+log-likelihoods per character and per word; a word that the models have not seen
+counts by the likelihoods of its characters.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ MAX_GRAMS = 1_000_000
 CALIBRATION_TEXTS = 4_000
 # Times a word must occur in toxic texts to have a ratio, and counts it gets from both classes.
 MIN_WORDS, SHARED = 3, 2.0
+# A word tells the classes apart by as much as its characters' log-ratios add up to beyond this.
+TELLING = 3.0
 CACHE_SLOTS = 1 << 20
 
 
@@ -91,25 +94,29 @@ class Model:
         return np.where(self.words[place] == words, self.word_ratios[place], 0)
 
     def features(self, column: pa.Array) -> np.ndarray:
-        """Per text: the mean log-ratio of characters, the logs of the mean squared
-        positive ratios of characters and of words, and 1.
+        """Per text: the mean log-ratio of characters; the logs of two means over
+        words, of what their characters' ratios add up to beyond ``TELLING`` and of
+        their own squared positive ratios; and 1.
 
-        The squares let a few telling expressions stand out in a long text."""
+        Both let a few telling expressions stand out in a long text."""
 
         def values(last: np.ndarray, reach: np.ndarray, words: np.ndarray) -> Iterator[np.ndarray]:
             ratio = self.ratio(last, reach)
             yield ratio
-            yield np.square(np.maximum(ratio, 0))
             ends = np.flatnonzero(words)
-            of_words = np.zeros(len(words))
-            of_words[ends] = np.square(np.maximum(self.word_ratio(words[ends]), 0))
-            yield of_words
+            for telling in (
+                np.maximum(np.diff(ratio.cumsum()[ends], prepend=0) - TELLING, 0),
+                np.square(np.maximum(self.word_ratio(words[ends]), 0)),
+            ):
+                of_words = np.zeros(len(words))
+                of_words[ends] = telling
+                yield of_words
             yield words > 0
             yield np.ones(len(ratio))
 
-        total, squares, word_squares, n_words, n = Texts(column).sums(values, 5).T
-        of_words = word_squares / np.maximum(n_words, 1)
-        return np.stack([total / n, np.log(squares / n + 1e-4), np.log(of_words + 1e-3), np.ones(len(n))], 1)
+        total, beyond, squares, n_words, n = Texts(column).sums(values, 5).T
+        n_words = np.maximum(n_words, 1)
+        return np.stack([total / n, np.log(beyond / n_words + 1e-3), np.log(squares / n_words + 1e-3), np.ones(len(n))], 1)
 
     def score(self, column: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.features(column) @ self.weights, -30, 30)))
@@ -196,11 +203,11 @@ def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, c
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = model.features(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.float64()), *map(pa.array, x.T[:3])], ["y", "mean", "squares", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.float64()), *map(pa.array, x.T[:3])], ["y", "mean", "beyond", "words"])
 
-    measured = sample.mapInArrow(measure, "y double, mean double, squares double, words double").toPandas()
+    measured = sample.mapInArrow(measure, "y double, mean double, beyond double, words double").toPandas()
     if measured["y"].nunique() == 2:
-        x = np.column_stack([measured["mean"], measured["squares"], measured["words"], np.ones(len(measured))])
+        x = np.column_stack([measured["mean"], measured["beyond"], measured["words"], np.ones(len(measured))])
         model.weights = _logistic(x, measured["y"].to_numpy())
     else:
         model.weights = np.array([20.0, 0.0, 0.0, -1.0])
