@@ -43,6 +43,12 @@ def _land(spark: SparkSession, folder: str, jf: JobFolder) -> None:
     run_until_caught_up(jobs.land_raw_log(_raw_stream(spark, folder), jf))
 
 
+def _enriched_feed(spark: SparkSession, folder: str, jf: JobFolder, countries: DataFrame) -> DataFrame:
+    """Decode and enrich the raw log into a table, once for all jobs that then stream it."""
+    run_until_caught_up(jobs.enrich_log(_raw_stream(spark, folder), countries, jf, columns=jobs.FEED_COLUMNS))
+    return jobs.enriched_feed(spark, jf)
+
+
 # ------------------------------------------------------------ log and landing
 
 
@@ -218,18 +224,18 @@ def stream_views_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
-    """One landed, enriched stream into the three reports and the five views at once.
+    """One decoded, enriched stream into the three reports and the five views at once.
 
     Returns the number of rows each output holds after the streams caught up.
     """
     jf = _job(spark, "stream_fan_out")
     countries, states = tables.countries(spark, folder), tables.us_states(spark, folder)
-    _land(spark, folder, jf)
+    feed = _enriched_feed(spark, folder, jf, countries)
     running = [
-        jobs.country_report(jobs.landed_log(spark, jf), countries, jf),
-        jobs.state_report(jobs.landed_log(spark, jf), countries, states, jf),
-        jobs.top_topic_report(jobs.landed_log(spark, jf), countries, jf),
-        jobs.refresh_views(jobs.landed_log(spark, jf), countries, jf),
+        jobs.country_report(feed, countries, jf),
+        jobs.state_report(feed, countries, states, jf),
+        jobs.top_topic_report(feed, countries, jf),
+        jobs.refresh_views(feed, countries, jf),
     ]
     for q in running:
         run_until_caught_up(q)
@@ -429,8 +435,8 @@ def report_document_log(spark: SparkSession, folder: str) -> DataFrame:
     """
     jf = _job(spark, "report_document_log")
     countries, states = tables.countries(spark, folder), tables.us_states(spark, folder)
-    _land(spark, folder, jf)
-    for q in jobs.report_documents(jobs.landed_log(spark, jf), countries, states, jf):
+    feed = _enriched_feed(spark, folder, jf, countries)
+    for q in jobs.report_documents(feed, countries, states, jf):
         run_until_caught_up(q)
     logs = [
         spark.read.text(jf.table(f"{name}_documents")).select(F.lit(name).alias("report"), F.col("value").alias("document"))

@@ -9,13 +9,16 @@ same rows.
 
 Pipeline (mirroring a log broker feeding independent consumers)::
 
-    raw log --land (each position once)--> landed log --> country, state and top-topic reports
-    raw log --decode+enrich (each position once)--> enriched table
-    raw log or landed log --decode+enrich--> five keyed views (upserts absorb copies)
-
-The reports need each log position exactly once before they aggregate, so they
-read the landed log rather than deduplicating in streaming state, which would
-either grow without bound or drop records that are late but still countable.
+    raw log --land (each position once)--> landed log
+    raw or landed log --decode+enrich (each position once)--> enriched table
+    enriched table --> country, state and top-topic reports, five keyed views
+
+Several jobs that run together share one enriched table, so each record is
+decoded once; a job that runs alone may also take the raw or the landed log and
+decode it itself. The reports need each log position exactly once before they
+aggregate, so they read the enriched table or the landed log rather than
+deduplicating in streaming state, which would either grow without bound or drop
+records that are late but still countable.
 """
 
 from __future__ import annotations
@@ -40,6 +43,14 @@ LATENESS = "1 minute"
 # The landed log: the raw log's position, time and payload, plus the validity flag.
 LANDED_SCHEMA = T.StructType([f for f in schemas.RAW_LOG.fields if f.name != "batch_id"]).add("valid", T.BooleanType())
 
+# The enriched table that reports and views share: one row per log position of a known country.
+FEED_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, rsvp_id bigint, event_id string, event_name string, time bigint, "
+    "group_id bigint, group_country string, group_state string, group_city string, topic_name array<string>, "
+    "group_name string, country_code string, country_name string"
+)
+FEED_COLUMNS = [field.split()[0] for field in FEED_SCHEMA.split(", ")]
+
 
 @dataclass(frozen=True)
 class JobFolder:
@@ -158,6 +169,16 @@ def enrich_log(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def enriched_feed(spark: SparkSession, folder: JobFolder) -> DataFrame:
+    """The enriched table (written with ``FEED_COLUMNS``) as a stream."""
+    return table_stream(spark, folder.table("enriched"), FEED_SCHEMA)
+
+
+def _enriched(log: DataFrame, countries: DataFrame) -> DataFrame:
+    """``log`` decoded and enriched, unless it is the enriched feed already."""
+    return log if "country_name" in log.columns else enriched_log(log, countries)
+
+
 # ------------------------------------------------------------------- reports
 
 
@@ -225,7 +246,7 @@ def hourly_country_log(log: DataFrame, countries: DataFrame, folder: JobFolder,
     from meetflow.functions.maps import entry_map
     from meetflow.functions.text import iso_millis
 
-    hourly_counts = rolling.country_hourly(enriched_log(log, countries), EVENT_TIME, LATENESS)
+    hourly_counts = rolling.country_hourly(_enriched(log, countries), EVENT_TIME, LATENESS)
     records = hourly_counts.select(
         F.to_json(
             F.struct(
@@ -256,7 +277,7 @@ def report_documents(
     """
     from meetflow.plans import reports
 
-    feed = enriched_log(log, countries)
+    feed = _enriched(log, countries)
     documents = {
         "country_counts": reports.country_documents(rolling.country_windows(feed, BUCKET_END, LATENESS)),
         "state_topics": reports.state_documents(
@@ -275,7 +296,7 @@ def report_documents(
 def country_report(log: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
                    processing_time: str | None = None) -> StreamingQuery:
     """RSVPs per country over six-hour windows, each window published once closed."""
-    windows = rolling.rolling_country_counts(enriched_log(log, countries), BUCKET_END, LATENESS)
+    windows = rolling.rolling_country_counts(_enriched(log, countries), BUCKET_END, LATENESS)
     return _report(windows, folder, "country_counts", available_now, processing_time)
 
 
@@ -289,7 +310,7 @@ def state_report(
     state code is known.
     """
     windows = rolling.rolling_state_topics(
-        enriched_log(log, countries), us_states, BUCKET_END, LATENESS, any_state_advances=True
+        _enriched(log, countries), us_states, BUCKET_END, LATENESS, any_state_advances=True
     )
     return _report(windows, folder, "state_topics", available_now, processing_time)
 
@@ -301,7 +322,7 @@ def top_topic_report(log: DataFrame, countries: DataFrame, folder: JobFolder, av
     Hourly counts, six-hour sums and the top-1 run as three chained stateful
     aggregations in one query.
     """
-    tops = rolling.top_topic_per_country(enriched_log(log, countries), BUCKET_END, LATENESS)
+    tops = rolling.top_topic_per_country(_enriched(log, countries), BUCKET_END, LATENESS)
     return _report(tops, folder, "top_topics", available_now, processing_time)
 
 
@@ -377,7 +398,7 @@ def refresh_views(
     targets = view_sinks(folder, names)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        feed = enriched_log(batch, countries).persist()
+        feed = _enriched(batch, countries).persist()
         try:
             for name, sink in targets.items():
                 sink.write(view_rows(name, feed), epoch_id)

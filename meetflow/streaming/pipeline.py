@@ -3,9 +3,9 @@
 ``start_pipeline`` starts, on a processing-time trigger:
 
 1. landing of the raw log (each position once, unreadable records quarantined);
-2. the three rolling reports in long form and as JSON documents, reading the
-   landed log;
-3. the five keyed views, upserted per micro-batch from the landed log.
+2. decoding and enriching of the landed log, once for all that follows;
+3. the three rolling reports in long form and as JSON documents;
+4. the five keyed views, upserted per micro-batch.
 
 Each query has its own checkpoint below ``root``; restarting the program with
 the same ``root`` resumes every query after its last committed micro-batch.
@@ -41,21 +41,17 @@ def start_pipeline(
     """Start landing, reports, documents and views; returns the running queries."""
     session.prepare(spark)
     folder = JobFolder(root)
-    queries = [jobs.land_raw_log(raw_log, folder, available_now=False, processing_time=trigger)]
-
-    def landed() -> DataFrame:
-        return jobs.landed_log(spark, folder)
-
-    queries += [
-        jobs.country_report(landed(), countries, folder, available_now=False, processing_time=trigger),
-        jobs.state_report(landed(), countries, us_states, folder, available_now=False, processing_time=trigger),
-        jobs.top_topic_report(landed(), countries, folder, available_now=False, processing_time=trigger),
-        jobs.refresh_views(landed(), countries, folder, available_now=False, processing_time=trigger),
+    landed, feed = jobs.landed_log(spark, folder), jobs.enriched_feed(spark, folder)
+    queries = [
+        jobs.land_raw_log(raw_log, folder, available_now=False, processing_time=trigger),
+        jobs.enrich_log(landed, countries, folder, jobs.FEED_COLUMNS, available_now=False, processing_time=trigger),
+        jobs.country_report(feed, countries, folder, available_now=False, processing_time=trigger),
+        jobs.state_report(feed, countries, us_states, folder, available_now=False, processing_time=trigger),
+        jobs.top_topic_report(feed, countries, folder, available_now=False, processing_time=trigger),
+        jobs.refresh_views(feed, countries, folder, available_now=False, processing_time=trigger),
     ]
     if documents:
-        queries += jobs.report_documents(
-            landed(), countries, us_states, folder, available_now=False, processing_time=trigger
-        )
+        queries += jobs.report_documents(feed, countries, us_states, folder, available_now=False, processing_time=trigger)
     return queries
 
 

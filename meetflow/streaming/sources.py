@@ -77,6 +77,6 @@ def kafka_log_stream(spark: SparkSession, servers: list[str], topic: str, starti
     )
 
 
-def table_stream(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+def table_stream(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
     """A table written by an epoch sink, read as a stream of its new files."""
     return spark.readStream.schema(schema).parquet(f"{table}/{EPOCH}=*")

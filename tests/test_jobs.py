@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from meetflow.operators import views
 from meetflow.operators.feed import enriched_log
-from meetflow.plans import catalog, jobs
+from meetflow.operators.windows import BUCKET_END, closed_before
+from meetflow.plans import catalog, jobs, rolling
 from meetflow.sources import tables
+from meetflow.streaming import jobs as streams
 from meetflow.streaming import sinks
 from tests.compare import assert_same_rows, spark_rows
 
@@ -67,11 +69,26 @@ def test_dimension_scan_keys_are_unique(spark, sf0001):
     assert dims.count() == dims.select("kind", "code").distinct().count() == 308
 
 
-def test_fan_out_fills_every_output(spark, sf0001):
+def test_fan_out_equals_batch_results(spark, sf0001, monkeypatch):
+    decoded, decode = [], streams.enriched_log
+    monkeypatch.setattr(streams, "enriched_log", lambda log, *rest, **named: decoded.append(log) or decode(log, *rest, **named))
     counts = {r["output"]: r["rows"] for r in jobs.stream_fan_out(spark, sf0001).collect()}
-    assert set(counts) == {"country_counts", "state_topics", "top_topics", *[f"view_{n}" for n in
-                           ("countries", "cities", "events", "groups", "group_events")]}
-    assert all(n > 0 for n in counts.values())
+    assert len(decoded) == 1  # one micro-batch, decoded once for all outputs
+    raw = tables.raw_log(spark, sf0001).dropDuplicates(["partition", "offset"])
+    feed, states = enriched_log(raw, tables.countries(spark, sf0001)).cache(), tables.us_states(spark, sf0001)
+    reports = {
+        "country_counts": (rolling.rolling_country_counts(feed), rolling.country_rows(feed)),
+        "state_topics": (rolling.rolling_state_topics(feed, states), rolling.us_topic_rows(feed)),
+        "top_topics": (rolling.top_topic_per_country(feed), rolling.topic_rows(feed)),
+    }
+    expected = {}
+    for name, (windows, rows) in reports.items():
+        newest = rows.agg(F.max("timestamp")).scalar()
+        expected[name] = windows.where(F.col("window_end") <= closed_before(newest, BUCKET_END)).count()
+    for name in streams.VIEW_SINKS:
+        expected[name] = getattr(views, name)(feed).count()
+    assert counts == expected
+    feed.unpersist()
 
 
 def test_upsert_sink_replay_changes_nothing(spark, sf0001, tmp_path):

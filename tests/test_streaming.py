@@ -171,7 +171,7 @@ def test_pipeline_runs_continuously_and_resumes(spark, sf0001):
             q.stop()
     # resume every report from its checkpoint to the end of the input
     jf = JobFolder(root)
-    run_until_caught_up(jobs.country_report(jobs.landed_log(spark, jf), countries, jf))
+    run_until_caught_up(jobs.country_report(jobs.enriched_feed(spark, jf), countries, jf))
     streamed = spark.read.parquet(jf.table("country_counts"))
     dedup = tables.raw_log(spark, sf0001).dropDuplicates(["partition", "offset"])
     feed = enriched_log(dedup, countries)
