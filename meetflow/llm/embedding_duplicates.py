@@ -3,9 +3,10 @@
 A graph of nearest neighbours starts from random splits of the vectors and is
 refined by comparing the neighbours of each vector's neighbours. Its edges at or
 above the threshold are links. A list of neighbours that is full of links may
-hide more of them, so lists grow to the whole group that links connect, block by
-block. A sample of vectors, compared with all others, audits the recall; while
-it is too low, new splits extend the graph.
+hide more of them: vectors with such lists search again outside their own group,
+until no link joins two groups, and then each group is compared block by block.
+Samples of vectors, compared with all others, audit the recall; while it is too
+low, new splits extend the graph.
 
 Equal vectors are one entry with a count, however many rows share them.
 """
@@ -39,15 +40,16 @@ def units(vectors: pd.Series | list) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def nearest(ids: np.ndarray, x: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` nearest others of each vector in ``x``."""
+def nearest(ids: np.ndarray, x: np.ndarray, groups: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` nearest vectors of other groups for each vector in ``x``."""
     k = min(k, len(ids) - 1)
     if k < 1:
         return pd.DataFrame({"id": [], "other": [], "cosine": []})
     cosine = x @ x.T
-    np.fill_diagonal(cosine, -2)
+    cosine[groups[:, None] == groups] = -2
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    return pd.DataFrame({"id": np.repeat(ids, k), "other": ids[near].ravel(), "cosine": np.take_along_axis(cosine, near, 1).ravel()})
+    found = pd.DataFrame({"id": np.repeat(ids, k), "other": ids[near].ravel(), "cosine": np.take_along_axis(cosine, near, 1).ravel()})
+    return found[found["cosine"] > -2]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def _start(points: DataFrame, seed: int) -> DataFrame:
     placed = (
         points.join(codes, "id")
         .join(sizes, "space")
-        .select("id", "space", "embedding", depth.alias("depth"), F.posexplode("codes").alias("split", "code"))
+        .select("id", "group", "space", "embedding", depth.alias("depth"), F.posexplode("codes").alias("split", "code"))
         .withColumn("leaf", F.expr("code & (shiftleft(1L, depth) - 1)"))
         .drop("depth", "code")
     )
@@ -87,7 +89,7 @@ def _start(points: DataFrame, seed: int) -> DataFrame:
     dealt = placed.join(full, ["space", "split", "leaf"]).withColumn("part", F.pmod(F.xxhash64("id", "split", F.lit(seed)), F.col("parts")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return nearest(rows["id"].to_numpy(), units(rows["embedding"]), NEIGHBOURS)
+        return nearest(rows["id"].to_numpy(), units(rows["embedding"]), rows["group"].to_numpy(), NEIGHBOURS)
 
     return dealt.groupBy("space", "split", "leaf", "part").applyInPandas(compare, EDGES)
 
@@ -103,22 +105,52 @@ def _refine(graph: DataFrame, points: DataFrame) -> DataFrame:
     # a hub's neighbours are dealt out in parts of a bounded size
     order = Window.partitionBy("hub").orderBy(F.xxhash64("id"))
     parts = around.withColumn("part", F.floor((F.row_number().over(order) - 1) / (4 * NEIGHBOURS)))
-    rows = parts.join(points.select("id", "embedding"), "id").repartition("hub", "part").sortWithinPartitions("hub", "part")
+    rows = parts.join(points.select("id", "group", "embedding"), "id").repartition("hub", "part").sortWithinPartitions("hub", "part")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            x, ids = units(frame["embedding"]) if len(frame) else None, frame["id"].to_numpy()
+            x, ids, groups = units(frame["embedding"]) if len(frame) else None, frame["id"].to_numpy(), frame["group"].to_numpy()
             cuts = np.flatnonzero((frame["hub"].diff() != 0) | (frame["part"].diff() != 0)).tolist()
-            found = [nearest(ids[a:b], x[a:b], NEIGHBOURS) for a, b in zip(cuts, [*cuts[1:], len(frame)])]
+            found = [nearest(ids[a:b], x[a:b], groups[a:b], NEIGHBOURS) for a, b in zip(cuts, [*cuts[1:], len(frame)])]
             if found:
                 yield pd.concat(found).drop_duplicates(["id", "other"])
 
-    return rows.select("hub", "part", "id", "embedding").mapInPandas(compare, EDGES)
+    return rows.select("hub", "part", "id", "group", "embedding").mapInPandas(compare, EDGES)
 
 
-def _count_links(points: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
+
+
+def _join_groups(points: DataFrame, graph: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``(id, component)`` of all linked vectors, and the links that join them.
+
+    Two vectors whose lists are both full of nearer links miss the link between
+    them. It matters if nothing else joins their groups, so the vectors with full
+    lists look for their nearest ones in other groups as long as that finds links.
+    """
+    links = graph.where(F.col("cosine") >= threshold)
+    full = links.groupBy("id").agg(F.count("*").alias("n_found")).where(F.col("n_found") >= NEIGHBOURS).select("id")
+    full = cut(points.select("id", "space", "embedding").join(full, "id"))
+    while True:
+        groups = cut(_groups(links))
+        asking = full.join(groups.withColumnRenamed("component", "group"), "id")
+        several = asking.groupBy("space").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("space")
+        asking = cut(asking.join(several, "space"))
+        if asking.isEmpty():
+            return groups, links
+        outward = cut(_best(_start(asking, seed)))
+        for _ in range(ROUNDS):
+            outward = cut(_best(outward.unionByName(_refine(outward.unionByName(links), asking))))
+        found = outward.where(F.col("cosine") >= threshold)
+        if found.isEmpty():
+            return groups, links
+        links = cut(links.unionByName(found))
+        seed += ATTEMPTS
+
+
+def _count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``(id, component, links)``: vectors linked to each, within its group."""
-    groups = connected_components(graph.where(F.col("cosine") >= threshold).select(F.col("id").alias("a"), F.col("other").alias("b")))
     members = points.join(groups, "id").select("id", "n", "embedding", "component")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -141,8 +173,10 @@ def _count_links(points: DataFrame, graph: DataFrame, threshold: float) -> DataF
 
 
 def _audit(points: DataFrame, found: DataFrame, threshold: float) -> float:
-    """The part of a sample's links, counted against all vectors, that was found."""
-    sample = points.orderBy(F.xxhash64("id")).limit(AUDITED).toPandas()
+    """The part of the links of two samples, one of all vectors and one of those
+    with links, that was found; their links are counted against all vectors."""
+    linked = points.join(found.select("id"), "id", "left_semi").select(points.columns)
+    sample = pd.concat([p.orderBy(F.xxhash64("id")).limit(AUDITED).toPandas() for p in (points, linked)]).drop_duplicates("id")
     sample["space"] = sample["space"].map(tuple)
     asked = {space: (rows["id"].to_numpy(), units(rows["embedding"])) for space, rows in sample.groupby("space")}
 
@@ -170,18 +204,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     ``component_id`` is the smallest ``vec_id`` reachable over links, and the
     row with that id is kept. A vector that is null, empty, zero or holds a null
     or non-finite number links with nothing, nor does one without a label or an
-    id; a row without an id is kept.
+    id; a row without an id is kept. Raises ``RuntimeError`` if too many links stay
+    unfound.
     """
-    points = cut(_usable(vectors.select(F.col("vec_id").cast("long"), "label", "embedding")))
-    graph = found = None
+    points = cut(_usable(vectors.select(F.col("vec_id").cast("long"), "label", "embedding")).withColumn("group", F.col("id")))
+    graph = joining = None
     for attempt in range(ATTEMPTS):
         start = _start(points, attempt)
         graph = cut(_best(start if graph is None else start.unionByName(graph)))
         for _ in range(ROUNDS):
             graph = cut(_best(graph.unionByName(_refine(graph, points))))
-        found = cut(_count_links(points, graph, threshold))
-        if _audit(points, found, threshold) >= RECALL:
+        groups, joining = _join_groups(points, graph if joining is None else graph.unionByName(joining).distinct(), threshold, attempt)
+        found = cut(_count_links(points, groups, threshold))
+        if (recall := _audit(points, found, threshold)) >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the sampled vectors' links were found")
     entries = points.join(found, "id", "left").select(
         F.col("space.label").alias("label"),
         "embedding",

@@ -129,6 +129,24 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (365, 366, 367, 368, 999))
 
 
+def test_tight_groups_of_embeddings_that_link_are_one_group(spark):
+    rng = np.random.default_rng(5)
+    centers = np.eye(32)[0] + 0.16 * np.eye(32)[1:4]
+    vectors = np.repeat(centers, 20, axis=0) + rng.normal(scale=0.002, size=(60, 32))
+    x = embedding_duplicates.units(vectors)
+    assert (x @ x.T >= 0.93).all() and len(np.unique(vectors, axis=0)) == 60
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = embedding_duplicates.near_duplicate_vectors(rows).collect()
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(59, 0)} and sum(r["kept"] for r in got) == 1
+
+
+def test_too_many_missed_embedding_links_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_audit", lambda *_: 0.5)
+    rows = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)], "vec_id long, embedding array<double>, label int")
+    with pytest.raises(RuntimeError, match="50.0%"):
+        embedding_duplicates.near_duplicate_vectors(rows)
+
+
 def test_chat_folds_edits_and_regenerations_and_escapes_control_strings(spark):
     # a made-up log: the answer is streamed, regenerated, and the question edited
     events = [
