@@ -62,13 +62,14 @@ class Encoder:
     For tokenizers that ignore the case of A-Z and never join characters across
     white space or from a word to punctuation after it: a text's ids are then
     those of its pieces in turn. A text with a special token's name in any case
-    is encoded whole."""
+    is encoded whole, and so is one with a character that only Python takes for
+    white space."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = [*(t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()), *"\x1c\x1d\x1e\x1f"]
         pieces = Known(self._encode)
         self.words = Known(lambda word: b"".join(map(pieces.__getitem__, BOUNDARY.split(word))))
 
@@ -77,7 +78,7 @@ class Encoder:
 
     def __call__(self, text: str | None) -> bytes:
         lower = (text or "").encode().lower().decode()
-        if any(s in lower for s in self.special):
+        if any(s in lower for s in self.whole):
             return self._encode(text)
         return b"".join(map(self.words.__getitem__, lower.split()))
 

@@ -199,7 +199,7 @@ def test_token_files_round_trip(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = ['It\'s "quoted"### text…"x" ΑΣ É é <|endoftext|> 42nd', None, "", "A <|ENDOFTEXT|> b", "word " * 5000] + [f"Document {i}, with words." for i in range(50)]
+    texts = ['It\'s "quoted"### text…"x" ΑΣ É é <|endoftext|> 42nd', None, "", "A <|ENDOFTEXT|> b", "word " * 5000, "a \x1c b\x1d\x1ec \x1f"] + [f"Document {i}, with words." for i in range(50)]
     folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "ids")
     token_files.write(documents(spark, texts), path, folder)
     start = 0
