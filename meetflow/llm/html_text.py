@@ -3,8 +3,9 @@
 Every element gets a density: characters per tag, lowered where links hold much
 of its text. The density sum of an element adds up those of its children, which
 points to the element that directly holds the article's blocks. The lowest
-density on the path from the body to it is the threshold that other parts must
-reach to count as content, too.
+density on the path from the body to it is the threshold: of every element that
+reaches it, the part with the highest density sum is content, too. So are the
+headings and other blocks around these parts within the article.
 """
 
 from __future__ import annotations
@@ -50,12 +51,13 @@ BLOCKS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
     "pre section table ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES |= {name: {"p"} for name in BLOCKS}
 SCOPES = frozenset("body table ul ol dl article section div main".split())
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     name: str
     parent: Element | None = None
@@ -174,21 +176,69 @@ def measure(body: Element) -> list[Element]:
     return elements
 
 
-def content(body: Element) -> set[int]:
-    """Ids of the elements whose whole subtrees are content."""
-    elements = measure(body)
-    best = max((e for e in elements if e is body or e.name not in INLINE), key=lambda e: e.density_sum)
-    path, threshold = best, best.density
+def _mostly_links(element: Element) -> bool:
+    return element.link_tags > 1 and 2 * element.link_chars > element.chars
+
+
+def _is_heading(element: Element) -> bool:
+    while element.name not in HEADINGS and len(blocks := _blocks(element)) == 1:
+        element = blocks[0]
+    return element.name in HEADINGS
+
+
+def _parts(body: Element) -> dict[int, Element]:
+    """The elements that their densities make content, and siblings like them, by id."""
+    elements = [e for e in measure(body) if e is body or e.name not in INLINE]
+    densest: dict[int, Element] = {}
+    for e in reversed(elements):
+        densest[id(e)] = max([e, *(densest[id(c)] for c in _blocks(e))], key=lambda x: x.density_sum)
+    path, threshold = densest[id(body)], math.inf
     while path is not None:
         threshold, path = min(threshold, path.density), path.parent
-    chosen, todo = {id(best)}, [body]
+    parts = {id(part): part for part in (densest[id(e)] for e in elements if e.density >= threshold)}
+    # a section of shorter paragraphs is less dense than the article as a whole
+    for parent, name in {(id(e.parent), e.name): (e.parent, e.name) for e in parts.values() if e.parent and _blocks(e)}.values():
+        parts |= {id(c): c for c in _blocks(parent) if c.name == name and _blocks(c) and not _mostly_links(c)}
+    return parts
+
+
+def content(body: Element) -> set[int]:
+    """Ids of the elements whose whole subtrees are content.
+
+    Lists of links between the parts of an article are taken out of it."""
+    parts = _parts(body)
+    chosen, leading = set(parts), {id(body)}
+    for e in parts.values():
+        while id(e) not in leading:
+            leading.add(id(e))
+            e = e.parent
+    around, inner = [], [body]
+    while len(inner) == 1:
+        around.append(inner[0])
+        inner = [] if id(inner[0]) in parts else [c for c in inner[0].children if id(c) in leading]
+    article = next((e for e in reversed(around) if e.name in ("article", "main")), around[-1])
+    if article is not body:
+        chosen.add(id(article))
+        todo = [article]
+        while todo:
+            e = todo.pop()
+            if id(e) not in parts:
+                e.children = [c for c in e.children if isinstance(c, str) or id(c) in leading or c.name in INLINE or _is_heading(c) or not _mostly_links(c)]
+                todo.extend(_blocks(e))
+    # headings before the article, or before the elements that wrap it
+    todo = [body]
     while todo:
-        e = todo.pop()
+        e, before = todo.pop(), []
         if id(e) in chosen:
             continue
-        if e.density >= threshold and not _blocks(e):
-            chosen.add(id(e))
-        todo.extend(c for c in e.children if isinstance(c, Element))
+        for c in _blocks(e):
+            if id(c) in leading:
+                chosen.update(before)
+                todo.append(c)
+            elif _mostly_links(c):
+                before = []
+            elif _is_heading(c):
+                before.append(id(c))
     return chosen
 
 

@@ -181,6 +181,19 @@ def test_main_text_of_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_main_text_keeps_all_sections_and_what_surrounds_a_wrapped_body():
+    long, short = "word " * 99 + "end", "few " * 30 + "end"
+    links = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    for size in (long, short):
+        sections = [f"<section><h2>Part</h2>{f'<p>{text}</p>' * 10}</section>" for text in (long, size)]
+        for outer in ("article", "div"):
+            page = f"<body>{links}<{outer}>{''.join(sections)}</{outer}></body>"
+            assert html_text.main_text(page).split("\n") == ["Part", *[long] * 10, "Part", *[size] * 10]
+    wrapped = f"{links}<h1>Title</h1><div>{f'<p>{long}</p>' * 5}</div>"
+    assert html_text.main_text(f"<body>{wrapped}</body>").split("\n") == ["Title", *[long] * 5]
+    assert html_text.main_text(f"<body><article>{wrapped}<p>Last.</p></article></body>").split("\n") == ["Title", *[long] * 5, "Last."]
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "w " * 50, "en" if i % 3 else "de", "big" if i % 4 else f"s{i % 5}", "a" if i % 7 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
