@@ -27,7 +27,7 @@ TAG = re.compile(
     """,
     re.VERBOSE,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
@@ -40,11 +40,12 @@ ASIDE = frozenset(
     "head nav header footer aside form script style noscript template svg math button select textarea iframe object canvas dialog menu "
     "audio video title".split()
 )
-# Words of a class, id or role that mark such elements.
+# Classes, ids and roles of such elements.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice alert popup modal newsletter subscribe "
     "nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar comment comments disqus respond related share sharing social "
-    "widget contentinfo complementary search login signup".split()
+    "widget contentinfo complementary search login signup site-header site-footer main-nav main-menu cookie-notice cookie-banner "
+    "cookie-consent comments-area comment-list related-posts social-share share-buttons".split()
 )
 # A start tag of the first kind ends an open element of the second.
 BLOCKS = frozenset(
@@ -61,6 +62,7 @@ SCOPES = frozenset("body table ul ol dl article section div main".split())
 class Element:
     name: str
     parent: Element | None = None
+    named_aside: bool = False
     children: list[Element | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -92,6 +94,7 @@ def parse(page: str) -> Element:
         if not aside:
             text(page[at : tag.start() if tag else len(page)])
         if not tag:
+            _drop_named(body)
             return body
         at = tag.end()
         if not tag[2]:
@@ -127,12 +130,12 @@ def parse(page: str) -> Element:
         if name in VOID:
             here.children.append(Element(name, here))
             continue
-        words = {w for found in NAMES.findall(tag[3]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if tag[3] else set()
-        if name in ASIDE or (words & ASIDE_NAMES and name not in ("html", "body", "article", "main")):
+        if name in ASIDE:
             aside.append(name)
             continue
         if name not in ("html", "body"):
-            element = Element(name, here)
+            names = {w for found in NAMES.findall(tag[3]) for w in "".join(found).lower().split()} if tag[3] else set()
+            element = Element(name, here, not names.isdisjoint(ASIDE_NAMES) and name not in ("article", "main"))
             here.children.append(element)
             here = element
 
@@ -145,6 +148,26 @@ def _in_order(top: Element) -> list[Element]:
     return found
 
 
+def _drop_named(body: Element) -> None:
+    """Leave out elements with a name of ``ASIDE_NAMES``, unless they hold the
+    longest article or, on a page without one, most of the text outside links."""
+    elements = _in_order(body)
+    if not any(e.named_aside for e in elements):
+        return
+    chars: dict[int, int] = {}
+    for e in reversed(elements):
+        chars[id(e)] = 0 if e.name == "a" else sum(len("".join(c.split())) if isinstance(c, str) else chars[id(c)] for c in e.children)
+    core = max((e for e in elements if e.name in ("article", "main")), key=lambda e: chars[id(e)], default=None)
+    if core is None:
+        core = next(e for e in reversed(elements) if 2 * chars[id(e)] > chars[id(body)] or e is body)
+    held = set()
+    while core is not None:
+        held.add(id(core))
+        core = core.parent
+    for e in elements:
+        e.children = [c for c in e.children if isinstance(c, str) or not c.named_aside or id(c) in held]
+
+
 def _blocks(element: Element) -> list[Element]:
     return [c for c in element.children if isinstance(c, Element) and c.name not in INLINE]
 

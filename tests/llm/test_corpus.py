@@ -194,6 +194,14 @@ def test_main_text_keeps_all_sections_and_what_surrounds_a_wrapped_body():
     assert html_text.main_text(f"<body><article>{wrapped}<p>Last.</p></article></body>").split("\n") == ["Title", *[long] * 5, "Last."]
 
 
+@pytest.mark.parametrize("name", ["class='content has-sidebar'", "id=page-with-header", "class='page sidebar'"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_keeps_an_article_in_an_element_named_like_an_aside(name, tag):
+    article = f"<{tag}><p>{'word ' * 50}end.</p><p>More of it.</p></{tag}>"
+    page = f"<body><div {name}>{article}<div class='widget box'><p>Buy this.</p></div></div></body>"
+    assert html_text.main_text(page) == "word " * 50 + "end.\nMore of it."
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "w " * 50, "en" if i % 3 else "de", "big" if i % 4 else f"s{i % 5}", "a" if i % 7 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
