@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 TAG = re.compile(
     r"""<!--(?s:.*?)(?:-->|\Z)                                     # comment
-      | <(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>      # tag
+      | <(/?)([a-zA-Z][^\s/>]*)                                      # tag; only a quote after = protects a >
+        ((?:=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)|[^>])*+(?=>)|[^>]*+)>
       | <[!?/][^>]*(?:>|\Z)                                         # declaration
       | <[a-zA-Z](?s:.*)\Z                                          # tag that never ends
     """,

@@ -202,6 +202,12 @@ def test_main_text_keeps_an_article_in_an_element_named_like_an_aside(name, tag)
     assert html_text.main_text(page) == "word " * 50 + "end.\nMore of it."
 
 
+@pytest.mark.parametrize("attributes", ['title="a"b"', "alt=it's", "title='a > b' alt=\"c > d\"", 'title="never closed', "href=?a='b", "title = 'x'"])
+def test_stray_quotes_in_a_tag_lose_no_text(attributes):
+    # made-up markup with deliberate mistakes
+    assert html_text.main_text(f"<body><p {attributes}>First part.</p><p>Second part.</p></body>") == "First part.\nSecond part."
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "w " * 50, "en" if i % 3 else "de", "big" if i % 4 else f"s{i % 5}", "a" if i % 7 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
