@@ -31,6 +31,7 @@ MIX = mixing.Targets(
     source_power=0.9,
     lang={"en": 0.58, "de": 0.16, "fr": 0.15, "es": 0.11},
     topic={"note": 0.05, "article": 0.6, "long read": 0.35},
+    size=0.5,
 )
 TOKENIZER = "word_bpe_49k.json"
 

@@ -221,6 +221,17 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.sample(docs.limit(0), F.col("topic"), targets).count() == 0
 
 
+def test_a_rare_language_is_kept_whole_and_does_not_shrink_the_sample(spark, caplog):
+    rows = [(i, "w " * 50, "es" if i % 200 == 0 else "de" if i % 3 == 0 else "en", f"s{i % 3 % 2}", "a" if i % 7 else "b") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+    targets = mixing.Targets(0.9, {"en": 0.5, "de": 0.39, "es": 0.11}, {"a": 0.8, "b": 0.2}, size=0.6)
+    weighed = mixing.probabilities(docs, F.col("topic"), targets)
+    drawn = {r["lang"]: r["n"] for r in weighed.groupBy("document.lang").agg(F.sum("probability").alias("n")).collect()}
+    assert drawn["es"] > 19.5 and abs(sum(drawn.values()) - 2400) < 5
+    assert abs(drawn["en"] / drawn["de"] - 50 / 39) < 0.01
+    assert "language es: 0.8% of the sample's tokens, target 11.0%" in caplog.text
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
