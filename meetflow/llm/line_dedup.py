@@ -2,9 +2,9 @@
 
 Lines are compared by a 128-bit hash of their key. Only hashes travel: they are
 range-partitioned with the document as second sort key, so a line that a third
-of the corpus repeats spreads over many tasks, and each task streams its sorted
-rows to first occurrences. What comes back for a document is a bitmap of its
-dropped lines, not text.
+of the corpus repeats spreads over many tasks. Each task drops repeats within a
+document, and a grouped count finds the lines that many documents hold. What comes
+back for a document is a bitmap of its dropped lines, not text.
 """
 
 from __future__ import annotations
