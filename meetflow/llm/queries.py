@@ -15,13 +15,16 @@ from meetflow import session
 from meetflow.llm import (
     decontamination,
     embedding_duplicates,
+    filter_audit,
     html_text,
     language,
+    lexical_search,
     line_dedup,
     mixing,
     near_duplicates,
     token_files,
     toxicity,
+    url_rules,
 )
 from meetflow.llm.shared import table
 
@@ -34,6 +37,14 @@ MIX = mixing.Targets(
     size=0.5,
 )
 TOKENIZER = "word_bpe_49k.json"
+# Which parts of the web to take pages from: host, path, verdict.
+URL_RULES = """
+    ('org', '/', 'allow'),
+    ('example.org', '/es/', 'block'),
+    ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'),
+    ('com', '/de/', 'block')
+"""
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -112,3 +123,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules for hosts and paths let each page in."""
+    rules = spark.sql(f"select * from values {URL_RULES} as rules(host, path, verdict)")
+    return url_rules.judge(table(spark, folder, "pages").select("page_id", "url"), rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order they can run in."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -70,3 +70,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written below the shared checkpoint folder and read again.
+
+    Unlike ``cut``, later steps read only the columns they use.
+    """
+    path = session.job_folder(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
