@@ -2,10 +2,11 @@
 
 The length and repetition filters read a sparse document-term matrix. Tasks build
 it in shards of whole documents: compressed sparse rows whose columns are words,
-first numbered within the shard. A global dictionary numbers every distinct word
-of the corpus, and each shard's columns are renamed to it, so that what is
-shuffled follows the shards' vocabularies and not their texts. A row's sum is the
-document's number of words, its nonzero entries are its distinct words.
+first numbered within the shard. A global dictionary, split into buckets by the
+words' hashes, then numbers every distinct word of the corpus, and each shard's
+columns are renamed to it. What is shuffled follows the shards' vocabularies, not
+their texts. A row's sum is the document's number of words, its nonzero entries are
+its distinct words.
 
 Documents are then counted by the set of filters they fail. There are at most 32
 such sets, from which all 120 orders follow without looking at a document again.
@@ -13,13 +14,14 @@ such sets, from which all 120 orders follow without looking at a document again.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,8 @@ from meetflow.llm.shared import stored
 
 # A shard is closed at this number of words; a longer document is one shard.
 SHARD_WORDS = 1 << 20
+# Parts of the global dictionary; a task holds the words of one at a time.
+BUCKETS = 1 << 10
 
 MIN_WORDS = 100
 FILTERS = "ABCDE"  # short, repetitive, capitals, symbols, copy
@@ -37,11 +41,13 @@ def _shards(rows: DataFrame) -> DataFrame:
     """``rows`` (``row``, ``text``) as matrix shards with columns of their own.
 
     Row ``i`` of a shard has the entries ``offsets[i]`` up to ``offsets[i + 1]`` of
-    ``terms`` (positions in ``vocabulary``) and ``counts``.
+    ``terms`` and ``counts``. Terms are positions in the shard's ``vocabulary``, which
+    lists its words by bucket, separated by blanks.
     """
     ints, row = T.ArrayType(T.IntegerType()), rows.schema["row"].dataType
     schema = T.StructType().add("shard", T.LongType()).add("rows", T.ArrayType(row))
-    schema = schema.add("offsets", ints).add("terms", ints).add("counts", ints).add("vocabulary", T.ArrayType(T.BinaryType()))
+    schema = schema.add("offsets", ints).add("terms", ints).add("counts", ints)
+    schema = schema.add("vocabulary", T.ArrayType(T.StructType().add("bucket", T.IntegerType()).add("words", T.BinaryType())))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -50,15 +56,21 @@ def _shards(rows: DataFrame) -> DataFrame:
 
         def shard(number: int) -> pa.RecordBatch:
             sizes, width = np.fromiter(map(len, codes), np.int64, len(codes)), max(len(numbers), 1)
-            cells = np.repeat(np.arange(len(codes)), sizes) * width + np.concatenate(codes)
+            buckets = np.fromiter(map(zlib.crc32, numbers), np.int64, len(numbers)) % BUCKETS
+            order = np.argsort(buckets, kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            cells = np.repeat(np.arange(len(codes)), sizes) * width + place[np.concatenate(codes)]
             cells, counts = np.unique(cells, return_counts=True)
             offsets = np.searchsorted(cells, np.arange(len(codes) + 1) * width)
+            words, (names, cuts) = np.array([*numbers, None], object)[order], np.unique(buckets[order], return_index=True)
+            joined = [b" ".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)])]
             values = [
                 pa.concat_arrays(held),
                 pa.array(offsets, pa.int32()),
                 pa.array(cells % width, pa.int32()),
                 pa.array(counts, pa.int32()),
-                pa.array(list(numbers), pa.binary()),
+                pa.StructArray.from_arrays([pa.array(names, pa.int32()), pa.array(joined, pa.binary())], ["bucket", "words"]),
             ]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
             return pa.RecordBatch.from_arrays([pa.array([first + number], pa.int64()), *lists], schema.names)
@@ -85,32 +97,42 @@ def _shards(rows: DataFrame) -> DataFrame:
     return rows.select("row", F.col("text").cast("binary").alias("text")).mapInArrow(build, schema)
 
 
-def dictionary(words: DataFrame) -> DataFrame:
-    """``(word, id)``: the distinct words numbered from 0 without gaps."""
-    spark = words.sparkSession
-    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    listed = stored(spark, words.select("word").distinct().select("word", F.spark_partition_id().alias("part"), within.alias("at")), "dictionary")
-    # one row for each part, not for each word
-    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = listed.groupBy("part").count().select("part", before.alias("before"))
-    return listed.join(F.broadcast(parts), "part").select("word", (F.col("before") + F.col("at")).alias("id"))
+def _number_words(vocabularies: DataFrame) -> DataFrame:
+    """``(shard, bucket, ids)``: the global number of each word in ``(shard, bucket, words)``."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, numbers = None, defaultdict()
+        numbers.default_factory = numbers.__len__
+        for batch in batches:
+            ids = []
+            for bucket, words in zip(batch.column(1).to_pylist(), batch.column(2)):
+                if bucket != current:
+                    current = bucket
+                    numbers.clear()
+                found = words.as_py().split()
+                ids.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)) * BUCKETS + bucket)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int64()))], ["shard", "bucket", "ids"])
+
+    # in order of shards, so that a task that runs again gives the same numbers
+    ordered = vocabularies.repartition("bucket").sortWithinPartitions("bucket", "shard")
+    return ordered.select("shard", "bucket", "words").mapInArrow(number, "shard long, bucket int, ids array<long>")
 
 
 def term_matrix(rows: DataFrame) -> DataFrame:
     """The document-term matrix of ``rows`` (``row``: any struct, ``text``), in shards.
 
-    Returns ``shard``, ``rows``, ``offsets``, ``terms`` (ids of the global
-    dictionary) and ``counts``. Words are runs of characters other than ASCII
+    Returns ``shard``, ``rows``, ``offsets``, ``terms`` (numbers of the
+    global dictionary, with gaps) and ``counts``. Words are runs of characters other than ASCII
     white space, case-sensitive; a null text has none. The table lies below the
     shared checkpoint folder.
     """
     spark = rows.sparkSession
     shards = stored(spark, _shards(rows), "term_shards")
-    words = shards.select("shard", F.posexplode("vocabulary").alias("code", "word"))
-    # a shard holds a word once, so neither side has a hot key
-    ids = words.join(dictionary(words), "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("code", "id"))).alias("ids"))
-    renamed = F.expr("transform(terms, t -> ids[t].id)")
-    matrix = shards.join(ids, "shard", "left").select("shard", "rows", "offsets", renamed.alias("terms"), "counts")
+    ids = _number_words(shards.select("shard", F.inline("vocabulary")))
+    # bounded by the vocabulary of a shard
+    ids = ids.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("bucket", "ids"))).alias("ids"))
+    joined = shards.join(ids.select("shard", F.flatten("ids.ids").alias("ids")), "shard", "left")
+    matrix = joined.select("shard", "rows", "offsets", F.expr("transform(terms, t -> ids[t])").alias("terms"), "counts")
     return stored(spark, matrix, "term_matrix")
 
 

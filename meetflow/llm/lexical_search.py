@@ -29,7 +29,8 @@ TOP = 50
 # Words of queries that tasks hold at once; more queries are answered in several passes.
 QUERY_WORDS = 200_000
 POSTINGS = 1 << 21  # entries of one shard
-BLOCK = 64  # documents of a block, on average
+BLOCK = 32  # documents of a block
+CENTRES = 32  # documents that the others of a shard are grouped around
 SAMPLE = 32  # one document in so many sets the first bounds
 
 NO_ID = -(1 << 63)  # stands for a null id in arrays
@@ -60,85 +61,88 @@ def _forward(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
     return texts.mapInArrow(count, "doc_id long, n long, terms array<int>, counts array<int>")
 
 
+def _entries(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the entries of ``rows`` are, and where each row's begin among them."""
+    sizes = starts[rows + 1] - starts[rows]
+    cuts = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts[rows] - cuts, sizes), cuts
+
+
+def _by_similarity(starts: np.ndarray, terms: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
+    """Rows in groups around the centre most similar to them, nearest first."""
+    best, nearest = np.full(len(starts) - 1, -1.0), np.zeros(len(starts) - 1, np.int64)
+    norms = np.sqrt(np.add.reduceat(np.square(values, dtype=np.float64), starts[:-1]))
+    for i in range(0, len(norms), -(-len(norms) // CENTRES)):
+        own, direction = slice(starts[i], starts[i + 1]), np.zeros(width)
+        direction[terms[own]] = values[own] / norms[i]
+        similar = np.add.reduceat(direction[terms] * values, starts[:-1]) / norms
+        nearest[similar > best] = i
+        best = np.maximum(best, similar)
+    return np.lexsort((-best, nearest))
+
+
 class Shard:
-    """An index of some documents: row ``i`` has the entries ``starts[i]`` up to
-    ``starts[i + 1]`` of ``terms`` and ``values``, and at least one."""
-
-    def __init__(self, starts: np.ndarray, terms: np.ndarray, values: np.ndarray, width: int):
-        self.starts, self.terms, self.values, self.width = starts, terms, values, width
-        order = np.argsort(terms, kind="stable")
-        self.postings = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[order]
-        self.lists = np.searchsorted(terms[order], np.arange(width + 1))
+    """An index of some documents, for ``queries`` (arrays of terms).
+
+    Row ``i`` has the entries ``starts[i]`` up to ``starts[i + 1]`` of ``terms`` and
+    ``values``, and at least one. ``rows`` tells which rows these were before they
+    were grouped by similarity. As posting lists keep that order, ``BLOCK``
+    neighbours in a list are similar documents.
+    """
+
+    def __init__(self, starts: np.ndarray, terms: np.ndarray, values: np.ndarray, width: int, queries: list[np.ndarray]):
+        self.rows = _by_similarity(starts, terms, values, width)
+        at, cuts = _entries(starts, self.rows)
+        self.starts, self.terms, self.values, self.width = np.append(cuts, len(terms)), terms[at], values[at], width
+        order = np.argsort(self.terms, kind="stable")
+        self.postings = np.repeat(np.arange(len(cuts)), np.diff(self.starts))[order]
+        self.lists = np.searchsorted(self.terms[order], np.arange(width + 1))
         self.highest = np.zeros(width, np.int64)
         held = np.flatnonzero(np.diff(self.lists))
-        if len(held):
-            self.highest[held] = np.maximum.reduceat(values[order], self.lists[held])
-        self.blocks: dict[int, tuple] = {}
-
-    def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the entries of ``rows`` are, and where each row's begin among them."""
-        sizes = self.starts[rows + 1] - self.starts[rows]
-        cuts = np.cumsum(sizes) - sizes
-        return np.arange(sizes.sum()) + np.repeat(self.starts[rows] - cuts, sizes), cuts
-
-    def scores(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        at, cuts = self._entries(rows)
-        return np.add.reduceat(weights[self.terms[at]] * self.values[at], cuts)
-
-    def _clusters(self, rows: np.ndarray) -> np.ndarray:
-        """A number for each row: which of some rows spread over the list is most similar to it."""
-        n = -(-len(rows) // BLOCK)
-        best, chosen = np.full(len(rows), -1.0), np.zeros(len(rows), np.int64)
-        if n == 1:
-            return chosen
-        at, cuts = self._entries(rows)
-        terms, values = self.terms[at], self.values[at].astype(np.float64)
-        for i, centre in enumerate(rows[:: -(-len(rows) // n)]):
-            own = slice(self.starts[centre], self.starts[centre + 1])
-            direction = np.zeros(self.width)
-            direction[self.terms[own]] = self.values[own] / np.linalg.norm(self.values[own].astype(np.float64))
-            similar = np.add.reduceat(direction[terms] * values, cuts)
-            chosen[similar > best] = i
-            best = np.maximum(best, similar)
-        return chosen
+        self.highest[held] = np.maximum.reduceat(self.values[order], self.lists[held])
+        self.queries, self.blocks = queries, {}
+        self.asking: dict[int, list[int]] = {}
+        for i, query in enumerate(queries):
+            for term in query.tolist():
+                self.asking.setdefault(term, []).append(i)
 
     def _blocks(self, term: int) -> tuple:
-        """The posting list of ``term`` in blocks: rows, where blocks begin among
-        them, and the blocks' summaries: terms, greatest values, where they begin."""
+        """The posting list of ``term``, and its blocks' summaries: terms, greatest
+        values, where they begin. They hold the terms that a query with ``term`` can ask for."""
         if term not in self.blocks:
             rows = self.postings[self.lists[term] : self.lists[term + 1]]
-            cluster = self._clusters(rows)
-            order = np.argsort(cluster, kind="stable")
-            rows, (names, first) = rows[order], np.unique(cluster[order], return_index=True)
-            at, _ = self._entries(rows)
-            block = np.repeat(np.searchsorted(names, cluster[order]), self.starts[rows + 1] - self.starts[rows])
-            cells = block * self.width + self.terms[at]
+            asked = np.zeros(self.width, bool)
+            for i in self.asking[term]:
+                asked[self.queries[i]] = True
+            at, cuts = _entries(self.starts, rows)
+            at = at[asked[self.terms[at]]]
+            block = np.searchsorted(self.starts[rows], at, "right") - 1
+            cells = block // BLOCK * self.width + self.terms[at]
             order = np.argsort(cells, kind="stable")
             cells, cuts = np.unique(cells[order], return_index=True)
             greatest = np.maximum.reduceat(self.values[at][order], cuts)
-            self.blocks[term] = rows, first, cells % self.width, greatest, np.searchsorted(cells, np.arange(len(names)) * self.width)
+            self.blocks[term] = rows, cells % self.width, greatest, np.searchsorted(cells, np.arange(0, len(rows), BLOCK) // BLOCK * self.width)
         return self.blocks[term]
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, weights: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows that score at least ``wanted`` (1 or more), and their scores.
 
-        ``weights`` holds the weight of each of the query's ``terms``, else 0."""
-        reach = weights[terms] * self.highest[terms]
+        ``weights`` holds the weight of each term of ``query``, else 0."""
+        reach = weights[query] * self.highest[query]
         order = np.argsort(reach)
+        chosen = np.zeros(len(self.rows), bool)
         # rows with none but the weakest words, which together stay below, can't be wanted
-        candidates = []
-        for term in terms[order[np.cumsum(reach[order]) >= wanted]]:
-            if self.lists[term] == self.lists[term + 1]:
-                continue
-            rows, first, summary, greatest, cuts = self._blocks(term)
-            bounds = np.add.reduceat(weights[summary] * greatest, cuts)
-            sizes = np.diff(np.append(first, len(rows)))
-            candidates.append(rows[np.repeat(bounds >= wanted, sizes)])
-        rows = np.unique(np.concatenate([*candidates, np.zeros(0, np.int64)]))
+        for term in query[order[np.cumsum(reach[order]) >= wanted]].tolist():
+            if self.lists[term] < self.lists[term + 1]:
+                rows, summary, greatest, cuts = self._blocks(term)
+                bounds = np.add.reduceat(weights[summary] * greatest, cuts)
+                chosen[rows[np.repeat(bounds >= wanted, BLOCK)[: len(rows)]]] = True
+        rows = np.flatnonzero(chosen)
         if not len(rows):
             return rows, rows
-        scores = self.scores(rows, weights)
-        return rows[scores >= wanted], scores[scores >= wanted]
+        at, cuts = _entries(self.starts, rows)
+        scores = np.add.reduceat(weights[self.terms[at]] * self.values[at], cuts)
+        return self.rows[rows[scores >= wanted]], scores[scores >= wanted]
 
 
 def _search(forward: DataFrame, queries: list[np.ndarray], weights: np.ndarray, wanted: np.ndarray, documents: int, length: int, top: int) -> DataFrame:
@@ -158,7 +162,7 @@ def _search(forward: DataFrame, queries: list[np.ndarray], weights: np.ndarray,
             counts = table["counts"].combine_chunks().flatten().to_numpy().astype(np.int64)
             damping = 50 + 50 * table["n"].to_numpy() * documents // length
             values = 1_000_000_000 * counts // (1_000 * counts + 20 * np.repeat(damping, sizes))
-            shard = Shard(np.append(0, np.cumsum(sizes, dtype=np.int64)), terms, values, len(weights))
+            shard = Shard(np.append(0, np.cumsum(sizes, dtype=np.int64)), terms, values, len(weights), queries)
             for i, query in enumerate(queries):
                 own[query] = weights[query]
                 rows, scores = shard.search(query, own, wanted[i])

@@ -104,7 +104,7 @@ def test_matrix_counts_every_word(spark, monkeypatch):
             counts[term] += n
     words = Counter(w for _, t, *_ in rows for w in (t or "").encode().split())
     assert sorted(counts.values()) == sorted(words.values())
-    assert ids == set(range(len(words)))
+    assert len(ids) == len(words)
 
 
 @pytest.mark.parametrize("postings", [300, 1 << 21])
