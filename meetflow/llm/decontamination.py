@@ -11,7 +11,7 @@ the benchmark's windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meetflow.llm.shared import cut, lower_ascii
@@ -24,7 +24,6 @@ WORDS_PER_HIT = 20
 BROADCAST_WORDS = 500_000
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SPANS = "array<struct<at:int,size:int>>"
 
 
 def words(text: Column) -> Column:
@@ -54,20 +53,23 @@ def _find(documents: DataFrame, items: DataFrame, sizes: list[int]) -> DataFrame
         .groupBy("passage")
         .agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     )
+    # a seed takes along the words that a window around it can reach, not its whole document
+    longest = max(sizes, default=0)
     scans = ", ".join(
-        f"transform(if(size(words) < {g}, array(), sequence(1, size(words) - {g - 1}, {g})), i -> struct({g} as seed_size, i as seed_at, xxhash64(slice(words, i, {g})) as seed))"
+        f"transform(if(size(words) < {g}, array(), sequence(1, size(words) - {g - 1}, {g})), i -> struct({g} as seed_size, i as seed_at, xxhash64(slice(words, i, {g})) as seed, "
+        f"slice(words, greatest(1, i + {g - longest}), {2 * longest}) as near))"
         for g in sorted({(n + 1) // 2 for n in sizes})
     )
-    whole = "array(struct(0 as seed_size, 0 as seed_at, 0L as seed))"
-    scanned = documents.select(
-        "doc_id", "text_hash", "words", F.explode(F.expr(f"concat({whole}, {scans})" if scans else whole)).alias("s")
-    ).select("doc_id", "text_hash", "words", "s.*")
-    starts = "if(seed_size = 0, array(0), sequence(greatest(1, seed_at + seed_size - size), least(seed_at, size(words) - size + 1)))"
+    whole = "array(struct(0 as seed_size, 0 as seed_at, 0L as seed, cast(array() as array<string>) as near))"
+    counted = documents.withColumn("n_words", F.size("words"))
+    scanned = counted.select("doc_id", "text_hash", "n_words", F.explode(F.expr(f"concat({whole}, {scans})" if scans else whole)).alias("s"))
+    scanned = scanned.select("doc_id", "text_hash", "n_words", "s.*")
+    starts = "if(seed_size = 0, array(0), sequence(greatest(1, seed_at + seed_size - size), least(seed_at, n_words - size + 1)))"
     near = (
         scanned.join(F.broadcast(seeds), ["seed_size", "seed"], "left")
-        .where("seed_size = 0 or (size is not null and size(words) >= size)")
-        .select("doc_id", "text_hash", "words", "size", F.explode(F.expr(starts)).alias("at"))
-        .select("doc_id", "text_hash", F.size("words").alias("n_words"), "size", "at", F.expr("if(at = 0, null, concat_ws(' ', slice(words, at, size)))").alias("passage"))
+        .where("seed_size = 0 or (size is not null and n_words >= size)")
+        .select("doc_id", "text_hash", "n_words", "near", F.expr(f"greatest(1, seed_at + seed_size - {longest})").alias("first"), "size", F.explode(F.expr(starts)).alias("at"))
+        .select("doc_id", "text_hash", "n_words", "size", "at", F.expr("if(at = 0, null, concat_ws(' ', slice(near, at - first + 1, size)))").alias("passage"))
     )
     return near.join(F.broadcast(windows), "passage", "left").where("at = 0 or items is not null").drop("passage")
 
@@ -92,22 +94,31 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         chosen = items if parts == 1 else items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part)
         hits = _find(docs, chosen, sizes)
         found = hits if found is None else found.unionByName(hits)
-    merged = """aggregate(array_sort(hits), cast(array() as {spans}), (runs, h) ->
-        if(size(runs) > 0 and h.at <= element_at(runs, -1).at + element_at(runs, -1).size,
-           concat(slice(runs, 1, size(runs) - 1),
-                  array(struct(element_at(runs, -1).at as at,
-                               greatest(element_at(runs, -1).size, h.at + h.size - element_at(runs, -1).at) as size))),
-           concat(runs, array(struct(h.at as at, h.size as size)))))""".format(spans=SPANS)
-    # neighbouring windows form one run; runs begin where no earlier window reaches
+    # windows that overlap or touch form one run, which begins where no earlier window reaches
+    document = ["doc_id", "text_hash"]
+    up_to = Window.partitionBy(*document).orderBy("at").rowsBetween
+    reach = F.max(F.col("at") + F.col("size")).over(up_to(Window.unboundedPreceding, -1))
+    begins = (F.col("at") > F.coalesce(reach, F.lit(0))).cast("int")
+    runs = (
+        found.withColumn("begins", begins)
+        .withColumn("run", F.sum("begins").over(up_to(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*document, "run")
+        .agg(
+            F.max("n_words").alias("n_words"),
+            F.min("at").alias("at"),
+            (F.max(F.col("at") + F.col("size")) - F.min("at")).alias("size"),
+            F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+        )
+    )
+    hit = F.col("run") > 0  # run 0 is the document itself
     return (
-        found.groupBy("doc_id", "text_hash")
+        runs.groupBy(*document)
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
-            F.collect_set(F.when(F.col("at") > 0, F.struct("at", "size"))).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            F.coalesce(F.sum(F.when(hit, F.col("size"))), F.lit(0)).cast("long").alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            F.array_sort(F.collect_list(F.when(hit, F.struct("at", "size")))).alias("spans"),
         )
-        .withColumn("spans", F.expr(merged))
-        .withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, s) -> n + s.size)"))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words")))
         .select("doc_id", "text_hash", "n_words", "n_hit", "items", "spans", "contaminated")
     )

@@ -37,10 +37,9 @@ INLINE = frozenset(
     "time tt u var wbr".split()
 )
 # Elements that never hold the article.
-ASIDE = frozenset(
-    "head nav header footer aside form script style noscript template svg math button select textarea iframe object canvas dialog menu "
-    "audio video title".split()
-)
+NO_TEXT = frozenset("head script style noscript template svg math button select textarea iframe object canvas audio video title".split())
+# Elements beside the article, unless a page wraps it in one or leaves one open.
+ASIDE = frozenset("nav header footer aside form dialog menu".split())
 # Classes, ids and roles of such elements.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice alert popup modal newsletter subscribe "
@@ -48,6 +47,9 @@ ASIDE_NAMES = frozenset(
     "widget contentinfo complementary search login signup site-header site-footer main-nav main-menu cookie-notice cookie-banner "
     "cookie-consent comments-area comment-list related-posts social-share share-buttons".split()
 )
+# Words that mark longer names as well, such as user-comments, but not has-sidebar.
+ASIDE_WORDS = frozenset("comment comments cookie cookies consent disqus newsletter advert adverts advertisement sponsored sidebar breadcrumb breadcrumbs".split())
+STATES = frozenset("has is no not with without".split())
 # A start tag of the first kind ends an open element of the second.
 BLOCKS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
@@ -73,6 +75,13 @@ class Element:
     density_sum: float = 0.0
 
 
+def _names_aside(attributes: str) -> bool:
+    """Whether a class, id or role among a tag's ``attributes`` is that of an element beside the article."""
+    names = {w for found in NAMES.findall(attributes) for w in "".join(found).lower().split()}
+    words = [set(re.split("[-_]+", name)) for name in names]
+    return not names.isdisjoint(ASIDE_NAMES) or any(w & ASIDE_WORDS and not w & STATES for w in words)
+
+
 def parse(page: str) -> Element:
     """The elements and texts of ``page`` that may be content, below a body.
 
@@ -88,7 +97,7 @@ def parse(page: str) -> Element:
     while True:
         if raw:
             end = re.compile(rf"</{raw}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-            if raw not in ASIDE and not aside:
+            if raw not in NO_TEXT and not aside:
                 here.children.append(page[at : end.start() if end else len(page)])
             at, raw = (end.end() if end else len(page)), ""
         tag = TAG.search(page, at)
@@ -131,12 +140,12 @@ def parse(page: str) -> Element:
         if name in VOID:
             here.children.append(Element(name, here))
             continue
-        if name in ASIDE:
+        if name in NO_TEXT:
             aside.append(name)
             continue
         if name not in ("html", "body"):
-            names = {w for found in NAMES.findall(tag[3]) for w in "".join(found).lower().split()} if tag[3] else set()
-            element = Element(name, here, not names.isdisjoint(ASIDE_NAMES) and name not in ("article", "main"))
+            aside_here = name in ASIDE or bool(tag[3]) and name not in ("article", "main") and _names_aside(tag[3])
+            element = Element(name, here, aside_here)
             here.children.append(element)
             here = element
 
@@ -150,8 +159,9 @@ def _in_order(top: Element) -> list[Element]:
 
 
 def _drop_named(body: Element) -> None:
-    """Leave out elements with a name of ``ASIDE_NAMES``, unless they hold the
-    longest article or, on a page without one, most of the text outside links."""
+    """Leave out elements beside the article, unless they hold the longest article
+    or, on a page without one, most of the text outside links. A header in the
+    article stays if it holds a heading."""
     elements = _in_order(body)
     if not any(e.named_aside for e in elements):
         return
@@ -161,7 +171,7 @@ def _drop_named(body: Element) -> None:
     core = max((e for e in elements if e.name in ("article", "main")), key=lambda e: chars[id(e)], default=None)
     if core is None:
         core = next(e for e in reversed(elements) if 2 * chars[id(e)] > chars[id(body)] or e is body)
-    held = set()
+    held = {id(e) for e in _in_order(core) if e.name == "header" and any(c.name in HEADINGS for c in _in_order(e))} if core is not body else set()
     while core is not None:
         held.add(id(core))
         core = core.parent

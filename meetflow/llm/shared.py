@@ -78,5 +78,5 @@ def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     Unlike ``cut``, later steps read only the columns they use.
     """
     path = session.job_folder(spark, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -61,7 +61,9 @@ class Encoder:
 
     For tokenizers that ignore the case of A-Z and never join characters across
     white space or from a word to punctuation after it: a text's ids are then
-    those of its pieces in turn. A text with a special token's name in any case
+    those of its pieces in turn. A word that the tokenizer normalises is not cut: a
+    letter can turn into two characters, the last of which goes with the
+    punctuation. A text with a special token's name in any case
     is encoded whole, and so is one with a character that only Python takes for
     white space."""
 
@@ -70,8 +72,14 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.whole = [*(t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()), *"\x1c\x1d\x1e\x1f"]
-        pieces = Known(self._encode)
-        self.words = Known(lambda word: b"".join(map(pieces.__getitem__, BOUNDARY.split(word))))
+        self.pieces = Known(self._encode)
+        self.words = Known(self._encode_word)
+
+    def _encode_word(self, word: str) -> bytes:
+        normalizer = None if word.isascii() else self.tokenizer.normalizer
+        if normalizer and normalizer.normalize_str(word) != word:
+            return self._encode(word)
+        return b"".join(map(self.pieces.__getitem__, BOUNDARY.split(word)))
 
     def _encode(self, text: str) -> bytes:
         return struct.pack(f"<{len(ids := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids)

@@ -129,6 +129,25 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (365, 366, 367, 368, 999))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=all><nav><a href=x>Home</a></nav><div><h1>Title</h1>{}</div><footer>About us</footer></form>",
+        "<div><nav><a href=x>Home</a> <a href=y>News</a></div><div><h1>Title</h1>{}</div>",
+        "<div><header><b>Site</b></div><article><h1>Title</h1>{}</article>",
+        "<header><h1>Site</h1></header><article><header><h1>Title</h1></header>{}<footer>By someone</footer></article>",
+        "<article><div class=has-sidebar><h1>Title</h1>{}</div></article><aside>See also</aside>",
+        *(
+            f"<article><h1>Title</h1>{{}}<div {name}><p>A remark that is long enough to count as text.</p></div></article>"
+            for name in ("class=comments-section", "id=user-comments", "class='big cookie-bar'")
+        ),
+    ],
+)
+def test_articles_stay_whole_without_what_is_beside_them(page):
+    paragraph = "A sentence of the article that goes on for a while. " * 4
+    assert html_text.main_text(page.format(f"<p>{paragraph}</p>" * 5)).split("\n") == ["Title", *[paragraph.strip()] * 5]
+
+
 def test_tight_groups_of_embeddings_that_link_are_one_group(spark):
     rng = np.random.default_rng(5)
     centers = np.eye(32)[0] + 0.16 * np.eye(32)[1:4]
@@ -248,6 +267,18 @@ def test_token_files_round_trip(spark):
     assert token_files.document_ids(spark, folder, 3) == [1]
 
 
+def test_words_that_normalising_changes_keep_their_token_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = token_files.Encoder(file.read())
+    rng = np.random.default_rng(6)
+    # letters that normalising splits, combining marks, and the punctuation that can follow
+    pools = ["aAeZ09", "éÉüİıŞ", "\u095c\u0939\u093e\u0958", "\ufb33\u05e9\u05dc\ufb2a", "\u0301\u0307\u0323\u200d", ".,!?'-(#_", "  \t\n", "中。ﬁ가"]
+    texts = ["\u092a\u0939\u093e\u095c.", "\ufb33!", "ADANAİ, x"]
+    texts += ["".join(rng.choice(list(pools[rng.integers(len(pools))])) for _ in range(rng.integers(1, 15))) for _ in range(5000)]
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_toxicity_model_finds_marked_texts(spark):
     rng = np.random.default_rng(4)
     # made-up texts; "zorgle" stands for an insult
