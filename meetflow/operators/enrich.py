@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from meetflow.sources.dimensions import bounded_broadcast
+from meetflow.sources.dimensions import bounded_broadcast, is_small
 
 
 def country_filter(df: DataFrame, code: str = "us", country_col: str = "group.group_country") -> DataFrame:
@@ -43,8 +43,28 @@ def topic_explode(df: DataFrame, topics: str = "group.group_topics", alias: str
 def event_semi_join(events: DataFrame, ids: DataFrame, key: str = "event_id") -> DataFrame:
     """Keep ``events`` whose ``key`` occurs in ``ids``; each event at most once.
 
-    The id list is reduced to distinct values before the join, so a hot id that
-    repeats a million times in the feed becomes one row.
+    The stored events are the smaller side. If their keys can be broadcast, ids that
+    none of them has are dropped where they are read. The rest is reduced to
+    distinct values before the join, so a hot id that repeats a million times in
+    the feed becomes one row.
     """
-    distinct_ids = ids.select(key).where(F.col(key).isNotNull()).distinct()
-    return events.join(distinct_ids, key, "left_semi")
+    known = events.select(key).where(F.col(key).isNotNull())
+    ids = ids.select(key).where(F.col(key).isNotNull())
+    if is_small(known):
+        ids = ids.join(F.broadcast(known), key, "left_semi")
+    return events.join(ids.distinct(), key, "left_semi")
+
+
+def latest_position(log: DataFrame) -> DataFrame:
+    """The record with the greatest timestamp, then partition, then offset.
+
+    Its place is found from these three narrow columns; only then are the other
+    columns read, with filters that skip the rest of the log.
+    """
+    newest = log.agg(F.max(F.struct("timestamp", "partition", "offset")).alias("at")).select(
+        F.unix_micros("at.timestamp").alias("micros"), "at.partition", "at.offset"
+    ).first()
+    if newest["offset"] is None:
+        return log.limit(0)
+    here = (F.col("partition") == newest["partition"]) & (F.col("offset") == newest["offset"])
+    return log.where(here & (F.col("timestamp") == F.timestamp_micros(F.lit(newest["micros"])))).limit(1)

@@ -52,10 +52,7 @@ def dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
 def latest_record(spark: SparkSession, folder: str) -> DataFrame:
     """The newest record of the raw log: greatest timestamp, then partition, then offset."""
     session.prepare(spark)
-    raw = tables.raw_log(spark, folder)
-    return raw.orderBy(F.desc("timestamp"), F.desc("partition"), F.desc("offset")).limit(1).select(
-        "partition", "offset", "timestamp", "value"
-    )
+    return enrich.latest_position(tables.raw_log(spark, folder)).select("partition", "offset", "timestamp", "value")
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,29 @@ def raw_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_table(spark, jf.table("landed")).select("partition", "offset", "timestamp", "value", "valid")
 
 
+def landed_log_compaction(spark: SparkSession, folder: str, epochs: int = 8, fold_every: int = 2) -> DataFrame:
+    """What a running stream receives from the landed log while old epochs are folded under it.
+
+    The raw log is landed in ``epochs`` parts, in the order of its landing batches.
+    """
+    jf = _job(spark, "landed_log_compaction")
+    raw = tables.raw_log(spark, folder)
+    first, last = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
+    size = ((last or 0) - (first or 0)) // epochs + 1
+    sink = jobs.landing_sink(jf, fold_every, announced=True)
+    reader = None
+    try:
+        for epoch in range(epochs):
+            start = (first or 0) + epoch * size
+            sink(raw.where((F.col("batch_id") >= start) & (F.col("batch_id") < start + size)), epoch)
+            reader = reader or jobs.copy_landed_log(spark, jf, "received", processing_time="0 seconds")
+        reader.processAllAvailable()
+    finally:
+        if reader:
+            reader.stop()
+    return sinks.read_table(spark, jf.table("received")).select("partition", "offset", "timestamp", "value", "valid")
+
+
 def log_source(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log from its earliest record, each position once."""
     jf = _job(spark, "log_source")

@@ -1,9 +1,10 @@
 """Read queries over the stored views, and change tracking of the event table.
 
-Lookups take a view's table and their keys as DataFrames and answer with a
-semi-join, so a thousand requests cost one Spark job, and an unknown key simply
-gives no row. Few keys (by a bounded count) are broadcast, so the view is
-filtered where it is read; many keys join by shuffle.
+Lookups take a view's table and their keys as DataFrames, so a thousand requests
+cost one Spark job, and an unknown key simply gives no row. Few keys become a filter
+that reaches the view's files, which are sorted by key and carry Bloom filters once
+they are folded. More keys are joined, and adaptive execution picks the kind of join
+from the size they turn out to have.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from meetflow.schemas import EVENT_VIEW_COLUMNS
-from meetflow.sources.dimensions import bounded_broadcast
 
-# Requested keys up to this many are broadcast.
-MAX_BROADCAST_KEYS = 100_000
+# Requested keys up to this many become a filter.
+MAX_FILTER_KEYS = 1_000
 
 
 def _lookup(view: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``view`` for the requested ``keys`` (null keys ask for nothing)."""
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    return view.join(bounded_broadcast(wanted, MAX_BROADCAST_KEYS), key, "left_semi")
+    few = [r[0] for r in wanted.limit(MAX_FILTER_KEYS + 1).collect()]
+    if len(few) <= MAX_FILTER_KEYS:
+        return view.where(F.col(key).isin(few))
+    return view.join(wanted, key, "left_semi")
 
 
 def lookup_cities(cities: DataFrame, country_names: DataFrame) -> DataFrame:

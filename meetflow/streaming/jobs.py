@@ -34,12 +34,15 @@ from meetflow.operators import decode, headcount, views
 from meetflow.operators.feed import ENRICHED_COLUMNS, enriched_log
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME
 from meetflow.plans import rolling
-from meetflow.streaming import late, sinks
+from meetflow.streaming import folding, late, sinks
 from meetflow.sources.tables import spread
 from meetflow.streaming.sources import table_stream
 
 LATENESS = "1 minute"
 
+# Open epochs from which on a log or view folds its old ones.
+FOLD_EVERY = 32
+
 # The landed log: the raw log's position, time and payload, plus the validity flag.
 LANDED_SCHEMA = T.StructType([f for f in schemas.RAW_LOG.fields if f.name != "batch_id"]).add("valid", T.BooleanType())
 
@@ -94,29 +97,36 @@ def _start_stateful(df: DataFrame, writer) -> StreamingQuery:
 # -------------------------------------------------------------------- landing
 
 
-def land_raw_log(
-    log: DataFrame,
-    folder: JobFolder,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Land the raw log into ``landed``, each position once, flagging unreadable records.
-
-    ``valid`` is true when the payload, read as UTF-8 with invalid bytes
-    replaced, is one JSON object. Invalid records also go to ``quarantine``.
-    """
+def landing_sink(folder: JobFolder, fold_every: int = FOLD_EVERY, announced: bool = False) -> sinks.PositionLogSink:
+    """The sink that lands raw log records in ``landed`` and flags unreadable ones."""
 
     def flag(batch: DataFrame) -> DataFrame:
         return spread(batch).select(
             "partition", "offset", "timestamp", "value", decode.is_json_object(decode.payload_text("value")).alias("valid")
         )
 
-    sink = sinks.PositionLogSink(
+    return sinks.PositionLogSink(
         folder.table("landed"),
         transform=flag,
         quarantine=folder.table("quarantine"),
         quarantine_when=lambda: ~F.col("valid"),
+        fold_every=fold_every,
+        announced=announced,
     )
+
+
+def land_raw_log(
+    log: DataFrame,
+    folder: JobFolder,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Land the raw log into ``landed``, each position once, flagging unreadable records.
+
+    ``valid`` is true when the payload, read as UTF-8 with invalid bytes
+    replaced, is one JSON object. Invalid records also go to ``quarantine``.
+    """
+    sink = landing_sink(folder)
     writer = log.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint("landed"))
     return _trigger(writer, available_now, processing_time).start()
 
@@ -126,6 +136,17 @@ def landed_log(spark: SparkSession, folder: JobFolder) -> DataFrame:
     return table_stream(spark, folder.table("landed"), LANDED_SCHEMA)
 
 
+def copy_landed_log(spark: SparkSession, folder: JobFolder, table: str, processing_time: str | None = None) -> StreamingQuery:
+    """Follow an announced landed log into ``table``, each record once, while old epochs are folded."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(folding.epoch_path(folder.table(table), batch_id))
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDED_SCHEMA)
+    writer = folding.follow(spark, folder.table("landed"), write, schema).option("checkpointLocation", folder.checkpoint(table))
+    return _trigger(writer, True, processing_time).start()
+
+
 def append_feed(log: DataFrame, folder: JobFolder, available_now: bool = True) -> StreamingQuery:
     """Append every landed feed line to ``raw`` unchanged, copies included.
 
@@ -354,11 +375,11 @@ def country_tallies(log: DataFrame, countries: DataFrame, folder: JobFolder, ava
 
 
 VIEW_SINKS = {
-    "view_countries": lambda t: sinks.DistinctSink(t, ["country_name"]),
-    "view_cities": lambda t: sinks.DistinctSink(t, ["country_name", "group_city"]),
-    "view_events": lambda t: sinks.UpsertSink(t, ["event_id"], views.UPSERT_ORDER, views.EVENT_VALUES),
-    "view_groups": lambda t: sinks.UpsertSink(t, ["group_city", "group_id"], views.UPSERT_ORDER, ["group_name"]),
-    "view_group_events": lambda t: sinks.DistinctSink(t, ["group_id", "event_id"]),
+    "view_countries": lambda t: sinks.DistinctSink(t, ["country_name"], FOLD_EVERY),
+    "view_cities": lambda t: sinks.DistinctSink(t, ["country_name", "group_city"], FOLD_EVERY),
+    "view_events": lambda t: sinks.UpsertSink(t, ["event_id"], views.UPSERT_ORDER, views.EVENT_VALUES, FOLD_EVERY),
+    "view_groups": lambda t: sinks.UpsertSink(t, ["group_city", "group_id"], views.UPSERT_ORDER, ["group_name"], FOLD_EVERY),
+    "view_group_events": lambda t: sinks.DistinctSink(t, ["group_id", "event_id"], FOLD_EVERY),
 }
 
 
@@ -422,7 +443,7 @@ def read_view(spark: SparkSession, folder: JobFolder, name: str) -> DataFrame:
 
 
 def _answer_sink(folder: JobFolder) -> sinks.UpsertSink:
-    return sinks.UpsertSink(folder.table("answers"), ["rsvp_id"], headcount.ANSWER_ORDER, [])
+    return sinks.UpsertSink(folder.table("answers"), ["rsvp_id"], headcount.ANSWER_ORDER, [], FOLD_EVERY)
 
 
 def current_answers(records: DataFrame, folder: JobFolder, available_now: bool = True) -> StreamingQuery:

@@ -2,9 +2,9 @@
 
 Each sink writes micro-batch ``e`` into its own folder ``<table>/epoch=<e>``
 with overwrite, so replaying a batch after a failure replaces its earlier,
-possibly partial, output with the same rows. The epoch folder is the only path
-a sink ever replaces, and only the sink writes there. Readers see the union of
-the epoch folders, reduced by the table's key where a key applies.
+possibly partial, output with the same rows. Only the sink writes there. Readers see
+the union of all epochs, reduced by the table's key where a key applies. Sinks with
+``fold_every`` fold old epochs into few sorted files (``meetflow.streaming.folding``).
 
 * ``PositionLogSink``: an append-only log keyed by ``(partition, offset)``;
   a position already landed by an earlier batch is skipped.
@@ -21,30 +21,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meetflow.operators.latest import latest_per_key
+from meetflow.streaming import folding
+from meetflow.streaming.folding import EPOCH, committed, epoch_path
 
-EPOCH = "epoch"
 POSITION = ["partition", "offset"]
 
 
-def epoch_path(table: str, epoch_id: int) -> str:
-    return f"{table}/{EPOCH}={int(epoch_id)}"
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists).
-
-    Sessions without JVM access (e.g. Spark Connect) report False, so the
-    caller falls back to rewriting the output.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        return bool(marker.getFileSystem(conf).exists(marker))
-    except Exception:
-        return False
-
-
 def read_epochs(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
     """All epoch folders of ``table`` with an ``epoch`` column, or None if none exist yet.
 
@@ -60,8 +42,8 @@ def read_epochs(spark: SparkSession, table: str, schema: str | None = None) -> D
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of an epoch table, without the ``epoch`` column."""
-    df = read_epochs(spark, table)
+    """The rows of an epoch table, folded or not, without the ``epoch`` column."""
+    df = folding.read(spark, table) if folding.runs(spark, table) else read_epochs(spark, table)
     if df is None:
         raise FileNotFoundError(f"no output written yet at {table}")
     return df.drop(EPOCH)
@@ -83,7 +65,9 @@ class PositionLogSink:
 
     A replayed micro-batch whose output was already committed is left as it
     is, so streams reading the log table never see its files twice; an output
-    cut short by a failure is rewritten.
+    cut short by a failure is rewritten. With ``fold_every``, old epochs are folded
+    once more than that many are open, which bounds what a micro-batch lists.
+    ``announced`` logs can be followed across that (``folding.follow``).
     """
 
     def __init__(
@@ -92,24 +76,31 @@ class PositionLogSink:
         transform: Callable[[DataFrame], DataFrame] | None = None,
         quarantine: str | None = None,
         quarantine_when: Callable[[], object] | None = None,
+        fold_every: int | None = None,
+        announced: bool = False,
     ):
         self.table = table
         self.transform = transform
         self.quarantine = quarantine
         self.quarantine_when = quarantine_when
+        self.fold_every, self.announced = fold_every, announced
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         target = epoch_path(self.table, epoch_id)
+        folded = folding.runs(spark, self.table) if self.fold_every else []
+        if folded and epoch_id <= folded[-1][1]:
+            return
         if committed(spark, target):
-            self._quarantine(spark, target, epoch_id)
+            self._finish(spark, target, epoch_id, replayed=True)
             return
         rows = self.transform(batch) if self.transform else batch
         rows = rows.dropDuplicates(POSITION).persist()
         try:
             ranges = _position_ranges(rows)
             new = rows
-            landed = read_epochs(spark, self.table, schema="partition int, offset bigint")
+            position = "partition int, offset bigint"
+            landed = folding.read(spark, self.table, position) if self.fold_every else read_epochs(spark, self.table, position)
             if landed is not None and ranges:
                 in_range = reduce(
                     lambda a, b: a | b,
@@ -120,7 +111,13 @@ class PositionLogSink:
             new.sortWithinPartitions(*POSITION).write.mode("overwrite").parquet(target)
         finally:
             rows.unpersist()
+        self._finish(spark, target, epoch_id)
+
+    def _finish(self, spark: SparkSession, target: str, epoch_id: int, replayed: bool = False) -> None:
         self._quarantine(spark, target, epoch_id)
+        if self.announced:
+            folding.announce(spark, self.table, epoch_id, replayed)
+        folding.fold_if_due(spark, self.table, self.fold_every, POSITION)
 
     def _quarantine(self, spark: SparkSession, target: str, epoch_id: int) -> None:
         if self.quarantine is None:
@@ -135,20 +132,25 @@ class UpsertSink:
 
     Each epoch stores its own latest row per key; ``read`` reduces
     across epochs, so the order in which batches arrive, or a replay, cannot
-    change what readers see.
+    change what readers see. Folding keeps one row per key, so the table stays
+    as small as its keys, however many batches it took.
     """
 
-    def __init__(self, table: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]):
+    def __init__(self, table: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], fold_every: int | None = None):
         self.table, self.keys, self.order, self.values = table, list(keys), list(order), list(values)
+        self.fold_every = fold_every
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order, self.values)
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        reduced = latest_per_key(batch, self.keys, self.order, self.values)
-        reduced.write.mode("overwrite").parquet(epoch_path(self.table, epoch_id))
+        self._reduce(batch).write.mode("overwrite").parquet(epoch_path(self.table, epoch_id))
+        folding.fold_if_due(batch.sparkSession, self.table, self.fold_every, self.keys, self._reduce)
 
     __call__ = write
 
     def read(self, spark: SparkSession, keep_order: bool = False) -> DataFrame:
-        rows = latest_per_key(read_table(spark, self.table), self.keys, self.order, self.values)
+        rows = self._reduce(read_table(spark, self.table))
         return rows if keep_order else rows.drop(*self.order)
 
 
@@ -176,14 +178,15 @@ def compact_upserts(
 class DistinctSink:
     """Keyed set: each epoch stores its distinct keys; readers take the union."""
 
-    def __init__(self, table: str, keys: Sequence[str]):
-        self.table, self.keys = table, list(keys)
+    def __init__(self, table: str, keys: Sequence[str], fold_every: int | None = None):
+        self.table, self.keys, self.fold_every = table, list(keys), fold_every
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*self.keys)
         for k in self.keys:
             rows = rows.where(F.col(k).isNotNull())
         rows.distinct().write.mode("overwrite").parquet(epoch_path(self.table, epoch_id))
+        folding.fold_if_due(batch.sparkSession, self.table, self.fold_every, self.keys, lambda r: r.select(*self.keys).distinct())
 
     __call__ = write
 
