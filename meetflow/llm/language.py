@@ -21,13 +21,13 @@ from meetflow.llm.ngrams import Texts, gram_counts, suffix
 from meetflow.llm.shared import cut
 
 SIZE = 4
+# Slots of a filter: at least 2^21, and eight for each n-gram of the largest language.
 SLOTS_LOG2 = 21
+SLOTS_PER_GRAM = 8
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 # An n-gram belongs to a language if it is at least this part as frequent there
 # as in the language where it is most frequent.
 TYPICAL = 0.3
-# Most frequent n-grams of a language that its filter holds.
-MAX_GRAMS = 200_000
 UNKNOWN = "und"
 
 
@@ -39,7 +39,8 @@ class LanguageFilter:
 
     def contained(self, grams: np.ndarray) -> list[np.ndarray]:
         """For every 64 languages, the bits of those that contain each n-gram."""
-        slots = [((grams * np.uint64(h)) >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64) for h in HASHES]
+        bits = self.slices.shape[1].bit_length() - 1
+        slots = [((grams * np.uint64(h)) >> np.uint64(64 - bits)).astype(np.int64) for h in HASHES]
         return [row[slots[0]] & row[slots[1]] for row in self.slices]
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -66,18 +67,23 @@ class LanguageFilter:
 def build_filter(grams: dict[str, np.ndarray]) -> LanguageFilter:
     """Filters from the packed n-grams of each language."""
     languages = sorted(grams)
-    slices = np.zeros((-(-len(languages) // 64) or 1, 1 << SLOTS_LOG2), np.uint64)
+    bits = max(SLOTS_LOG2, (SLOTS_PER_GRAM * max(map(len, grams.values()), default=0)).bit_length())
+    slices = np.zeros((-(-len(languages) // 64) or 1, 1 << bits), np.uint64)
     filled = []
     for i, name in enumerate(languages):
         bit = np.uint64(1) << np.uint64(i % 64)
         for h in HASHES:
-            slices[i // 64, (grams[name] * np.uint64(h)) >> np.uint64(64 - SLOTS_LOG2)] |= bit
-        filled.append(np.count_nonzero(slices[i // 64] & bit) / (1 << SLOTS_LOG2))
+            slices[i // 64, (grams[name] * np.uint64(h)) >> np.uint64(64 - bits)] |= bit
+        filled.append(np.count_nonzero(slices[i // 64] & bit) / (1 << bits))
     return LanguageFilter(languages, slices, np.array(filled) ** len(HASHES))
 
 
-def train(labelled: DataFrame, typical: float = TYPICAL, max_grams: int = MAX_GRAMS) -> LanguageFilter:
-    """Filters from all rows of ``labelled`` (``text``, ``lang``) with a language."""
+def train(labelled: DataFrame, typical: float = TYPICAL) -> LanguageFilter:
+    """Filters from all rows of ``labelled`` (``text``, ``lang``) with a language.
+
+    They hold every typical n-gram. As an n-gram has ``SIZE`` bytes at most, a
+    language has no more of them than its alphabet allows.
+    """
     counts = cut(gram_counts(labelled.where("lang is not null").select(F.col("lang").alias("kind"), "text"), SIZE))
     totals = counts.groupBy("kind").agg(F.sum("n").alias("total"))
     rates = counts.join(F.broadcast(totals), "kind").withColumn("rate", F.col("n") / F.col("total"))
@@ -89,7 +95,7 @@ def train(labelled: DataFrame, typical: float = TYPICAL, max_grams: int = MAX_GR
     )
     found = {}
     for row in totals.select("kind").orderBy("kind").collect():  # one row for each language
-        own = typical_grams.where(F.col("kind") == row["kind"]).orderBy(F.desc("n"), "gram").limit(max_grams).select("gram")
+        own = typical_grams.where(F.col("kind") == row["kind"]).select("gram")
         found[row["kind"]] = own.toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
     return build_filter(found)
 

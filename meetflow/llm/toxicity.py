@@ -27,11 +27,10 @@ from meetflow.llm.shared import cut
 
 ORDER = 6
 DISCOUNT = 0.75
-# Labelled documents, at most, that a model learns from.
+# Labelled documents, at most, that a model learns from. This also bounds the n-grams
+# it holds: they lie within words, so there are about as many as different words.
 MAX_LABELLED = 60_000
-# Most frequent n-grams a model keeps (24 bytes each); others count by their endings.
-MAX_GRAMS = 1_000_000
-# Labelled texts, at most, that turn likelihoods into a probability.
+# Different labelled texts, at most, that turn likelihoods into a probability.
 CALIBRATION_TEXTS = 4_000
 # Times a word must occur in toxic texts to have a ratio, and counts it gets from both classes.
 MIN_WORDS, SHARED = 3, 2.0
@@ -165,19 +164,19 @@ def word_ratios(toxic: np.ndarray, ordinary: np.ndarray, all_toxic: int, all_ord
     return np.log((toxic + SHARED * part) / all_toxic) - np.log((ordinary + SHARED * (1 - part)) / all_ordinary)
 
 
-def _columns(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``most`` frequent n-grams, sorted, and their counts."""
-    table = counts.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(most).toPandas()
+def _columns(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of a bounded set of texts, sorted, and their counts."""
+    table = counts.toPandas()
     grams = table["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], table["toxic"].to_numpy()[order], table["ordinary"].to_numpy()[order]
 
 
-def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> Model:
+def train(labelled: DataFrame, order: int = ORDER, calibration_texts: int = CALIBRATION_TEXTS) -> Model:
     """Fit a model to ``labelled``: ``text`` and ``toxic`` (1, 0; null is ignored).
 
     Counts come from three quarters of the rows, chosen by the text's hash; of
-    the others, up to ``calibration_texts`` fit the final probability. Without
+    the others, up to ``calibration_texts`` and their copies fit the final probability. Without
     examples of both classes every text scores 0.
     """
     rows = labelled.where("toxic in (0, 1) and text is not null")
@@ -189,16 +188,18 @@ def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, c
 
     counts = cut(counts)
     grams, toxic, ordinary = _columns(
-        counts.groupBy("gram").agg(of("1").alias("toxic"), of("0").alias("ordinary")).where("toxic + ordinary > 0"), max_grams
+        counts.groupBy("gram").agg(of("1").alias("toxic"), of("0").alias("ordinary")).where("toxic + ordinary > 0")
     )
     if not toxic.any() or not ordinary.any():
         return Model([], [])
     model = kneser_ney(grams, np.stack([toxic, ordinary], 1), order=order)
     by_word = counts.groupBy("gram").agg(of("1" + WORDS).alias("toxic"), of("0" + WORDS).alias("ordinary"))
     total = by_word.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    model.words, toxic, ordinary = _columns(by_word.where(F.col("toxic") >= MIN_WORDS), max_grams)
+    model.words, toxic, ordinary = _columns(by_word.where(F.col("toxic") >= MIN_WORDS))
     model.word_ratios = word_ratios(toxic, ordinary, *total)
-    sample = rows.where(fold == 0).select("toxic", "text", F.xxhash64("text").alias("h")).orderBy("h").limit(calibration_texts).select("toxic", "text")
+    hashed = rows.where(fold == 0).select("toxic", "text", F.xxhash64("text").alias("h"))
+    # drawn by hash alone, so that the texts stay where they are
+    sample = hashed.join(F.broadcast(hashed.select("h").distinct().orderBy("h").limit(calibration_texts)), "h").select("toxic", "text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -297,3 +297,13 @@ def test_languages_are_told_apart(spark):
     asked = documents(spark, ["They were with the others", "die schönen häuser", "avec les amis", None, "123 !"])
     got = [r["lang_pred"] for r in language.identify(asked, filters).orderBy("doc_id").collect()]
     assert got == ["en", "de", "fr", "und", "und"]
+
+
+def test_language_filters_grow_with_their_ngrams(monkeypatch):
+    monkeypatch.setattr(language, "SLOTS_LOG2", 4)
+    rng = np.random.default_rng(8)
+    grams = {name: rng.integers(1, 1 << 32, n).astype(np.uint64) for name, n in (("a", 5_000), ("b", 50), ("c", 0))}
+    filters = language.build_filter(grams)
+    for i, name in enumerate(filters.languages):
+        assert (filters.contained(grams[name])[0] >> np.uint64(i) & np.uint64(1)).all()
+    assert filters.false_positives.max() < 0.05
