@@ -76,10 +76,10 @@ class Encoder:
         self.words = Known(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
-        normalizer = None if word.isascii() else self.tokenizer.normalizer
-        if normalizer and normalizer.normalize_str(word) != word:
-            return self._encode(word)
-        return b"".join(map(self.pieces.__getitem__, BOUNDARY.split(word)))
+        parts, normalizer = BOUNDARY.split(word), self.tokenizer.normalizer
+        if len(parts) > 1 and not word.isascii() and normalizer and normalizer.normalize_str(word) != word:
+            parts = [word]
+        return b"".join(map(self.pieces.__getitem__, parts))
 
     def _encode(self, text: str) -> bytes:
         return struct.pack(f"<{len(ids := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids)
