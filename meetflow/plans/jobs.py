@@ -19,7 +19,7 @@ from meetflow.operators.latest import latest_per_key
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, hourly, slide, window_bounds
 from meetflow.plans import answers, catalog, lookups, reports, rolling
 from meetflow.sources import tables
-from meetflow.streaming import jobs, late, sinks
+from meetflow.streaming import jobs, late, refresh, sinks
 from meetflow.streaming.jobs import JobFolder, run_until_caught_up
 from meetflow.streaming.sources import dataset_stream
 
@@ -49,6 +49,14 @@ def _enriched_feed(spark: SparkSession, folder: str, jf: JobFolder, countries: D
     return jobs.enriched_feed(spark, jf)
 
 
+def _log_parts(raw: DataFrame, parts: int) -> list[DataFrame]:
+    """The raw log in ``parts`` runs of landing batches, in their order."""
+    first, last = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
+    size = ((last or 0) - (first or 0)) // parts + 1
+    starts = [(first or 0) + part * size for part in range(parts)]
+    return [raw.where((F.col("batch_id") >= start) & (F.col("batch_id") < start + size)) for start in starts]
+
+
 # ------------------------------------------------------------ log and landing
 
 
@@ -65,15 +73,11 @@ def landed_log_compaction(spark: SparkSession, folder: str, epochs: int = 8, fol
     The raw log is landed in ``epochs`` parts, in the order of its landing batches.
     """
     jf = _job(spark, "landed_log_compaction")
-    raw = tables.raw_log(spark, folder)
-    first, last = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
-    size = ((last or 0) - (first or 0)) // epochs + 1
     sink = jobs.landing_sink(jf, fold_every, announced=True)
     reader = None
     try:
-        for epoch in range(epochs):
-            start = (first or 0) + epoch * size
-            sink(raw.where((F.col("batch_id") >= start) & (F.col("batch_id") < start + size)), epoch)
+        for epoch, part in enumerate(_log_parts(tables.raw_log(spark, folder), epochs)):
+            sink(part, epoch)
             reader = reader or jobs.copy_landed_log(spark, jf, "received", processing_time="0 seconds")
         reader.processAllAvailable()
     finally:
@@ -82,6 +86,22 @@ def landed_log_compaction(spark: SparkSession, folder: str, epochs: int = 8, fol
     return sinks.read_table(spark, jf.table("received")).select("partition", "offset", "timestamp", "value", "valid")
 
 
+def country_activity_refresh_job(spark: SparkSession, folder: str, refreshes: int = 4, fold_every: int = 2) -> DataFrame:
+    """RSVPs and top topic per country and six-hour window, refreshed as the log grows.
+
+    The log arrives in ``refreshes`` parts, in the order of its landing batches. Each
+    refresh reads only the records that its part adds to the landed log.
+    """
+    jf = _job(spark, "country_activity")
+    countries = tables.countries(spark, folder)
+    landing = jobs.landing_sink(jf, fold_every)
+    activity = refresh.CountryActivity(jf.table("country_activity"), fold_every)
+    for epoch, part in enumerate(_log_parts(tables.raw_log(spark, folder), refreshes)):
+        landing(part, epoch)
+        activity(enriched_log(jobs.landed_epoch(spark, jf, epoch), countries), epoch)
+    return activity.read(spark)
+
+
 def log_source(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log from its earliest record, each position once."""
     jf = _job(spark, "log_source")

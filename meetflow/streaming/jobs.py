@@ -115,6 +115,11 @@ def landing_sink(folder: JobFolder, fold_every: int = FOLD_EVERY, announced: boo
     )
 
 
+def landed_epoch(spark: SparkSession, folder: JobFolder, epoch_id: int) -> DataFrame:
+    """The records that one epoch added to the landed log, folded since or not."""
+    return folding.read(spark, folder.table("landed"), epochs=[epoch_id]).drop(folding.EPOCH)
+
+
 def land_raw_log(
     log: DataFrame,
     folder: JobFolder,

@@ -8,9 +8,10 @@ was published.
 ``HourlyTallySink`` applies this rule in ``foreachBatch``. A micro-batch may hold
 any number of whole landing batches, in ascending order: its records are first
 reduced to one tally for each landing batch, hour and key, and the rule needs
-nothing else. Tallies are stored for each epoch together with the greatest record
-time so far, so a restart goes on where the last epoch ended, and a replayed
-epoch rewrites the same rows.
+nothing else. Each epoch leaves a snapshot for the next one: the hours that are
+still open and the greatest record time so far. An epoch reads the snapshot before
+it and its own tallies, however long the stream has run; a restart goes on from the
+last snapshot, and a replayed epoch rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Window
 
 from meetflow.operators.windows import hour_start, hours
 from meetflow.sources.dimensions import bounded_broadcast
-from meetflow.streaming.sinks import EPOCH, epoch_path, read_epochs
+from meetflow.streaming.sinks import epoch_path
 
 # Landing batches in one micro-batch up to which their closing times are broadcast.
 MAX_BATCHES_BROADCAST = 1_000_000
@@ -62,7 +63,8 @@ class HourlyTallySink:
     """Keep tallies in ``table`` and append each hour to ``published`` once it closes.
 
     ``transform`` turns log rows into the rows to count (with ``keys``). Without
-    ``published`` only the tallies are kept.
+    ``published`` only the tallies are kept. Snapshots lie beside the table, in
+    ``<table>.open``; only the newest one is needed.
     """
 
     def __init__(
@@ -76,37 +78,50 @@ class HourlyTallySink:
         self.table, self.published, self.keys = table, published, list(keys)
         self.transform, self.lateness = transform, lateness
 
-    def _newest(self, spark: SparkSession, epoch_id: int) -> int | None:
-        """Greatest record time (epoch microseconds) that epochs before ``epoch_id`` saw."""
-        stored = read_epochs(spark, self.table, schema="newest timestamp") if epoch_id else None
-        if stored is None:
-            return None
-        return stored.where(F.col(EPOCH) < epoch_id).agg(F.unix_micros(F.max("newest"))).first()[0]
+    def _snapshot(self, epoch_id: int) -> str:
+        return epoch_path(f"{self.table}.open", epoch_id)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        before = self._newest(spark, epoch_id)
-        newest_before = F.timestamp_micros(F.lit(before).cast("long"))
+        earlier = spark.read.parquet(self._snapshot(epoch_id - 1)) if epoch_id else None
+        before = _newest(earlier) if earlier is not None else None
         tallies = tally(self.transform(batch) if self.transform else batch, self.keys).persist()
         try:
-            marked = mark_late(tallies, newest_before, self.lateness)
+            marked = mark_late(tallies, _time(before), self.lateness)
             marked.write.mode("overwrite").parquet(epoch_path(self.table, epoch_id))
         finally:
             tallies.unpersist()
+        written = spark.read.schema(marked.schema).parquet(epoch_path(self.table, epoch_id))
+        after = _newest(written)
+        self._close_hours(spark, earlier, written, _time(before if after is None else after), epoch_id)
+
+    def _close_hours(self, spark: SparkSession, earlier: DataFrame | None, written: DataFrame, newest: Column, epoch_id: int) -> None:
+        """Publish the hours that ``newest`` closes and carry the others on."""
+        hour = ["hour_start", *self.keys]
+        counts = written.where("not late").select(*hour, "record_count")
+        if earlier is not None:
+            counts = counts.unionByName(earlier.where("hour_start is not null").select(*hour, "record_count"))
+        end = F.col("hour_start") + hours(1)
+        closes = F.coalesce(end <= newest - F.expr(f"INTERVAL {self.lateness}"), F.lit(False))
+        # the row without an hour keeps the record time when no hour is open
+        clock = spark.range(1).select(newest.alias("newest"))
+        carried = counts.limit(0)
         if self.published:
-            self._publish(spark, epoch_id, newest_before)
-
-    def _publish(self, spark: SparkSession, epoch_id: int, newest_before: Column) -> None:
-        stored = spark.read.parquet(self.table).where(F.col(EPOCH) <= epoch_id)
-        after = F.timestamp_micros(F.lit(self._newest(spark, epoch_id + 1)).cast("long"))
-        allowed, end = F.expr(f"INTERVAL {self.lateness}"), F.col("hour_start") + hours(1)
-        closes = (end <= after - allowed) & F.coalesce(end > newest_before - allowed, F.lit(True))
-        hourly = (
-            stored.where(closes & ~F.col("late"))
-            .groupBy("hour_start", end.alias("hour_end"), *self.keys)
-            .agg(F.sum("record_count").alias("record_count"))
-        )
-        hourly.write.mode("overwrite").parquet(epoch_path(self.published, epoch_id))
+            hourly = counts.groupBy(*hour).agg(F.sum("record_count").alias("record_count"))
+            closed = hourly.where(closes).select("hour_start", end.alias("hour_end"), *self.keys, "record_count")
+            closed.write.mode("overwrite").parquet(epoch_path(self.published, epoch_id))
+            carried = hourly.where(~closes)
+        carried = carried.unionByName(clock, allowMissingColumns=True)
+        carried.coalesce(1).write.mode("overwrite").parquet(self._snapshot(epoch_id))
+
+
+def _newest(rows: DataFrame) -> int | None:
+    """Greatest record time in epoch microseconds, or None."""
+    return rows.agg(F.unix_micros(F.max("newest"))).first()[0]
+
+
+def _time(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def dropped_as_late(tallies: DataFrame) -> DataFrame:
