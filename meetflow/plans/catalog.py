@@ -16,10 +16,10 @@ from meetflow import session
 from meetflow.functions.json import rows_to_json
 from meetflow.functions.maps import entry_map, merge_count_maps, merge_set_maps
 from meetflow.functions.text import clock_label, epoch_ms_to_text, iso_millis
-from meetflow.operators import decode, enrich, views
+from meetflow.operators import decode, enrich, related, views
 from meetflow.operators.feed import enriched_records, flat_records
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, slide, window_bounds
-from meetflow.plans import approx, lookups, reports, rolling
+from meetflow.plans import approx, lookups, reports, rolling, trends
 from meetflow.sources import dimensions, tables
 
 US = "us"
@@ -311,3 +311,16 @@ def approx_distinct_events_per_country(spark: SparkSession, folder: str) -> Data
 def approx_top_topics_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Topics with at least 1% of a country's mentions, with estimated counts."""
     return approx.approx_top_topics_per_country(_feed(spark, folder))
+
+
+# ------------------------------------------------------------- recommendations
+
+
+def related_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten groups whose members overlap most with each group's own."""
+    return related.related_groups(_records(spark, folder))
+
+
+def rising_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and country, the ten topics whose share of mentions grew most against the week before."""
+    return trends.rising_topics(_feed(spark, folder))

@@ -50,6 +50,8 @@ QUERIES = {
     "entry_maps": catalog.entry_maps,
     "merge_count_maps": catalog.merge_count_maps_query,
     "merge_set_maps": catalog.merge_set_maps_query,
+    "related_groups_job": catalog.related_groups,
+    "rising_topics_job": catalog.rising_topics,
     "upsert_sink": jobs.upsert_sink,
     "event_view_merge_job": jobs.event_view_merge_job,
 }
