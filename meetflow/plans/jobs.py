@@ -251,6 +251,14 @@ def event_headcount_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(jf.table("headcounts"))
 
 
+def event_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What every event's stored details were at any moment, and from when to when."""
+    jf = _job(spark, "event_history")
+    run_until_caught_up(jobs.event_history(_records_stream(spark, folder), tables.countries(spark, folder), jf))
+    jobs.read_event_history(spark, jf).write.parquet(jf.table("history"))
+    return spark.read.parquet(jf.table("history"))
+
+
 def views_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the five keyed views current from the raw log; returns the event view."""
     jf = _job(spark, "views_refresh")

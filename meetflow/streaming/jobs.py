@@ -31,10 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meetflow import schemas, session
 from meetflow.operators import decode, headcount, views
-from meetflow.operators.feed import ENRICHED_COLUMNS, enriched_log
+from meetflow.operators.feed import ENRICHED_COLUMNS, enriched_log, enriched_records
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME
 from meetflow.plans import rolling
-from meetflow.streaming import folding, late, sinks
+from meetflow.streaming import folding, history, late, sinks
 from meetflow.sources.tables import spread
 from meetflow.streaming.sources import table_stream
 
@@ -465,3 +465,20 @@ def current_answers(records: DataFrame, folder: JobFolder, available_now: bool =
 def read_answers(spark: SparkSession, folder: JobFolder) -> DataFrame:
     """The current answer of every RSVP, over all batches written."""
     return _answer_sink(folder).read(spark, keep_order=True)
+
+
+def event_history(records: DataFrame, countries: DataFrame, folder: JobFolder, available_now: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Keep the history of event details of the decoded feed (see ``read_event_history``)."""
+    sink = history.EventHistory(folder.table("event_history"), FOLD_EVERY)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        sink(enriched_records(batch, countries), epoch_id)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", folder.checkpoint("event_history"))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_event_history(spark: SparkSession, folder: JobFolder) -> DataFrame:
+    """Every run of equal details of each event, over all batches written."""
+    return history.EventHistory(folder.table("event_history")).read(spark)
