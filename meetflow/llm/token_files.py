@@ -65,22 +65,39 @@ class Encoder:
     letter can turn into two characters, the last of which goes with the
     punctuation. A text with a special token's name in any case
     is encoded whole, and so is one with a character that only Python takes for
-    white space."""
+    white space. Words of a-z alone, which are most, go straight to the tokenizer's
+    model if its other steps leave them alone."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.whole = [*(t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()), *"\x1c\x1d\x1e\x1f"]
-        self.pieces = Known(self._encode)
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.normalize = steps[0].normalize_str if steps[0] else str
+        self.split = steps[1].pre_tokenize_str if steps[1] else lambda text: [(text, None)]
+        self.tokenize, letters = self.tokenizer.model.tokenize, "abcdefghijklmnopqrstuvwxyz"
+        # whether a word of a-z reaches the model as it is
+        self.direct = [part for part, _ in self.split(self.normalize(letters))] == [letters]
+        self.pieces = Known(self._encode_piece)
         self.words = Known(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
-        parts, normalizer = BOUNDARY.split(word), self.tokenizer.normalizer
-        if len(parts) > 1 and not word.isascii() and normalizer and normalizer.normalize_str(word) != word:
+        if word.isalpha():
+            return self.pieces[word]
+        parts = BOUNDARY.split(word)
+        if len(parts) > 1 and not word.isascii() and self.normalize(word) != word:
             parts = [word]
         return b"".join(map(self.pieces.__getitem__, parts))
 
+    def _encode_piece(self, piece: str) -> bytes:
+        """The tokenizer's steps one by one, which is cheaper for a word than a whole call."""
+        if self.direct and piece.isascii() and piece.isalpha():
+            ids = [token.id for token in self.tokenize(piece)]
+        else:
+            ids = [token.id for part, _ in self.split(self.normalize(piece)) for token in self.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _encode(self, text: str) -> bytes:
         return struct.pack(f"<{len(ids := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids)
 
