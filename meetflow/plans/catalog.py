@@ -16,7 +16,7 @@ from meetflow import session
 from meetflow.functions.json import rows_to_json
 from meetflow.functions.maps import entry_map, merge_count_maps, merge_set_maps
 from meetflow.functions.text import clock_label, epoch_ms_to_text, iso_millis
-from meetflow.operators import decode, enrich, related, views
+from meetflow.operators import decode, enrich, nearby, related, views
 from meetflow.operators.feed import enriched_records, flat_records
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, slide, window_bounds
 from meetflow.plans import approx, lookups, reports, rolling, trends
@@ -324,3 +324,8 @@ def related_groups(spark: SparkSession, folder: str) -> DataFrame:
 def rising_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and country, the ten topics whose share of mentions grew most against the week before."""
     return trends.rising_topics(_feed(spark, folder))
+
+
+def nearby_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other events within a week of each event."""
+    return nearby.nearby_events(nearby.event_places(_records(spark, folder)))

@@ -8,22 +8,26 @@ Streams read the dataset folder's Parquet tables as file streams.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from meetflow import schemas, session
 from meetflow.functions.maps import entry_map
 from meetflow.functions.text import iso_millis
 from meetflow.operators import headcount, views
+from meetflow.operators.feed_schema import feed_schema
 from meetflow.operators.feed import enriched_log, enriched_records, flat_records
 from meetflow.operators.latest import latest_per_key
 from meetflow.operators.windows import BUCKET_END, EVENT_TIME, bucket_bounds, hourly, slide, window_bounds
-from meetflow.plans import answers, catalog, lookups, reports, rolling
+from meetflow.plans import answers, catalog, forecast, lookups, reports, rolling
 from meetflow.sources import tables
-from meetflow.streaming import jobs, late, refresh, sinks
+from meetflow.streaming import erasure, folding, jobs, late, refresh, sinks
 from meetflow.streaming.jobs import JobFolder, run_until_caught_up
 from meetflow.streaming.sources import dataset_stream
 
 LATENESS = jobs.LATENESS
+DAY = dt.timedelta(days=1)
 
 
 def _job(spark: SparkSession, name: str) -> JobFolder:
@@ -102,6 +106,53 @@ def country_activity_refresh_job(spark: SparkSession, folder: str, refreshes: in
     return activity.read(spark)
 
 
+def member_erasure_job(spark: SparkSession, folder: str, requests: DataFrame, parts: int = 3) -> DataFrame:
+    """The landed log after the members in ``requests`` (``member_id``) were erased from it.
+
+    The log is landed in ``parts`` parts and, after the erasure, once more: erased
+    records don't come back. The files that held them are deleted.
+    """
+    jf = _job(spark, "member_erasure")
+    log = jf.table("landed")
+    # a quarantine would hold copies of what has to go
+    landing = jobs.landing_sink(jf, quarantine=False)
+    raw = tables.raw_log(spark, folder)
+    for epoch, part in enumerate(_log_parts(raw, parts)):
+        landing(part, epoch)
+    requests.select("member_id").distinct().write.parquet(jf.table("erasure_requests"))
+    erasure.erase(spark, log, spark.read.parquet(jf.table("erasure_requests")), jf.table("erased_positions"))
+    for path in folding.retired(spark, log):  # all written above, in this job's own new folder
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    landing(raw, parts)
+    return erasure.records(spark, log).select("partition", "offset", "timestamp", "value")
+
+
+def feed_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type in the raw log, and whether the decoding schema knows the field."""
+    jf = _job(spark, "feed_schema")
+    _land(spark, folder, jf)
+    return feed_schema(sinks.read_table(spark, jf.table("landed")))
+
+
+def country_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast RSVPs per country and hour, tested on the last seven full days.
+
+    The forecast for the seven days after the feed is written as the table
+    ``coming_week`` in the job's folder.
+    """
+    jf = _job(spark, "country_forecast")
+    feed = enriched_records(tables.records(spark, folder), tables.countries(spark, folder))
+    forecast.hourly_counts(feed).write.parquet(jf.table("hourly"))
+    hourly = spark.read.parquet(jf.table("hourly"))
+    newest = forecast.last_day(hourly)
+    if newest is None:
+        return hourly.select("hour_start", "country_name", F.lit(0.0).alias("forecast"), "rsvp_count")
+    complete = hourly.where(F.col("hour_start") < F.lit(newest))
+    forecast.forecast(complete, newest, days=8).where(F.col("hour_start") >= F.lit(newest + DAY)).write.parquet(jf.table("coming_week"))
+    return forecast.tested(hourly, newest)
+
+
 def log_source(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log from its earliest record, each position once."""
     jf = _job(spark, "log_source")

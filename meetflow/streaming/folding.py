@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 EPOCH = "epoch"
 
-Run = tuple[int, int]  # first and last epoch
+Run = tuple[int, ...]  # first and last epoch, then the edition if the run was rewritten
 
 
 def epoch_path(table: str, epoch_id: int) -> str:
@@ -33,7 +33,11 @@ def epoch_path(table: str, epoch_id: int) -> str:
 
 
 def run_path(table: str, run: Run) -> str:
-    return f"{table}.folded/{run[0]}-{run[1]}"
+    return f"{table}.folded/{'-'.join(map(str, run))}"
+
+
+def _edition(run: Run) -> int:
+    return run[2] if len(run) > 2 else 0
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -61,7 +65,7 @@ def _all_runs(spark: SparkSession, table: str) -> list[Run]:
 def runs(spark: SparkSession, table: str) -> list[Run]:
     """The runs that readers take, oldest first: together they hold every folded epoch once."""
     chosen: list[Run] = []
-    for run in sorted(_all_runs(spark, table), key=lambda r: (-r[1], r[0])):
+    for run in sorted(_all_runs(spark, table), key=lambda r: (-r[1], r[0], -_edition(r))):
         if (not chosen or run[1] == chosen[-1][0] - 1) and committed(spark, run_path(table, run)):
             chosen.append(run)
     return chosen[::-1]
@@ -122,12 +126,23 @@ def fold(
     rows = read(spark, table, epochs=range(first, last + 1))
     if reduce:
         rows = reduce(rows).withColumn(EPOCH, F.lit(last))
+    _write_run(table, (first, last), rows, keys)
+    return first, last
+
+
+def rewrite(spark: SparkSession, table: str, run: Run, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> Run:
+    """Write ``run`` anew with its rows changed; readers take the new edition from then on."""
+    edition = (run[0], run[1], _edition(run) + 1)
+    _write_run(table, edition, change(spark.read.parquet(run_path(table, run))), keys)
+    return edition
+
+
+def _write_run(table: str, run: Run, rows: DataFrame, keys: Sequence[str]) -> None:
     writer = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite")
     writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the keys of a file
     for key in keys:
         writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
-    writer.parquet(run_path(table, (first, last)))
-    return first, last
+    writer.parquet(run_path(table, run))
 
 
 def fold_if_due(spark: SparkSession, table: str, every: int | None, keys: Sequence[str], reduce=None) -> None:

@@ -97,8 +97,11 @@ def _start_stateful(df: DataFrame, writer) -> StreamingQuery:
 # -------------------------------------------------------------------- landing
 
 
-def landing_sink(folder: JobFolder, fold_every: int = FOLD_EVERY, announced: bool = False) -> sinks.PositionLogSink:
-    """The sink that lands raw log records in ``landed`` and flags unreadable ones."""
+def landing_sink(folder: JobFolder, fold_every: int = FOLD_EVERY, announced: bool = False, quarantine: bool = True) -> sinks.PositionLogSink:
+    """The sink that lands raw log records in ``landed`` and flags unreadable ones.
+
+    These are copied to ``quarantine`` too, unless that is turned off.
+    """
 
     def flag(batch: DataFrame) -> DataFrame:
         return spread(batch).select(
@@ -108,7 +111,7 @@ def landing_sink(folder: JobFolder, fold_every: int = FOLD_EVERY, announced: boo
     return sinks.PositionLogSink(
         folder.table("landed"),
         transform=flag,
-        quarantine=folder.table("quarantine"),
+        quarantine=folder.table("quarantine") if quarantine else None,
         quarantine_when=lambda: ~F.col("valid"),
         fold_every=fold_every,
         announced=announced,
