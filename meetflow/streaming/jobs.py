@@ -43,6 +43,9 @@ LATENESS = "1 minute"
 # Open epochs from which on a log or view folds its old ones.
 FOLD_EVERY = 32
 
+# An erased record leaves its position in the landed log, without a time.
+NOT_ERASED = "timestamp is not null"
+
 # The landed log: the raw log's position, time and payload, plus the validity flag.
 LANDED_SCHEMA = T.StructType([f for f in schemas.RAW_LOG.fields if f.name != "batch_id"]).add("valid", T.BooleanType())
 
@@ -119,8 +122,8 @@ def landing_sink(folder: JobFolder, fold_every: int = FOLD_EVERY, announced: boo
 
 
 def landed_epoch(spark: SparkSession, folder: JobFolder, epoch_id: int) -> DataFrame:
-    """The records that one epoch added to the landed log, folded since or not."""
-    return folding.read(spark, folder.table("landed"), epochs=[epoch_id]).drop(folding.EPOCH)
+    """The records that one epoch added to the landed log, folded since or not, without erased ones."""
+    return folding.read(spark, folder.table("landed"), epochs=[epoch_id]).drop(folding.EPOCH).where(NOT_ERASED)
 
 
 def land_raw_log(
@@ -148,7 +151,7 @@ def copy_landed_log(spark: SparkSession, folder: JobFolder, table: str, processi
     """Follow an announced landed log into ``table``, each record once, while old epochs are folded."""
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(folding.epoch_path(folder.table(table), batch_id))
+        rows.where(NOT_ERASED).write.mode("overwrite").parquet(folding.epoch_path(folder.table(table), batch_id))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDED_SCHEMA)
     writer = folding.follow(spark, folder.table("landed"), write, schema).option("checkpointLocation", folder.checkpoint(table))

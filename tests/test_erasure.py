@@ -10,7 +10,7 @@ import pytest
 from meetflow import session
 from meetflow.plans import jobs as plan_jobs
 from meetflow.sources import tables
-from meetflow.streaming import erasure, folding, jobs
+from meetflow.streaming import erasure, folding, jobs, sinks
 from meetflow.streaming.jobs import JobFolder
 
 
@@ -36,7 +36,7 @@ RECORDS = [
 def stored(spark):
     session.prepare(spark)
     jf = JobFolder(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    sink = jobs.landing_sink(jf, quarantine=False)
+    sink = jobs.landing_sink(jf, announced=True, quarantine=False)
     rows = [(0, i, dt.datetime(2024, 1, 1, i), 1, value) for i, value in enumerate(RECORDS)]
     batches = [spark.createDataFrame(part, "partition int, offset bigint, timestamp timestamp, batch_id bigint, value binary") for part in (rows[:2], rows[2:5], rows[5:])]
     for epoch, batch in enumerate(batches):
@@ -71,6 +71,14 @@ def test_erased_records_stay_away(spark, stored):
     assert set(folding.retired(spark, log)).isdisjoint(folding.run_path(log, r) for r in folding.runs(spark, log))
 
 
+def test_a_stream_that_lags_receives_no_erased_record(spark, stored):
+    jf = stored[0]
+    erase(spark, jf, [1], "found")
+    jobs.run_until_caught_up(jobs.copy_landed_log(spark, jf, "received"))
+    assert sorted(r["offset"] for r in sinks.read_table(spark, jf.table("received")).collect()) == [1, 2, 3, 4, 9]
+    assert [r["offset"] for r in jobs.landed_epoch(spark, jf, 0).collect()] == [1]
+
+
 @pytest.mark.parametrize("dataset", ["sf0001", "odd"])
 def test_no_file_of_the_log_holds_an_erased_record(spark, dataset, request):
     folder = request.getfixturevalue(dataset)
