@@ -127,13 +127,13 @@ def term_matrix(rows: DataFrame) -> DataFrame:
     shared checkpoint folder.
     """
     spark = rows.sparkSession
-    shards = stored(spark, _shards(rows), "term_shards")
+    shards = stored(spark, _shards(rows), "term_shards", rows_at_once=1)
     ids = _number_words(shards.select("shard", F.inline("vocabulary")))
     # bounded by the vocabulary of a shard
     ids = ids.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("bucket", "ids"))).alias("ids"))
     joined = shards.join(ids.select("shard", F.flatten("ids.ids").alias("ids")), "shard", "left")
     matrix = joined.select("shard", "rows", "offsets", F.expr("transform(terms, t -> ids[t])").alias("terms"), "counts")
-    return stored(spark, matrix, "term_matrix")
+    return stored(spark, matrix, "term_matrix", rows_at_once=1)
 
 
 def _bit(name: str) -> int:

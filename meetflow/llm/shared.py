@@ -72,11 +72,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
 
 
-def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+def stored(spark: SparkSession, frame: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """``frame`` written below the shared checkpoint folder and read again.
 
-    Unlike ``cut``, later steps read only the columns they use.
+    Unlike ``cut``, later steps read only the columns they use. A task holds up to
+    thousands of rows while it writes or reads them; ``rows_at_once`` bounds that for
+    tables whose rows are megabytes each.
     """
     path = session.job_folder(spark, name)
-    frame.write.option("compression", "zstd").parquet(path)
+    writer = frame.write.option("compression", "zstd")
+    if rows_at_once:
+        writer = writer.option("parquet.block.row.count.limit", str(rows_at_once))
+    writer.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

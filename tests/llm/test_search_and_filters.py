@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from meetflow.llm import filter_audit, lexical_search, url_rules
@@ -107,6 +108,19 @@ def test_matrix_counts_every_word(spark, monkeypatch):
     assert len(ids) == len(words)
 
 
+def test_matrix_shards_are_stored_apart(spark, monkeypatch):
+    # a task reads a row group at once, whatever the number of shards in its file
+    monkeypatch.setattr(filter_audit, "SHARD_WORDS", 900)
+    documents = spark.createDataFrame([((i,), t) for i, t, *_ in filter_documents()], "row struct<id:long>, text string").coalesce(1)
+    matrix = filter_audit.term_matrix(documents)
+    groups = []
+    for path in matrix.inputFiles():
+        stored = pq.ParquetFile(path.removeprefix("file://")).metadata
+        groups += [stored.row_group(i).num_rows for i in range(stored.num_row_groups)]
+    assert len(groups) > 1
+    assert set(groups) == {1}
+
+
 @pytest.mark.parametrize("postings", [300, 1 << 21])
 def test_search_matches_brute_force(spark, monkeypatch, postings):
     monkeypatch.setattr(lexical_search, "POSTINGS", postings)
