@@ -32,6 +32,10 @@ def latest_per_key(
     if skip_null_keys:
         for k in keys:
             rows = rows.where(F.col(k).isNotNull())
+    if not values:
+        # the ordering columns are all there is to keep, so they travel once
+        latest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"))
+        return latest.select(*keys, *[F.col("_latest").getField(o).alias(o) for o in order])
     reduced = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values], *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]),
                  F.struct(*[F.col(o) for o in order])).alias("_latest")

@@ -1,11 +1,11 @@
 """The history of every event's details, which the event view overwrites.
 
 An event's details at a moment are those of its record with the greatest
-``rsvp_id`` at that time. ``<table>_states`` keeps them, one row per event and record
-time. ``<table>_changes`` keeps, for each event and hour, the first state and those
-that differ from the one before; the newest revision of an hour counts. A batch of
-records revises only the hours it touches, so late records correct what was written,
-and neither their order nor a replay matters.
+``rsvp_id`` at that time. ``<table>_states`` keeps the details that records gave; once
+folded, one row per event and record time. ``<table>_changes`` keeps, for each event and
+hour, the first state and those that differ from the one before; the newest revision of
+an hour counts. A batch of records revises only the hours it touches, so late records
+correct what was written, and neither their order nor a replay matters.
 
 A reader joins the hours up. It compares the few changes of an event and never all
 its records, however many mention it.
@@ -22,6 +22,7 @@ from meetflow.streaming.sinks import UpsertSink, read_table
 
 DETAILS = ["event_name", "event_time", "topics", "group_name", "country_name", "group_city"]
 HOUR = ["hour_start", "event_id"]
+ORDER = ["rsvp_id", *DETAILS]
 
 
 def event_states(feed: DataFrame) -> DataFrame:
@@ -48,10 +49,21 @@ def _changes(states: DataFrame, *keys: str) -> DataFrame:
     return marked.where(F.col("_first") | ~F.col("_before").eqNullSafe(now)).drop("_first", "_before")
 
 
+def hour_changes(states: DataFrame) -> DataFrame:
+    """The changes of each event and hour, from the greatest state of each record time.
+
+    Both steps take rows dealt by hour and sorted by time, so the details are shuffled once.
+    """
+    order = Window.partitionBy(*HOUR).orderBy("timestamp", *[F.desc(c) for c in ORDER])
+    above = F.lag("timestamp").over(order)
+    greatest = states.withColumn("_above", above).where(~F.col("_above").eqNullSafe(F.col("timestamp"))).drop("_above")
+    return _changes(greatest, *HOUR).drop("rsvp_id")
+
+
 def _newest(changes: DataFrame) -> DataFrame:
     """The changes of each hour's newest revision."""
-    revisions = changes.groupBy(*HOUR).agg(F.max("revision").alias("revision"))
-    return changes.join(revisions, [*HOUR, "revision"], "left_semi")
+    newest = F.max("revision").over(Window.partitionBy("event_id", "hour_start"))
+    return changes.withColumn("_newest", newest).where("revision = _newest").drop("_newest")
 
 
 class EventHistory:
@@ -62,7 +74,7 @@ class EventHistory:
     """
 
     def __init__(self, table: str, fold_every: int | None = None):
-        self.states = UpsertSink(f"{table}_states", [*HOUR, "timestamp"], ["rsvp_id", *DETAILS], [], fold_every)
+        self.states = UpsertSink(f"{table}_states", [*HOUR, "timestamp"], ORDER, [], fold_every, reduce_batches=False)
         self.changes, self.fold_every = f"{table}_changes", fold_every
 
     def __call__(self, feed: DataFrame, epoch_id: int) -> None:
@@ -70,13 +82,14 @@ class EventHistory:
         self.states.write(event_states(feed), epoch_id)
         touched = folding.read(spark, self.states.table, epochs=[epoch_id]).select(*HOUR).distinct()
         first, last = touched.agg(F.min("hour_start"), F.max("hour_start")).first()
-        stored = self.states.read(spark, keep_order=True).where(F.col("hour_start").between(first, last))
-        changes = _changes(stored.join(touched, HOUR, "left_semi"), *HOUR).drop("rsvp_id")
+        stored = read_table(spark, self.states.table).where(F.col("hour_start").between(first, last))
+        changes = hour_changes(stored.join(touched, HOUR, "left_semi"))
         changes.withColumn("revision", F.lit(int(epoch_id))).write.mode("overwrite").parquet(folding.epoch_path(self.changes, epoch_id))
         folding.fold_if_due(spark, self.changes, self.fold_every, HOUR, _newest)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """``event_id``, ``valid_from``, ``valid_to`` (null: still valid) and the details."""
-        runs = _changes(_newest(read_table(spark, self.changes)), "event_id")
+        # dealt by event once, for the hours' revisions and for the event's runs
+        runs = _changes(_newest(read_table(spark, self.changes).repartition("event_id")), "event_id")
         until = F.lead("timestamp").over(Window.partitionBy("event_id").orderBy("timestamp"))
         return runs.select("event_id", F.col("timestamp").alias("valid_from"), until.alias("valid_to"), *DETAILS)

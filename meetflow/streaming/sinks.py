@@ -133,18 +133,21 @@ class UpsertSink:
     Each epoch stores its own latest row per key; ``read`` reduces
     across epochs, so the order in which batches arrive, or a replay, cannot
     change what readers see. Folding keeps one row per key, so the table stays
-    as small as its keys, however many batches it took.
+    as small as its keys, however many batches it took. Where keys seldom repeat within
+    a batch, ``reduce_batches=False`` stores all its rows and saves their shuffle.
     """
 
-    def __init__(self, table: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], fold_every: int | None = None):
+    def __init__(self, table: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], fold_every: int | None = None,
+                 reduce_batches: bool = True):
         self.table, self.keys, self.order, self.values = table, list(keys), list(order), list(values)
-        self.fold_every = fold_every
+        self.fold_every, self.reduce_batches = fold_every, reduce_batches
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order, self.values)
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        self._reduce(batch).write.mode("overwrite").parquet(epoch_path(self.table, epoch_id))
+        rows = self._reduce(batch) if self.reduce_batches else batch.select(*self.keys, *self.values, *self.order).dropna(subset=self.keys)
+        rows.write.mode("overwrite").parquet(epoch_path(self.table, epoch_id))
         folding.fold_if_due(batch.sparkSession, self.table, self.fold_every, self.keys, self._reduce)
 
     __call__ = write

@@ -11,7 +11,8 @@ from meetflow.functions.text import epoch_ms_to_text
 from meetflow.operators.feed import enriched_records
 from meetflow.plans import jobs
 from meetflow.sources import tables
-from meetflow.streaming.history import EventHistory
+from meetflow.streaming.history import EventHistory, hour_changes
+from meetflow.streaming.sinks import read_table
 
 
 def lowest_null(value):
@@ -58,3 +59,14 @@ def test_late_batches_and_replays_correct_the_history(spark, sf0001):
     history(feed.where(F.pmod(F.xxhash64("timestamp", "rsvp_id"), F.lit(3)) == 1), 2)
     assert rows(history.read(spark)) == runs(feed)
     feed.unpersist()
+
+
+def shuffles(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_details_are_shuffled_once_to_write_and_once_to_read(spark, sf0001):
+    history = EventHistory(os.path.join(tempfile.mkdtemp(prefix="run-"), "t"))
+    history(enriched_records(tables.records(spark, sf0001), tables.countries(spark, sf0001)), 0)
+    assert shuffles(hour_changes(read_table(spark, history.states.table))) == 1
+    assert shuffles(history.read(spark)) == 1
