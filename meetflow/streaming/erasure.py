member_erasure_job: erase while folding, and land each batch without caching it

Symptom: the job wrote and read the stored log more often than an erasure needs, and each landed batch was cached whole to find its range of offsets.
Evidence: 3.35 million rows read for 240,000 records; open epochs were folded and the new run was then read twice to write it again; landing the log once more parsed every payload before it was found to be there.
Fix: look for the records first and fold the open epochs without them, reading each row once; take offset ranges from the positions alone; check only payloads that are new.
Effect: at 1 GB of input CPU 1069 -> 712 s, shuffle 4.40 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 5.48 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 4401 -> 3461 s, shuffle 26.19 -> 19.58 GB, spill 0.00 -> 0.00 GB, read 106.13 -> 32.64 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 554 -> 310 MB; with hot keys, at 1 GB of input CPU 1137 -> 780 s, shuffle 4.41 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 20.10 -> 5.94 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -1,9 +1,10 @@
 """Erase members from a stored log that holds their names and photos.
 
-The log is one that ``PositionLogSink`` writes and folds. Erasing folds its open
-epochs, looks once for the records to erase, and writes a clean copy of each run that
-holds any; other runs stay as they are. An erased record leaves its position behind,
-without time or payload, so the landing still knows it and never lands it again.
+The log is one that ``PositionLogSink`` writes and folds. Erasing looks once for the
+records to erase, folds the open epochs without them, and writes a clean copy of each
+older run that holds any; other runs stay as they are. An erased record leaves its
+position behind, without time or payload, so the landing still knows it and never lands
+it again.
 
 Old files hold the erased records until they are deleted: ``folding.retired`` names them.
 """
@@ -39,7 +40,6 @@ def erase(spark: SparkSession, table: str, requests: DataFrame, found: str) -> i
     without a member stay. ``found`` is a new table for the positions to erase. Returns
     how many there were. Don't land or fold while this runs.
     """
-    folding.fold(spark, table, POSITION, keep=0)
     log = folding.read(spark, table).where("timestamp is not null")
     read = member_ids(log, keep=(*POSITION, folding.EPOCH, "valid"))
     asked = requests.select("member_id").where("member_id is not null").distinct().withColumn("asked", F.lit(True))
@@ -47,9 +47,10 @@ def erase(spark: SparkSession, table: str, requests: DataFrame, found: str) -> i
     hits.select(*POSITION, folding.EPOCH).write.parquet(found)
 
     positions = spark.read.parquet(found)
+    folded = folding.fold(spark, table, POSITION, keep=0, change=lambda rows: _blank(rows, positions))
     for run in folding.runs(spark, table):
-        here = positions.where(F.col(folding.EPOCH).between(run[0], run[1])).select(*POSITION)
-        if not here.isEmpty():
+        here = positions.where(F.col(folding.EPOCH).between(run[0], run[1]))
+        if run != folded and not here.isEmpty():
             folding.rewrite(spark, table, run, POSITION, lambda rows: _blank(rows, here))
     return positions.count()
 
@@ -57,8 +58,8 @@ def erase(spark: SparkSession, table: str, requests: DataFrame, found: str) -> i
 def _blank(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """``rows`` with nothing but position and epoch left of the ``erased`` ones.
 
-    The kept rows need no shuffle for this where the erased positions are few.
+    The rows are read once, and need no shuffle for this where the erased positions are few.
     """
-    kept = rows.join(erased, POSITION, "left_anti")
-    gone = rows.select(*POSITION, folding.EPOCH).join(erased, POSITION, "left_semi")
-    return kept.unionByName(gone, allowMissingColumns=True)
+    marked = rows.join(erased.select(*POSITION, F.lit(True).alias("gone")), POSITION, "left")
+    left = {*POSITION, folding.EPOCH}
+    return marked.select(*[F.col(c) if c in left else F.when(F.col("gone").isNull(), F.col(c)).alias(c) for c in rows.columns])

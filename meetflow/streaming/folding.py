@@ -108,12 +108,13 @@ def fold(
     keys: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame] | None = None,
     keep: int = 1,
+    change: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Run | None:
     """Fold all complete epochs but the last ``keep`` into a run sorted by ``keys``.
 
     ``reduce`` may merge rows, such as those of one key; its result needs no
-    ``epoch``. Files carry Bloom filters of the keys, so that a lookup reads only the
-    parts that can hold its key.
+    ``epoch``. ``change`` may change rows but not their epoch. Files carry Bloom filters
+    of the keys, so that a lookup reads only the parts that can hold its key.
     """
     folded = runs(spark, table)
     epochs = open_epochs(spark, table, folded)
@@ -124,6 +125,8 @@ def fold(
     while folded and folded[-1][1] - folded[-1][0] <= last - first:
         first = folded.pop()[0]
     rows = read(spark, table, epochs=range(first, last + 1))
+    if change:
+        rows = change(rows)
     if reduce:
         rows = reduce(rows).withColumn(EPOCH, F.lit(last))
     _write_run(table, (first, last), rows, keys)

@@ -106,14 +106,13 @@ def landing_sink(folder: JobFolder, fold_every: int = FOLD_EVERY, announced: boo
     These are copied to ``quarantine`` too, unless that is turned off.
     """
 
-    def flag(batch: DataFrame) -> DataFrame:
-        return spread(batch).select(
-            "partition", "offset", "timestamp", "value", decode.is_json_object(decode.payload_text("value")).alias("valid")
-        )
+    def flag(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("valid", decode.is_json_object(decode.payload_text("value")))
 
     return sinks.PositionLogSink(
         folder.table("landed"),
-        transform=flag,
+        transform=lambda batch: spread(batch).select("partition", "offset", "timestamp", "value"),
+        derive=flag,
         quarantine=folder.table("quarantine") if quarantine else None,
         quarantine_when=lambda: ~F.col("valid"),
         fold_every=fold_every,

@@ -50,18 +50,33 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _position_ranges(rows: DataFrame) -> Sequence:
-    """Per log partition, the smallest and greatest offset of a batch (a few rows)."""
+    """Per log partition, the smallest and greatest offset of a batch (a few rows).
+
+    From a table this reads the positions alone, and neither payloads nor what is made of them.
+    """
     return rows.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
 
 
+def _unseen(rows: DataFrame, landed: DataFrame, ranges: Sequence) -> DataFrame:
+    """``rows`` whose position isn't in ``landed``, of which only the ``ranges`` are read."""
+    if not ranges:
+        return rows
+    in_range = reduce(
+        lambda a, b: a | b,
+        [(F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"]) for r in ranges],
+    )
+    return rows.join(landed.where(in_range).select(*POSITION), POSITION, "left_anti")
+
+
 class PositionLogSink:
     """Append rows keyed by log position, each position exactly once.
 
     Copies of a position within a batch collapse to one row (copies are
     identical). Positions written by other epochs are skipped: only the offset
     ranges the batch touches are read back, and files are sorted by position,
-    so Parquet statistics prune the rest of the log. ``quarantine`` receives the
-    rows for which ``quarantine_when`` holds, with the same columns.
+    so Parquet statistics prune the rest of the log. ``transform`` leaves positions as
+    they are; ``derive`` adds columns that only new rows need. ``quarantine`` receives
+    the rows for which ``quarantine_when`` holds, with the same columns.
 
     A replayed micro-batch whose output was already committed is left as it
     is, so streams reading the log table never see its files twice; an output
@@ -74,6 +89,7 @@ class PositionLogSink:
         self,
         table: str,
         transform: Callable[[DataFrame], DataFrame] | None = None,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
         quarantine: str | None = None,
         quarantine_when: Callable[[], object] | None = None,
         fold_every: int | None = None,
@@ -81,6 +97,7 @@ class PositionLogSink:
     ):
         self.table = table
         self.transform = transform
+        self.derive = derive
         self.quarantine = quarantine
         self.quarantine_when = quarantine_when
         self.fold_every, self.announced = fold_every, announced
@@ -95,22 +112,13 @@ class PositionLogSink:
             self._finish(spark, target, epoch_id, replayed=True)
             return
         rows = self.transform(batch) if self.transform else batch
-        rows = rows.dropDuplicates(POSITION).persist()
-        try:
-            ranges = _position_ranges(rows)
-            new = rows
-            position = "partition int, offset bigint"
-            landed = folding.read(spark, self.table, position) if self.fold_every else read_epochs(spark, self.table, position)
-            if landed is not None and ranges:
-                in_range = reduce(
-                    lambda a, b: a | b,
-                    [(F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"]) for r in ranges],
-                )
-                seen = landed.where((F.col(EPOCH) != F.lit(int(epoch_id))) & in_range).select(*POSITION)
-                new = rows.join(seen, POSITION, "left_anti")
-            new.sortWithinPartitions(*POSITION).write.mode("overwrite").parquet(target)
-        finally:
-            rows.unpersist()
+        position = "partition int, offset bigint"
+        landed = folding.read(spark, self.table, position) if self.fold_every else read_epochs(spark, self.table, position)
+        if landed is not None:
+            rows = _unseen(rows, landed.where(F.col(EPOCH) != F.lit(int(epoch_id))), _position_ranges(batch))
+        rows = rows.dropDuplicates(POSITION)
+        rows = self.derive(rows) if self.derive else rows
+        rows.sortWithinPartitions(*POSITION).write.mode("overwrite").parquet(target)
         self._finish(spark, target, epoch_id)
 
     def _finish(self, spark: SparkSession, target: str, epoch_id: int, replayed: bool = False) -> None:

@@ -71,6 +71,15 @@ def test_erased_records_stay_away(spark, stored):
     assert set(folding.retired(spark, log)).isdisjoint(folding.run_path(log, r) for r in folding.runs(spark, log))
 
 
+def test_open_epochs_are_folded_without_the_erased_records(spark, stored):
+    jf = stored[0]
+    erase(spark, jf, [1], "found")
+    # written once: no clean copy of a run that was folded with them
+    assert folding.runs(spark, jf.table("landed")) == [(0, 2)]
+    rows = folding.read(spark, jf.table("landed")).where("timestamp is null").collect()
+    assert sorted((r["offset"], r["epoch"], r["value"], r["valid"]) for r in rows) == [(0, 0, None, None)] + [(i, 2, None, None) for i in (5, 6, 7, 8)]
+
+
 def test_a_stream_that_lags_receives_no_erased_record(spark, stored):
     jf = stored[0]
     erase(spark, jf, [1], "found")

@@ -75,6 +75,23 @@ def test_landing_writes_each_position_once_and_quarantines(spark):
     assert sinks.read_table(spark, jf.table("landed")).count() == 4
 
 
+def test_each_batch_is_landed_uncached_and_checks_only_new_records(spark):
+    session.prepare(spark)
+    checked, cached = [], []
+
+    def derive(rows):
+        checked.append(rows.count())
+        cached.append(rows.storageLevel.useMemory or "InMemoryTableScan" in rows._jdf.queryExecution().toString())
+        return rows
+
+    sink = sinks.PositionLogSink(JobFolder(scratch()).table("landed"), derive=derive)
+    # made-up records; the second batch brings one again and holds another twice
+    for epoch, offsets in enumerate([[0, 1], [1, 2, 2], [0, 1, 2]]):
+        sink(spark.createDataFrame([(0, offset, "x") for offset in offsets], "partition int, offset bigint, value string"), epoch)
+    assert checked == [2, 1, 0] and not any(cached)
+    assert sorted(r["offset"] for r in sinks.read_table(spark, sink.table).collect()) == [0, 1, 2]
+
+
 def test_upserts_do_not_depend_on_batch_order_or_replays(spark):
     session.prepare(spark)
     rows = [("k", at(10, 0), 1, "old"), ("k", at(11, 0), None, "newer"), ("k", at(11, 0), 2, "newest"),
