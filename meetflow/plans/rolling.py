top_topics_job: parse each payload once before its topics are counted

Symptom: the report's stream spent most of its time on parsing JSON, and parsed the same payload more than once.
Evidence: Spark filters out empty topic lists before it splits them, and pushed that filter below the decoding, so the plan held five JSON parsers where one is enough; this stage took 27 task seconds.
Fix: split a list that is never null, for which Spark adds no such filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 736 s, shuffle 2.41 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 2.41 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4030 -> 2908 s, shuffle 11.05 -> 11.03 GB, spill 2.34 -> 2.34 GB, read 40.77 -> 14.46 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 1980 -> 1980 MB; with hot keys, at 1 GB of input CPU 954 -> 684 s, shuffle 2.41 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 2.41 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -47,7 +47,9 @@ def topic_rows(feed: DataFrame) -> DataFrame:
     the aggregations drop them.
     """
     named = feed.where(F.col("country_name").isNotNull())
-    return named.select("timestamp", "country_name", F.explode("topic_name").alias("topic"))
+    # Spark would look for empty lists in a plain column first, and parse each payload once more for it
+    topics = F.coalesce("topic_name", F.array())
+    return named.select("timestamp", "country_name", F.explode(topics).alias("topic"))
 
 
 def us_topic_rows(feed: DataFrame, code: str = "us") -> DataFrame:

@@ -118,6 +118,19 @@ def test_country_report_stream_equals_batch_on_closed_windows(spark, sf0001):
     assert_same_rows(spark_rows(streamed), spark_rows(expected))
 
 
+def test_topics_are_read_from_payloads_parsed_once(spark, sf0001):
+    feed = enriched_log(tables.raw_log(spark, sf0001), tables.countries(spark, sf0001))
+    plan = rolling.topic_rows(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_records_without_topics_add_no_topic_rows(spark):
+    # made-up records
+    rows = [("A", None), ("A", []), ("A", [None, "x", "x"]), (None, ["y"])]
+    feed = spark.createDataFrame([(at(10, 0), *r) for r in rows], "timestamp timestamp, country_name string, topic_name array<string>")
+    assert [r["topic"] for r in rolling.topic_rows(feed).collect()] == [None, "x", "x"]
+
+
 def test_top_topic_stream_equals_batch_on_closed_windows(spark, sf0001):
     streamed = plan_jobs.top_topics_job(spark, sf0001)
     raw = tables.raw_log(spark, sf0001).dropDuplicates(["partition", "offset"])
